@@ -1,0 +1,32 @@
+"""Joins against a side that is expected to be small."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows we broadcast.  A row of a lookup table is at most a few hundred
+# bytes, so this keeps the broadcast below ~100 MB per executor.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def join_small(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | F.Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``large`` with ``small``, broadcasting ``small`` only when its row count is proven
+    to be at most ``max_rows``.
+
+    The count is one cheap action on the small side.  Above the bound the join
+    is a shuffle join, and adaptive execution splits partitions skewed by a hot
+    key.  ``how`` must keep ``small`` on the build side (inner, left, left_semi,
+    left_anti).
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return large.join(small, on, how)
