@@ -41,3 +41,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def job_path(spark: SparkSession, name: str) -> str:
     """A stable folder under the checkpoint root, for state that must outlive a run (resume, upserts)."""
     return f"{checkpoint_root(spark)}/tablens/{name}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_children(spark: SparkSession, parent: str) -> list[str]:
+    """Sub-folders of ``parent`` whose Spark write finished (they hold ``_SUCCESS``), sorted by name.
+
+    Works on any Hadoop file system (HDFS, S3, local), so resumable jobs can
+    tell committed output from output left by a stopped run.
+    """
+    p, fs = _fs(spark, parent)
+    if not fs.exists(p):
+        return []
+    done = []
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        if status.isDirectory() and fs.exists(child.suffix("/_SUCCESS")):
+            done.append(child.toString())
+    return sorted(done)
