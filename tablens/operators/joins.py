@@ -30,3 +30,20 @@ def join_small(
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return large.join(small, on, how)
+
+
+def join_derived(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | F.Column,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``large`` with ``small``, an aggregate keyed by the join keys, without counting it first.
+
+    Counting a derived side would run its whole upstream plan twice.  Instead
+    the size check happens at run time: adaptive execution materialises
+    ``small`` as a query stage, broadcasts it when it is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise keeps a
+    sort-merge join whose skewed partitions it splits.
+    """
+    return large.join(small, on, how)

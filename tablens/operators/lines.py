@@ -9,7 +9,8 @@ and line number) count once.
 The only large shuffle here is the de-duplication on ``(path, line_no)``, whose
 keys are unique per line, so a file holding a third of all lines still spreads
 evenly.  Headers are one row per dataset and are joined through
-:func:`tablens.operators.joins.join_small`.
+:func:`tablens.operators.joins.join_derived`, which broadcasts them when they are
+small and otherwise splits the partition of a hot file.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablens.operators.joins import join_small
+from tablens.operators.joins import join_derived, join_small
 
 SEP = "\t"
 
@@ -47,7 +48,7 @@ def header_columns(head: DataFrame) -> DataFrame:
 def data_lines(distinct: DataFrame, head: DataFrame) -> DataFrame:
     """Data lines of datasets that have a header, with the header attached."""
     data = distinct.where(F.col("line_no") != 0)
-    return join_small(data, head.select("path", "header"), "path", "inner")
+    return join_derived(data, head.select("path", "header"), "path", "inner")
 
 
 def line_cells(with_header: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 ``profile_cells`` is the generic profiler.  It takes a long table of cells and
 the grouping keys of a column, and returns one row per column with the
 statistics of :mod:`tablens.operators.stats` and the lists of
-:mod:`tablens.operators.topk`.  The statistics come from one map-side combined
-aggregate; the distinct count and the three lists come from one shared value
-count.  The per-column results are small (one row per column) and are joined on
+:mod:`tablens.operators.topk`.  The statistics are one map-side combined aggregate
+per column (a tiny shuffle); the distinct count and the three lists share one
+value count per ``(column, value)``, whose exchange Spark reuses, so the plan
+reads the source twice and has one large shuffle.  The per-column results are small (one row per column) and are joined on
 the keys.
 """
 

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablens.operators.joins import join_small
+from tablens.operators.joins import join_derived
 
 _UNIT = float(1 << 53)
 
@@ -40,7 +40,7 @@ def adaptive_sample(
     sizes = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cells"))
     copies = cells.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_copies"))
     rate = F.when(F.col("_cells") > threshold, F.lit(large_rate)).otherwise(F.lit(small_rate))
-    with_rate = join_small(copies, sizes, keys).withColumn("_rate", rate)
+    with_rate = join_derived(copies, sizes, keys).withColumn("_rate", rate)
     chunks = with_rate.select(
         *keys,
         "value",

@@ -99,3 +99,4 @@ def fill_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def approx_distinct_counts(cells: DataFrame, keys: Sequence[str], rsd: float = 0.05) -> DataFrame:
     """HyperLogLog++ estimate of the distinct non-NULL values per column, at relative error ``rsd``."""
     return cells.groupBy(*keys).agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+

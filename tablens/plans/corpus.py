@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablens.operators import lines as L
-from tablens.operators.joins import join_small
+from tablens.operators.joins import join_derived
 from tablens.operators.profile import PROFILE_COLUMNS, data_type_blocks, inferred_types, profile_cells
 from tablens.operators.stats import cell_statistics
 from tablens.sinks import write_json_lines, write_table
@@ -129,7 +129,7 @@ def profile_datasets(lines: DataFrame, datasets: DataFrame, catalog: DataFrame,
     corpus = Corpus(lines, datasets)
     prof = profile_cells(corpus.cells, KEYS, corpus.columns, k=k)
     names = listing.catalog_titles(catalog).select("dataset_id", "dataset_name")
-    return join_small(prof, names, "dataset_id", "left").select(*CORPUS_COLUMNS)
+    return join_derived(prof, names, "dataset_id", "left").select(*CORPUS_COLUMNS)
 
 
 def profile_records(profile: DataFrame) -> DataFrame:
@@ -267,4 +267,4 @@ def profile_upsert_by_dataset(spark: SparkSession, data_dir: str, store: str | N
     target = f"{store}/versions/{len(versions) + 1:08d}-{uuid.uuid4().hex[:8]}"
     write_table(merged, target)
     names = listing.catalog_titles(catalog).select("dataset_id", "dataset_name")
-    return join_small(spark.read.parquet(target), names, "dataset_id", "left").select(*CORPUS_COLUMNS)
+    return join_derived(spark.read.parquet(target), names, "dataset_id", "left").select(*CORPUS_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablens.functions import detectors as det
 from tablens.operators import semantic as S
 from tablens.operators.cells import table_cells
-from tablens.operators.joins import join_small
+from tablens.operators.joins import join_derived
 from tablens.operators.sampling import adaptive_sample
 from tablens.plans.corpus import _corpus
 from tablens.sinks import write_json_lines, write_table
@@ -95,7 +95,7 @@ def screened_counts(extracts: DataFrame, detectors: Sequence[det.Detector], seed
     sample = adaptive_sample(extracts, EXTRACT_KEYS, seed=seed)
     hits = S.detector_aggregates(sample, EXTRACT_KEYS, detectors)
     flags = hits.select("file_name", *[(F.col(f"_d{i}") > 0).alias(f"_f{i}") for i in range(len(detectors))])
-    gated = join_small(extracts, flags, "file_name", "inner")
+    gated = join_derived(extracts, flags, "file_name", "inner")
     gate = [F.col(f"_f{i}") for i in range(len(detectors))]
     full = S.detector_aggregates(gated, EXTRACT_KEYS + [f"_f{i}" for i in range(len(detectors))], detectors, gate)
     rows = F.array_compact(

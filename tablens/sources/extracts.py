@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablens.operators.joins import join_small
+from tablens.operators.joins import join_derived
 from tablens.operators.ranking import global_rank
 
 
@@ -62,4 +62,4 @@ def profiled_extracts(manifest: DataFrame, extracts: DataFrame, n: int | None =
 
 def cells_of(extracts: DataFrame, files: DataFrame) -> DataFrame:
     """The cells of the listed extracts (``files`` has one row per file name)."""
-    return join_small(extracts.select("file_name", "value"), files.select("file_name"), "file_name", "left_semi")
+    return join_derived(extracts.select("file_name", "value"), files.select("file_name"), "file_name", "left_semi")
