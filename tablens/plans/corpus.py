@@ -9,6 +9,7 @@ the whole folder at once instead of one file after another.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -28,6 +29,12 @@ KEYS = ["dataset_id", "column_position", "column_name"]
 CORPUS_COLUMNS = ["dataset_id", "dataset_name", "column_position", "column_name", *PROFILE_COLUMNS]
 
 
+def _store_name(kind: str, *parts: object) -> str:
+    """A stable store folder name for one input folder and parameter set."""
+    digest = hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+    return f"{kind}/{digest}"
+
+
 def _tables(spark: SparkSession, data_dir: str):
     return (
         read_table(spark, data_dir, "dataset_files"),
@@ -216,7 +223,7 @@ def profile_corpus_resume(
     committed batch and writes new folders for the rest.  ``max_batches``
     stops a run early.  Returns every committed row.
     """
-    store = store or job_path(spark, "profile_corpus_resume")
+    store = store or job_path(spark, _store_name("profile_corpus_resume", data_dir, sorted(skip), n))
     files, lines, catalog = _tables(spark, data_dir)
     selected = listing.select_datasets(files, skip, n).select("path", "dataset_id", "position")
     batches_dir = f"{store}/batches"
@@ -248,7 +255,7 @@ def profile_upsert_by_dataset(spark: SparkSession, data_dir: str, store: str | N
     datasets, drops datasets that are no longer listed, and commits the result
     as the next version.  Titles are attached from the current catalog.
     """
-    store = store or job_path(spark, "profile_store")
+    store = store or job_path(spark, _store_name("profile_store", data_dir))
     files, lines, catalog = _tables(spark, data_dir)
     current = listing.select_datasets(files).select("path", "dataset_id", "modified_at")
     versions = committed_children(spark, f"{store}/versions")
