@@ -57,9 +57,10 @@ def distinct_values_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("column_name", "number_distinct_values")
 
 
-def distinct_values_approx(spark: SparkSession, data_dir: str, rsd: float = 0.05) -> DataFrame:
+def distinct_values_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ distinct count per column at relative standard error ``rsd``: one
-    map-side combined aggregate, no shuffle of the values themselves."""
+    map-side combined aggregate, no shuffle of the values themselves.  The default 2 %
+    (4,096 registers, about 3 KB per column) keeps three standard errors under 6 %."""
     cells, columns = _cells(spark, data_dir)
     out = _per_column(columns, approx_distinct_counts(cells, COLUMN_KEYS, rsd), ["approx_distinct"])
     return out.select("column_name", "approx_distinct")

@@ -26,3 +26,26 @@ JOBS = [
 @pytest.mark.parametrize("name", JOBS)
 def test_matches_sql(spark, sf001, name):
     check(getattr(tp, name)(spark, sf001), sf001, load(name))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_distinct_is_within_bounds(spark, data_root, sf):
+    import os
+
+    d = os.path.join(data_root, sf)
+    approx = {r.column_name: r.approx_distinct for r in tp.distinct_values_approx(spark, d).collect()}
+    exact = {r.column_name: r.number_distinct_values for r in tp.distinct_values_exact(spark, d).collect()}
+    assert approx.keys() == exact.keys()
+    for name, n in exact.items():
+        if n <= 1:
+            assert approx[name] == n
+        assert abs(approx[name] - n) <= 0.15 * n, name
+
+
+def test_profile_of_an_empty_table_lists_every_column(spark):
+    df = spark.createDataFrame([], "a string, b long")
+    rows = tp.profile_dataframe(df).collect()
+    assert [(r.column_name, r.number_non_empty_cells, r.number_empty_cells, r.frequent_values) for r in rows] == [
+        ("a", 0, 0, []),
+        ("b", 0, 0, []),
+    ]
