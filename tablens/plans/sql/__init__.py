@@ -1,13 +1,30 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each ``<job>.sql`` file reads the data folder's tables as views named after them.
+A placeholder ``@@<list>@@`` stands for a default vocabulary as a quoted SQL list,
+``@@<list>_lower@@`` for the same list lower-cased.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+from tablens.functions.vocabularies import load as load_vocabulary
+
+
+def _quoted(words) -> str:
+    return ", ".join("'" + w.replace("'", "''") + "'" for w in words)
+
+
+def _fill(match: re.Match) -> str:
+    name = match.group(1)
+    if name.endswith("_lower"):
+        return _quoted(sorted({w.lower() for w in load_vocabulary(name[: -len("_lower")])}))
+    return _quoted(load_vocabulary(name))
+
 
 def load(name: str) -> str:
-    """The text of ``<name>.sql``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The text of ``<name>.sql`` with vocabulary placeholders filled in."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"@@([a-z_]+)@@", _fill, text)

@@ -20,6 +20,12 @@ JOBS = [
     "dormant_detector_counts",
     "scan_column_manifest",
     "label_from_column_name",
+    "vocabulary_detector_counts",
+    "semantic_profile_corpus",
+    "label_other_fallback",
+    "semantic_type_summary",
+    "semantic_profile_table",
+    "semantic_profile_datasets",
 ]
 
 
