@@ -81,7 +81,8 @@ def catalog_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.catalog_consistency(files, catalog)
 
 
-def _corpus(spark: SparkSession, data_dir: str) -> Corpus:
+def folder_corpus(spark: SparkSession, data_dir: str) -> Corpus:
+    """The parsed lines of every dataset (gzipped, non-empty file) of the folder."""
     files, lines, _ = _tables(spark, data_dir)
     return Corpus(lines, listing.dataset_candidates(files).select("path", "dataset_id"))
 
@@ -90,7 +91,7 @@ def parse_dataset_cells(spark: SparkSession, data_dir: str, output_dir: str | No
     """The long table of cells of every dataset, written once and read back; ragged lines are
     written beside it as a report."""
     out = output_dir or scratch_path(spark, "dataset_cells")
-    corpus = _corpus(spark, data_dir)
+    corpus = folder_corpus(spark, data_dir)
     write_table(corpus.cells, f"{out}/cells")
     write_table(L.ragged_lines(corpus.data), f"{out}/ragged_lines")
     return spark.read.parquet(f"{out}/cells")
@@ -99,18 +100,18 @@ def parse_dataset_cells(spark: SparkSession, data_dir: str, output_dir: str | No
 def quarantine_ragged_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Data lines with too few or too many fields for their header, written to their own table."""
     out = output_dir or scratch_path(spark, "ragged_lines")
-    write_table(L.ragged_lines(_corpus(spark, data_dir).data), out)
+    write_table(L.ragged_lines(folder_corpus(spark, data_dir).data), out)
     return spark.read.parquet(out)
 
 
 def dataset_header_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty, repeated and dotted header names of every dataset."""
-    return L.header_issues(_corpus(spark, data_dir).head)
+    return L.header_issues(folder_corpus(spark, data_dir).head)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct data lines and header fields of every dataset with a header line."""
-    corpus = _corpus(spark, data_dir)
+    corpus = folder_corpus(spark, data_dir)
     rows = corpus.data.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
     return (
         corpus.head.join(rows, "dataset_id", "left")
@@ -124,7 +125,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """One storage type per dataset column: empty, integer, real, date or string."""
-    corpus = _corpus(spark, data_dir)
+    corpus = folder_corpus(spark, data_dir)
     stats = corpus.columns.join(cell_statistics(corpus.cells, KEYS), KEYS, "left").withColumn(
         "number_non_empty_cells", F.coalesce("number_non_empty_cells", F.lit(0).cast("bigint"))
     )

@@ -29,7 +29,8 @@ from tablens.workspace import scratch_path
 GROUPS: list[tuple[str, str]] = [("Asian", "A"), ("White", "W"), ("Black", "B"), ("Hispanic", "H")]
 
 
-def _rate_columns(groups: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+def rate_columns(groups: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+    """``(group value, rate column)`` of each listed group, e.g. ``("Asian", "Asian_per")``."""
     return [(value, f"{value}_per") for value, _ in groups]
 
 
@@ -65,27 +66,29 @@ def pivot_group_rates(
     spark: SparkSession, data_dir: str, groups: Sequence[tuple[str, str]] = tuple(GROUPS)
 ) -> DataFrame:
     """Result A: one row per postcode with the rate of each listed group."""
-    return D.pivot_rates(area_group_rates(spark, data_dir), "postcode", "demographic", "grad_per", _rate_columns(groups))
+    return D.pivot_rates(area_group_rates(spark, data_dir), "postcode", "demographic", "grad_per", rate_columns(groups))
 
 
-def _gaps_from(rates_a: DataFrame, groups: Sequence[tuple[str, str]]) -> DataFrame:
+def gaps_from_rates(rates_a: DataFrame, groups: Sequence[tuple[str, str]]) -> DataFrame:
+    """Result B from result A."""
     return D.pairwise_gaps(
-        rates_a, "postcode", [c for _, c in _rate_columns(groups)], [label for _, label in groups]
+        rates_a, "postcode", [c for _, c in rate_columns(groups)], [label for _, label in groups]
     )
 
 
-def _pairs(groups: Sequence[tuple[str, str]]) -> list[str]:
+def pair_names(groups: Sequence[tuple[str, str]]) -> list[str]:
+    """Names of the gap columns in pair order, e.g. ``A_W``."""
     return [name for _, _, name in D.gap_pairs([label for _, label in groups])]
 
 
 def pairwise_gaps(spark: SparkSession, data_dir: str, groups: Sequence[tuple[str, str]] = tuple(GROUPS)) -> DataFrame:
     """Result B: the absolute rate gap of each pair of listed groups per postcode."""
-    return _gaps_from(pivot_group_rates(spark, data_dir, groups), groups)
+    return gaps_from_rates(pivot_group_rates(spark, data_dir, groups), groups)
 
 
 def max_gap_pair(spark: SparkSession, data_dir: str, groups: Sequence[tuple[str, str]] = tuple(GROUPS)) -> DataFrame:
     """Result C: the widest gap per postcode and the first pair in list order that has it."""
-    return D.widest_gap(pairwise_gaps(spark, data_dir, groups), "postcode", _pairs(groups))
+    return D.widest_gap(pairwise_gaps(spark, data_dir, groups), "postcode", pair_names(groups))
 
 
 def max_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +120,8 @@ def disparity_report(
     """
     out = output_dir or scratch_path(spark, "disparity_report")
     rates_a = pivot_group_rates(spark, data_dir, groups).checkpoint()
-    gaps_b = _gaps_from(rates_a, groups)
-    widest_c = D.widest_gap(gaps_b, "postcode", _pairs(groups))
+    gaps_b = gaps_from_rates(rates_a, groups)
+    widest_c = D.widest_gap(gaps_b, "postcode", pair_names(groups))
     write_csv(rates_a.orderBy("postcode"), f"{out}/A")
     write_csv(gaps_b.orderBy("postcode"), f"{out}/B")
     write_csv(widest_c.orderBy(F.desc_nulls_last("g_per"), F.asc("postcode")), f"{out}/C")

@@ -24,8 +24,8 @@ from tablens.sources import boundaries as B
 from tablens.sources.tables import read_table
 from tablens.workspace import scratch_path
 
-RATE_COLUMNS = [c for _, c in dp._rate_columns(dp.GROUPS)]
-GAP_COLUMNS = dp._pairs(dp.GROUPS)
+RATE_COLUMNS = [c for _, c in dp.rate_columns(dp.GROUPS)]
+GAP_COLUMNS = dp.pair_names(dp.GROUPS)
 
 
 def _features(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def boundary_map_layers(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     features = _features(spark, data_dir)
     rates_a = dp.pivot_group_rates(spark, data_dir).checkpoint()
-    gaps_b = dp._gaps_from(rates_a, dp.GROUPS)
+    gaps_b = dp.gaps_from_rates(rates_a, dp.GROUPS)
     widest_c = D.widest_gap(gaps_b, "postcode", GAP_COLUMNS)
     shapes = features.select("feature_no", "postcode", project_polygons(F.col("polygons")).alias("polygons"))
     layers = (

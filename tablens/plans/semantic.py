@@ -18,7 +18,7 @@ from tablens.operators import semantic as S
 from tablens.operators.cells import table_cells
 from tablens.operators.joins import join_derived
 from tablens.operators.sampling import adaptive_sample
-from tablens.plans.corpus import _corpus
+from tablens.plans.corpus import folder_corpus
 from tablens.sinks import write_json_lines, write_table
 from tablens.sources import extracts as X
 from tablens.sources.tables import read_table
@@ -31,30 +31,31 @@ def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "column_extracts").select("file_name", "value")
 
 
-def _counts(spark: SparkSession, data_dir: str, detectors: Sequence[det.Detector]) -> DataFrame:
+def extract_counts(spark: SparkSession, data_dir: str, detectors: Sequence[det.Detector]) -> DataFrame:
+    """Match counts of the given detectors per extract, zero counts included."""
     counts = S.detector_counts(_extracts(spark, data_dir), EXTRACT_KEYS, detectors)
     return counts.select("file_name", "semantic_type", "match_count")
 
 
 def format_detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract: cells matching zip code, phone, coordinate pair, website, building class, middle initial."""
-    return _counts(spark, data_dir, det.format_detectors())
+    return extract_counts(spark, data_dir, det.format_detectors())
 
 
 def keyword_detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract: cells whose lower-cased text contains a keyword of each keyword detector."""
-    return _counts(spark, data_dir, det.keyword_detectors())
+    return extract_counts(spark, data_dir, det.keyword_detectors())
 
 
 def vocabulary_detector_counts(spark: SparkSession, data_dir: str, **lists: Sequence[str]) -> DataFrame:
     """Per extract: cells equal to an entry of each vocabulary (lists replaceable by name)."""
-    return _counts(spark, data_dir, det.vocabulary_detectors(**lists))
+    return extract_counts(spark, data_dir, det.vocabulary_detectors(**lists))
 
 
 def dormant_detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract: cells matching the latitude, longitude and street address detectors,
     which are defined but not part of the default registry."""
-    return _counts(spark, data_dir, det.dormant_detectors())
+    return extract_counts(spark, data_dir, det.dormant_detectors())
 
 
 def scan_column_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +183,7 @@ def semantic_profile_table(spark: SparkSession, data_dir: str, table: str = "ser
 
 def semantic_profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Semantic profile of every column of every dataset in the folder, from the parsed lines."""
-    cells = _corpus(spark, data_dir).cells
+    cells = folder_corpus(spark, data_dir).cells
     keys = ["dataset_id", "column_position", "column_name"]
     prof = S.semantic_profile(cells, keys, "column_name", det.registered_detectors())
     return prof.select(*keys, *S.PROFILE_FIELDS)

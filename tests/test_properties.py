@@ -30,7 +30,7 @@ def test_profile_laws(spark, rows):
 
 
 def _rounded(row):
-    return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+    return tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in row)
 
 
 def test_exact_results_ignore_partitioning(spark):

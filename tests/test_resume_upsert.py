@@ -14,8 +14,10 @@ KEY = ["dataset_id", "column_position"]
 
 
 def _rows(df):
-    cols = [c for c in df.columns if c != "number_distinct_values"]
-    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+    return sorted(
+        (tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in r) for r in df.collect()),
+        key=repr,
+    )
 
 
 @pytest.fixture(scope="module")

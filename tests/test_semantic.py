@@ -123,7 +123,7 @@ def test_sample_laws(spark, sf001):
 
 def test_screened_is_subset_of_unscreened(spark, sf001):
     screened = {tuple(r) for r in sp.semantic_candidates_screened(spark, sf001).collect()}
-    full = sp._counts(spark, sf001, det.registered_detectors()).where(F.col("match_count") > 0)
+    full = sp.extract_counts(spark, sf001, det.registered_detectors()).where(F.col("match_count") > 0)
     full = {tuple(r) for r in full.collect()}
     assert screened <= full
     assert len(screened) > 0
