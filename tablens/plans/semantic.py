@@ -116,7 +116,8 @@ def semantic_candidates_screened(spark: SparkSession, data_dir: str, seed: int =
     return screened_counts(_extracts(spark, data_dir), det.registered_detectors(), seed)
 
 
-def _extract_profile(extracts: DataFrame, detectors: Sequence[det.Detector]) -> DataFrame:
+def extract_profile(extracts: DataFrame, detectors: Sequence[det.Detector]) -> DataFrame:
+    """Semantic profile rows of every extract in ``extracts`` (``file_name, value``)."""
     agg = S.detector_aggregates(extracts, EXTRACT_KEYS, detectors).withColumn(
         "column_name", X.extract_column_name(F.col("file_name"))
     )
@@ -143,8 +144,8 @@ def semantic_profile_corpus(
     extracts = _extracts(spark, data_dir)
     scanned = X.scan_column_manifest(manifest, extracts)
     write_table(scanned.where(~F.col("delivered")), f"{out}/not_delivered")
-    chosen = X.profiled_extracts(manifest, extracts, n)
-    profile = _extract_profile(X.cells_of(extracts, chosen), det.registered_detectors())
+    chosen = X.delivered_extracts(scanned, n)
+    profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors())
     # Extracts whose cells are all NULL still get a row: the aggregate sees them as groups.
     profile = profile.checkpoint()
     records = profile.groupBy("file_name", "dataset_id", "column_name").agg(
@@ -159,7 +160,7 @@ def label_other_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = read_table(spark, data_dir, "extract_manifest")
     extracts = _extracts(spark, data_dir)
     chosen = X.profiled_extracts(manifest, extracts)
-    profile = _extract_profile(X.cells_of(extracts, chosen), det.registered_detectors())
+    profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors())
     return profile.where(F.col("semantic_type") == "other").select("file_name", "label", "count")
 
 
@@ -168,7 +169,7 @@ def semantic_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = read_table(spark, data_dir, "extract_manifest")
     extracts = _extracts(spark, data_dir)
     chosen = X.profiled_extracts(manifest, extracts)
-    profile = _extract_profile(X.cells_of(extracts, chosen), det.registered_detectors())
+    profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors())
     return S.type_summary(profile, ["file_name"])
 
 

@@ -52,8 +52,12 @@ def scan_column_manifest(manifest: DataFrame, extracts: DataFrame) -> DataFrame:
 
 def profiled_extracts(manifest: DataFrame, extracts: DataFrame, n: int | None = None) -> DataFrame:
     """Delivered manifest entries (each file once, at its first position), the first ``n``."""
-    scanned = scan_column_manifest(manifest, extracts).where("delivered")
-    first = scanned.groupBy("file_name").agg(F.min("position").alias("position"))
+    return delivered_extracts(scan_column_manifest(manifest, extracts), n)
+
+
+def delivered_extracts(scanned: DataFrame, n: int | None = None) -> DataFrame:
+    """From scanned manifest entries: the delivered files, each once at its first position, the first ``n``."""
+    first = scanned.where("delivered").groupBy("file_name").agg(F.min("position").alias("position"))
     chosen = first
     if n is not None:
         chosen = first.orderBy("position").limit(n)
