@@ -4,6 +4,7 @@ A detector is data: its reported type, its kind and its payload.
 
 - ``pattern``: a Java regular expression searched in the cell (anchor it to match the whole cell)
 - ``keywords``: the cell contains any keyword anywhere, even inside a word
+  (or only as a whole word, with ``whole_word``)
 - ``vocabulary``: the whole, untrimmed cell equals an entry
 
 Unless ``case_sensitive`` is set, the cell is lower-cased first.  A detector
@@ -13,6 +14,7 @@ them is one aggregate over the cells.  NULL cells never match.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,12 +30,16 @@ class Detector:
     kind: str
     payload: str | tuple[str, ...]
     case_sensitive: bool = False
+    whole_word: bool = False
 
     def matches(self, value: Column) -> Column:
         """Boolean column: does the cell match?  NULL cells give NULL, which counts as no match."""
         v = value if self.case_sensitive else F.lower(value)
         if self.kind == "pattern":
             return v.rlike(self.payload)
+        if self.kind == "keywords" and self.whole_word:
+            words = "|".join(re.escape(w) for w in self.payload)
+            return v.rlike(rf"(?<![a-z0-9])(?:{words})(?![a-z0-9])")
         if self.kind == "keywords":
             hit = F.lit(False)
             for word in self.payload:
@@ -49,8 +55,14 @@ def pattern(semantic_type: str, regex: str, case_sensitive: bool = False) -> Det
     return Detector(semantic_type, "pattern", regex, case_sensitive)
 
 
-def keywords(semantic_type: str, words: Sequence[str]) -> Detector:
-    return Detector(semantic_type, "keywords", tuple(words))
+def keywords(semantic_type: str, words: Sequence[str], whole_word: bool = False) -> Detector:
+    """Keywords found anywhere in the cell, or only as whole words with ``whole_word``."""
+    return Detector(semantic_type, "keywords", tuple(words), whole_word=whole_word)
+
+
+def whole_words(detector: Detector) -> Detector:
+    """The same keyword detector, matching whole words only (``STANDARD`` is then no street)."""
+    return Detector(detector.semantic_type, detector.kind, detector.payload, detector.case_sensitive, True)
 
 
 def vocabulary(semantic_type: str, words: Sequence[str], case_sensitive: bool = False) -> Detector:

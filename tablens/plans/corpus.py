@@ -215,14 +215,17 @@ def profile_corpus_resume(
     n: int | None = None,
     batch_size: int = 64,
     max_batches: int | None = None,
+    batch_bytes: int = 256 << 30,
 ) -> DataFrame:
     """Corpus profiling in batches of datasets that can be stopped and restarted.
 
     Each batch is one Spark write into its own folder under ``store``; a folder
     counts only once its ``_SUCCESS`` marker exists, so a stopped run leaves no
     partly written dataset behind.  A restart skips every dataset of a
-    committed batch and writes new folders for the rest.  ``max_batches``
-    stops a run early.  Returns every committed row.
+    committed batch and writes new folders for the rest.  A batch holds at
+    most ``batch_size`` datasets and, unless it is a single dataset, at most
+    ``batch_bytes`` of stored files.  ``max_batches`` stops a run early.
+    Returns every committed row.
     """
     store = store or job_path(spark, _store_name("profile_corpus_resume", data_dir, sorted(skip), n))
     files, lines, catalog = _tables(spark, data_dir)
@@ -232,20 +235,37 @@ def profile_corpus_resume(
     committed = committed_children(spark, batches_dir)
     if committed:
         done_ids = {r.dataset_id for r in spark.read.parquet(*committed).select("dataset_id").distinct().collect()}
-    # Only dataset ids and positions come to the driver, never their lines.
-    todo = [r.dataset_id for r in selected.orderBy("position").select("dataset_id").collect() if r.dataset_id not in done_ids]
+    # Only dataset ids, positions and sizes come to the driver, never their lines.
+    listed = selected.join(files.select("path", "size_bytes"), "path").orderBy("position")
+    todo = [(r.dataset_id, r.size_bytes) for r in listed.select("dataset_id", "size_bytes").collect() if r.dataset_id not in done_ids]
     run = uuid.uuid4().hex[:12]
-    for i in range(0, len(todo), batch_size):
-        if max_batches is not None and i // batch_size >= max_batches:
+    for number, ids in enumerate(dataset_batches(todo, batch_size, batch_bytes)):
+        if max_batches is not None and number >= max_batches:
             break
-        batch = selected.where(F.col("dataset_id").isin(todo[i : i + batch_size])).select("path", "dataset_id")
-        write_table(profile_datasets(lines, batch, catalog), f"{batches_dir}/{run}-{i // batch_size:06d}")
+        batch = selected.where(F.col("dataset_id").isin(ids)).select("path", "dataset_id")
+        write_table(profile_datasets(lines, batch, catalog), f"{batches_dir}/{run}-{number:06d}")
     committed = committed_children(spark, batches_dir)
     if not committed:
         return profile_datasets(lines, selected.limit(0).select("path", "dataset_id"), catalog)
     return spark.read.parquet(*committed).select(*CORPUS_COLUMNS)
 
 
+def dataset_batches(todo: list[tuple[str, int]], batch_size: int, batch_bytes: int) -> list[list[str]]:
+    """Consecutive groups of dataset ids, each within ``batch_size`` datasets and ``batch_bytes``."""
+    groups: list[list[str]] = []
+    current: list[str] = []
+    size = 0
+    for dataset, nbytes in todo:
+        if current and (len(current) >= batch_size or size + nbytes > batch_bytes):
+            groups.append(current)
+            current, size = [], 0
+        current.append(dataset)
+        size += nbytes
+    if current:
+        groups.append(current)
+    return groups
+
+
 def profile_upsert_by_dataset(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Bring a stored corpus profile up to date with the folder.
 

@@ -139,3 +139,20 @@ def test_profile_corpus_reports_types_in_registry_order(spark, sf001):
         types = [t for _, t in sorted(rows)]
         if types != ["other"]:
             assert types == sorted(types, key=order.index)
+
+
+def test_whole_word_keywords(spark):
+    cells = spark.createDataFrame(
+        [("c", "STANDARD"), ("c", "Ocean Ave"), ("c", "12 st."), ("c", "Lincoln")], "column_name string, value string"
+    )
+    detectors = [det.whole_words(det.STREET_NAME), det.whole_words(det.BUSINESS_NAME)]
+    got = {r.semantic_type: r.match_count for r in S.detector_counts(cells, ["column_name"], detectors).collect()}
+    assert got == {"street_name": 2, "business_name": 0}
+
+
+def test_batches_respect_count_and_bytes():
+    from tablens.plans.corpus import dataset_batches
+
+    todo = [("a", 5), ("b", 5), ("c", 20), ("d", 1), ("e", 1), ("f", 1)]
+    assert dataset_batches(todo, batch_size=2, batch_bytes=100) == [["a", "b"], ["c", "d"], ["e", "f"]]
+    assert dataset_batches(todo, batch_size=10, batch_bytes=12) == [["a", "b"], ["c"], ["d", "e", "f"]]
