@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""DuckDB SQL stating what some jobs return, used to test them.
 
 Each ``<job>.sql`` file reads the data folder's tables as views named after them.
 A placeholder ``@@<list>@@`` stands for a default vocabulary as a quoted SQL list,
