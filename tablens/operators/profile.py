@@ -70,7 +70,9 @@ def profile_cells(
 
     ``cells`` has the ``keys`` and a string ``value`` (NULL for an empty cell).
     ``columns`` lists every column to report, so that columns of empty tables
-    still get a row; by default it is the set of keys seen in ``cells``.
+    still get a row; by default it is the set of keys seen in ``cells``.  Its
+    other fields (such as the column name) are kept in the result, so the keys
+    shuffled with every cell can stay narrow (a position instead of a name).
     ``exact_distinct=False`` replaces the exact distinct count by a
     HyperLogLog++ estimate with relative standard error ``rsd``.
     """
@@ -88,7 +90,7 @@ def profile_cells(
     shortest = ranked_list(extremes.where(F.col("kind") == "shortest"), keys, "shortest_values")
     longest = ranked_list(extremes.where(F.col("kind") == "longest"), keys, "longest_values")
 
-    base = columns.select(*keys) if columns is not None else stats.select(*keys)
+    base = columns if columns is not None else stats.select(*keys)
     joined = (
         base.join(stats, keys, "left")
         .join(distinct, keys, "left")
@@ -98,7 +100,7 @@ def profile_cells(
     )
     has_text = F.col("text_count").isNotNull()
     return joined.select(
-        *keys,
+        *base.columns,
         F.coalesce("number_non_empty_cells", F.lit(0).cast("bigint")).alias("number_non_empty_cells"),
         F.coalesce("number_empty_cells", F.lit(0).cast("bigint")).alias("number_empty_cells"),
         F.coalesce("number_distinct_values", F.lit(0).cast("bigint")).alias("number_distinct_values"),

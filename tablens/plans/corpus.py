@@ -135,7 +135,8 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_datasets(lines: DataFrame, datasets: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """Profile rows of the given datasets (``path, dataset_id``), with catalog titles."""
     corpus = Corpus(lines, datasets)
-    prof = profile_cells(corpus.cells, KEYS, corpus.columns, k=k)
+    cells = corpus.cells.select("dataset_id", "column_position", "value")
+    prof = profile_cells(cells, ["dataset_id", "column_position"], corpus.columns, k=k)
     names = listing.catalog_titles(catalog).select("dataset_id", "dataset_name")
     return join_derived(prof, names, "dataset_id", "left").select(*CORPUS_COLUMNS)
 

@@ -132,9 +132,8 @@ def profile_dataframe(
     """Generic profile of a DataFrame: one row per column with every statistic and list."""
     columns = list(columns if columns is not None else df.columns)
     spark = df.sparkSession
-    prof = profile_cells(
-        table_cells(df, columns), COLUMN_KEYS, column_list(spark, columns), k=k, exact_distinct=exact_distinct
-    )
+    cells = table_cells(df, columns).select("column_position", "value")
+    prof = profile_cells(cells, ["column_position"], column_list(spark, columns), k=k, exact_distinct=exact_distinct)
     return prof.orderBy("column_position")
 
 
