@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablens.functions import detectors as det
 from tablens.operators import semantic as S
-from tablens.operators.cells import table_cells
+from tablens.operators.cells import spread, table_cells
 from tablens.operators.joins import join_derived
 from tablens.operators.sampling import adaptive_sample
 from tablens.plans.corpus import folder_corpus
@@ -28,7 +28,7 @@ EXTRACT_KEYS = ["file_name"]
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "column_extracts").select("file_name", "value")
+    return spread(read_table(spark, data_dir, "column_extracts").select("file_name", "value"))
 
 
 def extract_counts(spark: SparkSession, data_dir: str, detectors: Sequence[det.Detector]) -> DataFrame:
