@@ -86,8 +86,9 @@ def sample_adaptive(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
     return adaptive_sample(_extracts(spark, data_dir), EXTRACT_KEYS, seed=seed)
 
 
-def screened_counts(extracts: DataFrame, detectors: Sequence[det.Detector], seed: int = 0) -> DataFrame:
-    """Detector counts over whole extracts, for the detectors that hit the extract's sample.
+def screened_aggregates(extracts: DataFrame, detectors: Sequence[det.Detector], seed: int = 0) -> DataFrame:
+    """Detector aggregates (``file_name, non_null, _d0, ...``) counted only for the detectors that
+    hit the extract's screening sample; the others count 0.
 
     The sample's hits become one flag per detector and extract; the flags are
     joined onto the cells so that the full count evaluates a detector's rule
@@ -98,7 +99,12 @@ def screened_counts(extracts: DataFrame, detectors: Sequence[det.Detector], seed
     flags = hits.select("file_name", *[(F.col(f"_d{i}") > 0).alias(f"_f{i}") for i in range(len(detectors))])
     gated = join_derived(extracts, flags, "file_name", "inner")
     gate = [F.col(f"_f{i}") for i in range(len(detectors))]
-    full = S.detector_aggregates(gated, EXTRACT_KEYS + [f"_f{i}" for i in range(len(detectors))], detectors, gate)
+    return S.detector_aggregates(gated, EXTRACT_KEYS + [f"_f{i}" for i in range(len(detectors))], detectors, gate)
+
+
+def screened_counts(extracts: DataFrame, detectors: Sequence[det.Detector], seed: int = 0) -> DataFrame:
+    """Counts over whole extracts of the detectors that hit the extract's sample."""
+    full = screened_aggregates(extracts, detectors, seed)
     rows = F.array_compact(
         F.array(
             *[
@@ -116,11 +122,20 @@ def semantic_candidates_screened(spark: SparkSession, data_dir: str, seed: int =
     return screened_counts(_extracts(spark, data_dir), det.registered_detectors(), seed)
 
 
-def extract_profile(extracts: DataFrame, detectors: Sequence[det.Detector]) -> DataFrame:
-    """Semantic profile rows of every extract in ``extracts`` (``file_name, value``)."""
-    agg = S.detector_aggregates(extracts, EXTRACT_KEYS, detectors).withColumn(
-        "column_name", X.extract_column_name(F.col("file_name"))
-    )
+def extract_profile(
+    extracts: DataFrame, detectors: Sequence[det.Detector], screen: bool = False, seed: int = 0
+) -> DataFrame:
+    """Semantic profile rows of every extract in ``extracts`` (``file_name, value``).
+
+    With ``screen``, a detector is counted only on extracts whose screening
+    sample it hits, as in a quick first pass over a large collection; types
+    missing from the sample are then not reported.
+    """
+    if screen:
+        agg = screened_aggregates(extracts, detectors, seed)
+    else:
+        agg = S.detector_aggregates(extracts, EXTRACT_KEYS, detectors)
+    agg = agg.withColumn("column_name", X.extract_column_name(F.col("file_name")))
     prof = S.reported_types(agg, ["file_name", "column_name"], "column_name", detectors)
     return prof.select(
         "file_name",
@@ -131,13 +146,19 @@ def extract_profile(extracts: DataFrame, detectors: Sequence[det.Detector]) -> D
 
 
 def semantic_profile_corpus(
-    spark: SparkSession, data_dir: str, n: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    n: int | None = None,
+    output_dir: str | None = None,
+    screen: bool = False,
+    seed: int = 0,
 ) -> DataFrame:
     """Semantic profile of the delivered extracts named in the manifest (the first ``n``).
 
     Writes one JSON line per extract (``dataset_id, column_name, semantic_types``)
     with overwrite semantics, and a report of listed extracts that were not
-    delivered; returns the flat profile rows.
+    delivered; returns the flat profile rows.  ``screen`` tries the detectors
+    on each extract's seeded sample first (see :func:`extract_profile`).
     """
     out = output_dir or scratch_path(spark, "semantic_profile_corpus")
     manifest = read_table(spark, data_dir, "extract_manifest")
@@ -145,7 +166,7 @@ def semantic_profile_corpus(
     scanned = X.scan_column_manifest(manifest, extracts)
     write_table(scanned.where(~F.col("delivered")), f"{out}/not_delivered")
     chosen = X.delivered_extracts(scanned, n)
-    profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors())
+    profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors(), screen, seed)
     # Extracts whose cells are all NULL still get a row: the aggregate sees them as groups.
     profile = profile.checkpoint()
     records = profile.groupBy("file_name", "dataset_id", "column_name").agg(
