@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 
 # A listed group: the value in the data and the short label used in pair names.
 Group = tuple[str, str]
+# An area is one column or several (for example postcode and cohort).
+Area = str | Sequence[str]
+
+
+def _area(area: Area) -> list[str]:
+    return [area] if isinstance(area, str) else list(area)
 
 
 def group_totals(facts: DataFrame, keys: Sequence[str], den: Column, num: Column) -> DataFrame:
@@ -29,21 +35,21 @@ def group_totals(facts: DataFrame, keys: Sequence[str], den: Column, num: Column
     )
 
 
-def area_group_rates(joined: DataFrame, area: str, group: str) -> DataFrame:
+def area_group_rates(joined: DataFrame, area: Area, group: str) -> DataFrame:
     """Ratio of sums per area and group, unrounded; NULL when the denominator sum is 0."""
     return (
-        joined.groupBy(area, group)
+        joined.groupBy(*_area(area), group)
         .agg(F.sum("total_cohort").alias("total_cohort"), F.sum("total_grad").alias("total_grad"))
         .withColumn("grad_per", F.try_divide(F.col("total_grad"), F.col("total_cohort")))
     )
 
 
-def pivot_rates(rates: DataFrame, area: str, group: str, rate: str, columns: Sequence[Group]) -> DataFrame:
+def pivot_rates(rates: DataFrame, area: Area, group: str, rate: str, columns: Sequence[Group]) -> DataFrame:
     """One row per area with one rate column per listed group (``(value, column_name)``).
 
     Areas whose groups are all unlisted keep a row of NULL rates.
     """
-    return rates.groupBy(area).agg(
+    return rates.groupBy(*_area(area)).agg(
         *[F.max(F.when(F.col(group) == value, F.col(rate))).alias(name) for value, name in columns]
     )
 
@@ -53,11 +59,11 @@ def gap_pairs(labels: Sequence[str]) -> list[tuple[int, int, str]]:
     return [(i, j, f"{labels[i]}_{labels[j]}") for i, j in combinations(range(len(labels)), 2)]
 
 
-def pairwise_gaps(pivoted: DataFrame, area: str, rate_columns: Sequence[str], labels: Sequence[str]) -> DataFrame:
+def pairwise_gaps(pivoted: DataFrame, area: Area, rate_columns: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """``|a - b|`` for each pair of rate columns, rounded half up to 3 places; NULL when either
     rate is NULL.  Spark rounds the shortest decimal text of the double."""
     return pivoted.select(
-        area,
+        *_area(area),
         *[
             F.round(F.abs(F.col(rate_columns[i]) - F.col(rate_columns[j])), 3).alias(name)
             for i, j, name in gap_pairs(labels)
@@ -65,7 +71,7 @@ def pairwise_gaps(pivoted: DataFrame, area: str, rate_columns: Sequence[str], la
     )
 
 
-def widest_gap(gaps: DataFrame, area: str, pair_names: Sequence[str]) -> DataFrame:
+def widest_gap(gaps: DataFrame, area: Area, pair_names: Sequence[str]) -> DataFrame:
     """The largest non-NULL gap per area (``g_per``) and the first pair in list order that has it
     (``grp``); both NULL when the area has no gap."""
     cols = [F.col(p) for p in pair_names]
@@ -74,7 +80,7 @@ def widest_gap(gaps: DataFrame, area: str, pair_names: Sequence[str]) -> DataFra
     grp = F.lit(None).cast("string")
     for p in reversed(pair_names):
         grp = F.when(F.col(p) == F.col("g_per"), F.lit(p)).otherwise(grp)
-    return withg.select(area, "g_per", grp.alias("grp"))
+    return withg.select(*_area(area), "g_per", grp.alias("grp"))
 
 
 def pair_tally(widest: DataFrame) -> DataFrame:

@@ -129,6 +129,41 @@ def disparity_report(
     return widest_c
 
 
+# The two gender groups of the outcomes, with the initials used in pair names.
+GENDERS: list[tuple[str, str]] = [("Female", "F"), ("Male", "M")]
+
+
+def gender_gap_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graduation-rate gap between female and male students per postcode (pair ``F_M``)."""
+    return max_gap_pair(spark, data_dir, GENDERS)
+
+
+def disparity_by_cohort(
+    spark: SparkSession, data_dir: str, groups: Sequence[tuple[str, str]] = tuple(GROUPS)
+) -> DataFrame:
+    """The widest gap between the listed groups per postcode and cohort year, and its pair.
+
+    Totals are kept per school, demographic and cohort, so a gap compares
+    students who graduated in the same cohort.
+    """
+    outcomes = read_table(spark, data_dir, "grad_outcomes")
+    totals = D.group_totals(
+        outcomes,
+        ["dbn", "demographic", "cohort"],
+        measure_reading("total_cohort_num"),
+        measure_reading("total_grads_num"),
+    )
+    locations = read_table(spark, data_dir, "school_locations").where(F.col("postcode").isNotNull())
+    joined = join_small(totals, locations.select("dbn", "postcode"), "dbn").where(
+        F.col("total_cohort").isNotNull() & F.col("total_grad").isNotNull()
+    )
+    area = ["postcode", "cohort"]
+    rates = D.area_group_rates(joined, area, "demographic")
+    pivoted = D.pivot_rates(rates, area, "demographic", "grad_per", rate_columns(groups))
+    gaps = D.pairwise_gaps(pivoted, area, [c for _, c in rate_columns(groups)], [label for _, label in groups])
+    return D.widest_gap(gaps, area, pair_names(groups))
+
+
 def validate_outcome_measures(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Outcome rows whose counts are present but not numbers (``s``, ``1,204``), grouped with their
     repeats, with flags saying which count failed; written to a quarantine table."""

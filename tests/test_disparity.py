@@ -23,6 +23,8 @@ JOBS = [
     "school_location_conflicts",
     "validate_outcome_measures",
     "request_closure_disparity",
+    "gender_gap_by_postcode",
+    "disparity_by_cohort",
 ]
 
 
