@@ -104,9 +104,12 @@ def semantic_profile(
     return reported_types(agg, keys, name, detectors, name_rules)
 
 
-def name_labels(cells: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Columns recognised by their names alone, with their non-NULL cell counts."""
-    agg = cells.groupBy(*keys).agg(F.count("value").alias("non_null"))
+def name_labels(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Columns recognised by their names alone: ``keys, semantic_type, count``.
+
+    ``counts`` has one row per column with its ``keys`` (including ``name``) and
+    its non-NULL cell count ``non_null``.
+    """
     tokens = name_tokens(F.col(name))
     rows = F.array_compact(
         F.array(
@@ -116,7 +119,7 @@ def name_labels(cells: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
             ]
         )
     )
-    return agg.select(*keys, F.inline(rows))
+    return counts.select(*keys, F.inline(rows))
 
 
 def type_summary(profile: DataFrame, column_keys: Sequence[str]) -> DataFrame:

@@ -65,19 +65,9 @@ def scan_column_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_from_column_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracts recognised by their column names: person names, vehicle body types, vehicle type codes."""
-    extracts = _extracts(spark, data_dir)
-    agg = extracts.groupBy("file_name").agg(F.count("value").alias("value"))
-    named = agg.select("file_name", X.extract_column_name(F.col("file_name")).alias("column_name"), F.col("value").alias("non_null"))
-    tokens = det.name_tokens(F.col("column_name"))
-    rows = F.array_compact(
-        F.array(
-            *[
-                F.when(det.name_rule_holds(tokens, req, any_of), F.struct(F.lit(t).alias("semantic_type"), F.col("non_null").alias("count")))
-                for t, req, any_of in det.NAME_RULES
-            ]
-        )
-    )
-    return named.select("file_name", F.inline(rows))
+    counts = _extracts(spark, data_dir).groupBy("file_name").agg(F.count("value").alias("non_null"))
+    named = counts.withColumn("column_name", X.extract_column_name(F.col("file_name")))
+    return S.name_labels(named, ["file_name", "column_name"], "column_name").select("file_name", "semantic_type", "count")
 
 
 def sample_adaptive(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
