@@ -16,7 +16,7 @@ from tablens.operators.cells import COLUMN_KEYS, column_list, table_cells
 from tablens.operators.profile import data_type_blocks, profile_cells
 from tablens.operators.stats import approx_distinct_counts, cell_statistics, fill_counts
 from tablens.operators.topk import distinct_counts, frequent_values as ranked_frequent
-from tablens.operators.topk import length_extremes, value_counts
+from tablens.operators.topk import length_extremes, text_extremes, value_counts
 from tablens.sources.tables import read_table
 
 REQUESTS = "service_requests"
@@ -150,21 +150,19 @@ def profile_lineitem(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def longest_values_documents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` shortest and longest distinct document texts with the mean text length."""
-    docs = read_table(spark, data_dir, "documents").select(
-        F.lit(1).alias("column_position"), F.lit("text").alias("column_name"), F.col("text").alias("value")
-    )
-    counts = value_counts(docs, COLUMN_KEYS)
-    extremes = length_extremes(counts, COLUMN_KEYS, k)
-    # Mean length over every non-NULL row, repeats included, from the same value counts.
-    avg = counts.groupBy(*COLUMN_KEYS).agg(
-        (F.sum(F.length("value") * F.col("value_count")) / F.sum("value_count")).alias("avg_length")
-    )
-    # ``avg`` has one row per profiled column (here exactly one).
-    return extremes.join(F.broadcast(avg), COLUMN_KEYS).select(
+    """The ``k`` shortest and longest distinct document texts with the mean text length.
+
+    Only texts whose length can place them among the extremes are shuffled
+    (see :func:`tablens.operators.topk.text_extremes`); the mean length is a
+    map-side combined average over every non-NULL row, repeats included.
+    """
+    docs = read_table(spark, data_dir, "documents").select("text")
+    extremes = text_extremes(docs, "text", k)
+    avg_length = docs.agg(F.avg(F.length("text"))).first()[0]
+    return extremes.select(
         "kind",
         F.col("rank").cast("int").alias("rank"),
         "value",
         F.col("value_length").cast("int").alias("value_length"),
-        "avg_length",
+        F.lit(avg_length).cast("double").alias("avg_length"),
     )

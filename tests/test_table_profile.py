@@ -49,3 +49,34 @@ def test_profile_of_an_empty_table_lists_every_column(spark):
         ("a", 0, 0, []),
         ("b", 0, 0, []),
     ]
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        ["b", "a", "a", None, "ccc", "dd", "ee", "ff", "a", "gggg", "hhhhh", "zz"],
+        ["x", "x", None],
+        [],
+        ["same"] * 50 + ["other"],
+    ],
+)
+def test_text_extremes_match_brute_force(spark, texts):
+    from tablens.operators.topk import text_extremes
+
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = sorted((r.kind, r.rank, r.value, r.value_length) for r in text_extremes(df, "text", 3).collect())
+    distinct = sorted({t for t in texts if t is not None})
+    short = sorted(distinct, key=lambda t: (len(t), t))[:3]
+    long_ = sorted(distinct, key=lambda t: (-len(t), t))[:3]
+    want = sorted(
+        [("shortest", i + 1, t, len(t)) for i, t in enumerate(short)] + [("longest", i + 1, t, len(t)) for i, t in enumerate(long_)]
+    )
+    assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_documents_at_other_scales(spark, data_root, sf):
+    import os
+
+    d = os.path.join(data_root, sf)
+    check(tp.longest_values_documents(spark, d), d, load("longest_values_documents"))
