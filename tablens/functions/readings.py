@@ -14,6 +14,8 @@ and never raises under ANSI mode.  All readings trim spaces first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,10 +30,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def integer_reading(value: Column | str) -> Column:
-    """The cell as a 64-bit integer, or NULL."""
+DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+
+
+def integer_reading(value: Column | str, truncate: bool = False) -> Column:
+    """The cell as a 64-bit integer, or NULL.
+
+    With ``truncate``, decimals without exponent also read as integers, cut
+    toward zero (``3.7`` is 3, ``-0.5`` is 0).
+    """
     t = F.trim(_col(value))
-    return F.when(t.rlike(INTEGER_FORM), t.try_cast("bigint"))
+    if not truncate:
+        return F.when(t.rlike(INTEGER_FORM), t.try_cast("bigint"))
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    digits = F.when(whole.rlike(r"[0-9]"), whole).otherwise(F.lit("0"))
+    return F.when(t.rlike(DECIMAL_FORM), digits.try_cast("bigint"))
 
 
 def real_reading(value: Column | str) -> Column:
@@ -41,10 +54,16 @@ def real_reading(value: Column | str) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
-def date_reading(value: Column | str) -> Column:
-    """The part before the first inner space as a ``M/d/yyyy`` date, or NULL."""
+def date_reading(value: Column | str, patterns: Sequence[str] | None = None) -> Column:
+    """The part before the first inner space as a ``M/d/yyyy`` date, or NULL.
+
+    ``patterns`` replaces the default by a list of Spark datetime patterns,
+    tried in order; impossible dates read as NULL under every pattern.
+    """
     head = F.substring_index(F.trim(_col(value)), " ", 1)
-    return F.when(head.rlike(DATE_FORM), F.try_to_date(head, DATE_PATTERN))
+    if patterns is None:
+        return F.when(head.rlike(DATE_FORM), F.try_to_date(head, DATE_PATTERN))
+    return F.coalesce(*[F.try_to_date(head, p) for p in patterns])
 
 
 def measure_reading(value: Column | str) -> Column:

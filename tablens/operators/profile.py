@@ -65,6 +65,8 @@ def profile_cells(
     k: int = 5,
     exact_distinct: bool = True,
     rsd: float = 0.05,
+    truncate_integers: bool = False,
+    date_patterns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Generic profile of every column of a long table of cells.
 
@@ -75,9 +77,11 @@ def profile_cells(
     shuffled with every cell can stay narrow (a position instead of a name).
     ``exact_distinct=False`` replaces the exact distinct count by a
     HyperLogLog++ estimate with relative standard error ``rsd``.
+    ``truncate_integers`` and ``date_patterns`` change the readings (see
+    :mod:`tablens.functions.readings`).
     """
     keys = list(keys)
-    stats = cell_statistics(cells, keys)
+    stats = cell_statistics(cells, keys, truncate_integers, date_patterns)
     counts = value_counts(cells, keys)
     if exact_distinct:
         distinct = distinct_counts(counts, keys)

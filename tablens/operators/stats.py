@@ -36,14 +36,19 @@ STAT_COLUMNS = [
 ]
 
 
-def with_readings(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_readings(
+    cells: DataFrame,
+    keys: Sequence[str],
+    truncate_integers: bool = False,
+    date_patterns: Sequence[str] | None = None,
+) -> DataFrame:
     """Add the integer, real and date readings ``i``, ``r`` and ``d`` of each cell."""
     return cells.select(
         *keys,
         "value",
-        integer_reading("value").alias("i"),
+        integer_reading("value", truncate_integers).alias("i"),
         real_reading("value").alias("r"),
-        date_reading("value").alias("d"),
+        date_reading("value", date_patterns).alias("d"),
     )
 
 
@@ -56,14 +61,20 @@ def text_block_applies(non_empty: Column, real_count: Column) -> Column:
     return (non_empty > 0) & (F.coalesce(real_count, F.lit(0)) < non_empty)
 
 
-def cell_statistics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cell_statistics(
+    cells: DataFrame,
+    keys: Sequence[str],
+    truncate_integers: bool = False,
+    date_patterns: Sequence[str] | None = None,
+) -> DataFrame:
     """Fill, integer, real, date and text statistics per column.
 
     Counts of a reading are NULL when no cell has it; means and sample standard
     deviations follow Spark's ``avg`` and ``stddev_samp`` (NULL under two values).
     The text statistics are NULL when the column has no cell or every cell is real.
+    ``truncate_integers`` and ``date_patterns`` are passed to the readings.
     """
-    r = with_readings(cells, keys)
+    r = with_readings(cells, keys, truncate_integers, date_patterns)
     non_empty = F.count("value")
     real_count = F.count("r")
     text = text_block_applies(non_empty, real_count)

@@ -128,12 +128,22 @@ def profile_dataframe(
     columns: Sequence[str] | None = None,
     k: int = 5,
     exact_distinct: bool = True,
+    truncate_integers: bool = False,
+    date_patterns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Generic profile of a DataFrame: one row per column with every statistic and list."""
     columns = list(columns if columns is not None else df.columns)
     spark = df.sparkSession
     cells = table_cells(df, columns).select("column_position", "value")
-    prof = profile_cells(cells, ["column_position"], column_list(spark, columns), k=k, exact_distinct=exact_distinct)
+    prof = profile_cells(
+        cells,
+        ["column_position"],
+        column_list(spark, columns),
+        k=k,
+        exact_distinct=exact_distinct,
+        truncate_integers=truncate_integers,
+        date_patterns=date_patterns,
+    )
     return prof.orderBy("column_position")
 
 

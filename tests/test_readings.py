@@ -69,3 +69,18 @@ def test_real_reading_round_trips_python_floats(spark, values):
     df = spark.createDataFrame([(repr(v),) for v in values], "v string")
     got = [r.r for r in df.select(real_reading("v").alias("r")).collect()]
     assert all(math.isclose(a, b, rel_tol=1e-15, abs_tol=0.0) or a == b for a, b in zip(got, values))
+
+
+def test_truncated_integers_and_date_patterns(spark):
+    df = spark.createDataFrame([("3.7",), ("-0.5",), (".9",), ("12",), ("1e3",), ("2019-02-03",), ("02/30/2019",), ("x",)], "v string")
+    got = {
+        r.v: (r.i, r.d)
+        for r in df.select(
+            "v",
+            integer_reading("v", truncate=True).alias("i"),
+            date_reading("v", ["yyyy-MM-dd", "M/d/yyyy"]).alias("d"),
+        ).collect()
+    }
+    assert got["3.7"][0] == 3 and got["-0.5"][0] == 0 and got[".9"][0] == 0 and got["12"][0] == 12
+    assert got["1e3"][0] is None and got["x"] == (None, None)
+    assert got["2019-02-03"][1] == datetime.date(2019, 2, 3) and got["02/30/2019"][1] is None
