@@ -163,7 +163,7 @@ def profile_corpus(
     """Profile the selected datasets of the folder; write one JSON line per dataset
     (overwriting earlier output) and return the flat profile rows."""
     files, lines, catalog = _tables(spark, data_dir)
-    selected = listing.select_datasets(files, skip, n).select("path", "dataset_id")
+    selected = listing.select_datasets(files, skip, n, ranked=False).select("path", "dataset_id")
     profile = profile_datasets(lines, selected, catalog, k).checkpoint()
     write_json_lines(profile_records(profile), output_dir or scratch_path(spark, "profile_corpus"))
     return profile
@@ -172,7 +172,7 @@ def profile_corpus(
 def corpus_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per dataset: rows, columns, share of empty cells and columns per type block."""
     files, lines, catalog = _tables(spark, data_dir)
-    corpus = Corpus(lines, listing.select_datasets(files).select("path", "dataset_id"))
+    corpus = Corpus(lines, listing.select_datasets(files, ranked=False).select("path", "dataset_id"))
     stats = cell_statistics(corpus.cells, KEYS)
     blocks = data_type_blocks(stats, KEYS)
     per_block = blocks.groupBy("dataset_id").agg(
@@ -279,7 +279,7 @@ def profile_upsert_by_dataset(spark: SparkSession, data_dir: str, store: str | N
     """
     store = store or job_path(spark, _store_name("profile_store", data_dir))
     files, lines, catalog = _tables(spark, data_dir)
-    current = listing.select_datasets(files).select("path", "dataset_id", "modified_at")
+    current = listing.select_datasets(files, ranked=False).select("path", "dataset_id", "modified_at")
     versions = committed_children(spark, f"{store}/versions")
     stored_cols = ["path", "modified_at", *[c for c in CORPUS_COLUMNS if c != "dataset_name"]]
     meta = ["dataset_id", "path", "modified_at"]

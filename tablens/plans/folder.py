@@ -37,7 +37,7 @@ def profile_folder(
         if catalog_path
         else spark.createDataFrame([], "dataset_id string, title string")
     )
-    selected = listing.select_datasets(listed, skip, n).select("path", "dataset_id")
+    selected = listing.select_datasets(listed, skip, n, ranked=False).select("path", "dataset_id")
     profile = profile_datasets(lines, selected, catalog).checkpoint()
     write_json_lines(profile_records(profile), output_dir or scratch_path(spark, "profile_folder"))
     return profile

@@ -50,15 +50,24 @@ def dataset_candidates(files: DataFrame) -> DataFrame:
     return with_file_parts(files).where(F.col("path").endswith(".gz") & (F.col("size_bytes") > 0))
 
 
-def select_datasets(files: DataFrame, skip: Sequence[str] = (), n: int | None = None) -> DataFrame:
-    """Candidates smallest first (then by path), skipped ids removed, the first ``n`` kept."""
+def select_datasets(
+    files: DataFrame, skip: Sequence[str] = (), n: int | None = None, ranked: bool = True
+) -> DataFrame:
+    """Candidates smallest first (then by path), skipped ids removed, the first ``n`` kept.
+
+    ``ranked=False`` skips numbering the positions when no ``n`` is given and
+    the caller needs only the set of datasets.
+    """
     cand = dataset_candidates(files)
     if skip:
         cand = cand.where(~F.col("dataset_id").isin(list(skip)))
-    ranked = global_rank(cand.select("path", "dataset_id", "size_bytes", "modified_at"), [F.asc("size_bytes"), F.asc("path")])
+    cand = cand.select("path", "dataset_id", "size_bytes", "modified_at")
+    if n is None and not ranked:
+        return cand
+    numbered = global_rank(cand, [F.asc("size_bytes"), F.asc("path")])
     if n is not None:
-        ranked = ranked.where(F.col("position") <= n)
-    return ranked
+        numbered = numbered.where(F.col("position") <= n)
+    return numbered
 
 
 def catalog_titles(catalog: DataFrame) -> DataFrame:
