@@ -8,7 +8,7 @@ list of rings of ``[longitude, latitude]`` points, in written order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POLYGONS = "array<array<array<array<double>>>>"
@@ -45,3 +45,17 @@ def scan_boundaries(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = parsed.where(F.col("polygons").isNotNull())
     rejected = features.join(valid.select("feature_no"), "feature_no", "left_anti")
     return valid, rejected
+
+
+def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
+    """``feature_no, feature`` from a GeoJSON ``FeatureCollection`` file, one row per feature in
+    written order, each feature kept as JSON text for :func:`parse_features`.
+
+    The collection is one JSON document, so it is parsed by one task; the rows it
+    yields are few (one per boundary shape).
+    """
+    doc = spark.read.text(path, wholetext=True)
+    features = F.from_json(F.col("value"), "struct<features: array<string>>")
+    return doc.select(F.posexplode(features["features"]).alias("pos", "feature")).select(
+        F.col("pos").cast("bigint").alias("feature_no"), "feature"
+    )

@@ -62,3 +62,22 @@ def test_invalid_features_are_set_aside(spark):
     got = {r.feature_no: (r.postcode, len(r.polygons)) for r in valid.collect()}
     assert got == {0: (10001, 1), 1: (10002, 2)}
     assert sorted(r.feature_no for r in rejected.collect()) == [2, 3]
+
+
+def test_feature_collection_file(spark, tmp_path):
+    from tablens.sources.boundaries import read_feature_collection, scan_boundaries
+
+    # A made-up collection: one polygon with a string id, one multipolygon with a number id.
+    path = tmp_path / "zips.geojson"
+    path.write_text(
+        '{"type": "FeatureCollection", "features": [\n'
+        ' {"type": "Feature", "id": "10001", "properties": {"borough": "QUEENS"},'
+        ' "geometry": {"type": "Polygon", "coordinates": [[[-74.0, 40.7], [-73.99, 40.7], [-74.0, 40.71]]]}},\n'
+        ' {"type": "Feature", "id": 10002, "properties": {},'
+        ' "geometry": {"type": "MultiPolygon", "coordinates": [[[[-74.0, 40.7]]], [[[-73.0, 40.0]]]]}}\n'
+        "]}\n"
+    )
+    valid, rejected = scan_boundaries(read_feature_collection(spark, str(path)))
+    got = sorted((r.feature_no, r.postcode, r.borough, len(r.polygons)) for r in valid.collect())
+    assert got == [(0, 10001, "QUEENS", 1), (1, 10002, None, 2)]
+    assert rejected.count() == 0
