@@ -159,11 +159,18 @@ def semantic_profile_corpus(
     profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors(), screen, seed)
     # Extracts whose cells are all NULL still get a row: the aggregate sees them as groups.
     profile = profile.checkpoint()
-    records = profile.groupBy("file_name", "dataset_id", "column_name").agg(
+    write_json_lines(profile_json_records(profile), f"{out}/profiles")
+    return profile
+
+
+def profile_json_records(profile: DataFrame) -> DataFrame:
+    """One record per extract: ``file_name, dataset_id, column_name, semantic_types[]`` in order.
+
+    A record holds at most one entry per detector and name rule.
+    """
+    return profile.groupBy("file_name", "dataset_id", "column_name").agg(
         F.array_sort(F.collect_list(F.struct(*S.PROFILE_FIELDS))).alias("semantic_types")
     )
-    write_json_lines(records, f"{out}/profiles")
-    return profile
 
 
 def label_other_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
