@@ -92,3 +92,42 @@ def test_zero_denominator_and_unreadable_measures(spark):
         "postcode", "demographic", "grad_per", [("Asian", "Asian_per")],
     )
     assert [tuple(r) for r in a.collect()] == [(1, None)]
+
+
+def _half_up(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return None if x is None else float(Decimal(repr(x)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP))
+
+
+def _rates():
+    from hypothesis import strategies as st
+
+    rate = st.one_of(st.none(), st.floats(min_value=0, max_value=1, allow_nan=False), st.integers(0, 1000).map(lambda n: n / 1000 + 0.0005))
+    return st.lists(st.tuples(rate, rate, rate, rate), min_size=1, max_size=25)
+
+
+def test_gaps_and_widest_pair_match_a_plain_definition(spark):
+    from hypothesis import given, settings
+
+    @settings(max_examples=25, deadline=None)
+    @given(_rates())
+    def run(rows):
+        a = spark.createDataFrame(
+            [(i, *r) for i, r in enumerate(rows)],
+            "postcode int, Asian_per double, White_per double, Black_per double, Hispanic_per double",
+        )
+        gaps = D.pairwise_gaps(a, "postcode", a.columns[1:], ["A", "W", "B", "H"])
+        names = ["A_W", "A_B", "A_H", "W_B", "W_H", "B_H"]
+        widest = {r.postcode: (r.g_per, r.grp) for r in D.widest_gap(gaps, "postcode", names).collect()}
+        got = {r.postcode: tuple(r)[1:] for r in gaps.collect()}
+        for i, (aa, w, b, h) in enumerate(rows):
+            pairs = [(aa, w), (aa, b), (aa, h), (w, b), (w, h), (b, h)]
+            want = tuple(None if x is None or y is None else _half_up(abs(x - y)) for x, y in pairs)
+            assert got[i] == want
+            present = [g for g in want if g is not None]
+            g = max(present) if present else None
+            grp = None if g is None else names[want.index(g)]
+            assert widest[i] == (g, grp)
+
+    run()
