@@ -20,6 +20,7 @@ JOBS = [
     "shortest_longest_values",
     "profile_table",
     "longest_values_documents",
+    "profile_lineitem",
 ]
 
 
