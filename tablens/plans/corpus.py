@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablens import __version__
 from tablens.operators import lines as L
 from tablens.operators.joins import join_derived
 from tablens.operators.profile import PROFILE_COLUMNS, data_type_blocks, inferred_types, profile_cells
@@ -30,8 +31,9 @@ CORPUS_COLUMNS = ["dataset_id", "dataset_name", "column_position", "column_name"
 
 
 def _store_name(kind: str, *parts: object) -> str:
-    """A stable store folder name for one input folder and parameter set."""
-    digest = hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+    """A stable store folder name for one input folder, parameter set and library version
+    (a newer version never reads rows an older one computed)."""
+    digest = hashlib.sha256(repr((__version__, CORPUS_COLUMNS, parts)).encode()).hexdigest()[:16]
     return f"{kind}/{digest}"
 
 
