@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablens.workspace import checkpoint_root
+from tablens.workspace import materialize
 
 _LOW_BITS = 33
 
@@ -24,8 +24,7 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "posit
 
     The order should be total (end with a unique key) for the rank to be deterministic.
     """
-    checkpoint_root(df.sparkSession)
-    indexed = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
+    indexed = materialize(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), _LOW_BITS)
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     sizes = sorted(

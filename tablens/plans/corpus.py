@@ -24,7 +24,7 @@ from tablens.operators.stats import cell_statistics
 from tablens.sinks import write_json_lines, write_table
 from tablens.sources import listing
 from tablens.sources.tables import read_table
-from tablens.workspace import committed_children, job_path, scratch_path
+from tablens.workspace import committed_children, job_path, materialize, scratch_path
 
 KEYS = ["dataset_id", "column_position", "column_name"]
 CORPUS_COLUMNS = ["dataset_id", "dataset_name", "column_position", "column_name", *PROFILE_COLUMNS]
@@ -166,7 +166,7 @@ def profile_corpus(
     (overwriting earlier output) and return the flat profile rows."""
     files, lines, catalog = _tables(spark, data_dir)
     selected = listing.select_datasets(files, skip, n, ranked=False).select("path", "dataset_id")
-    profile = profile_datasets(lines, selected, catalog, k).checkpoint()
+    profile = materialize(profile_datasets(lines, selected, catalog, k))
     write_json_lines(profile_records(profile), output_dir or scratch_path(spark, "profile_corpus"))
     return profile
 

@@ -23,7 +23,7 @@ from tablens.operators import disparity as D
 from tablens.operators.joins import join_small
 from tablens.sinks import write_csv, write_table
 from tablens.sources.tables import read_table
-from tablens.workspace import scratch_path
+from tablens.workspace import materialize, scratch_path
 
 # The four listed demographic groups, in pair order, with the initials used in pair names.
 GROUPS: list[tuple[str, str]] = [("Asian", "A"), ("White", "W"), ("Black", "B"), ("Hispanic", "H")]
@@ -119,7 +119,7 @@ def disparity_report(
     so B, C and the tally read them instead of recomputing the joins.
     """
     out = output_dir or scratch_path(spark, "disparity_report")
-    rates_a = pivot_group_rates(spark, data_dir, groups).checkpoint()
+    rates_a = materialize(pivot_group_rates(spark, data_dir, groups))
     gaps_b = gaps_from_rates(rates_a, groups)
     widest_c = D.widest_gap(gaps_b, "postcode", pair_names(groups))
     write_csv(rates_a.orderBy("postcode"), f"{out}/A")

@@ -17,7 +17,7 @@ from tablens.plans.semantic import extract_profile
 from tablens.sinks import write_json_lines
 from tablens.sources import extracts as X
 from tablens.sources import files, listing
-from tablens.workspace import scratch_path
+from tablens.workspace import materialize, scratch_path
 
 
 def profile_folder(
@@ -38,7 +38,7 @@ def profile_folder(
         else spark.createDataFrame([], "dataset_id string, title string")
     )
     selected = listing.select_datasets(listed, skip, n, ranked=False).select("path", "dataset_id")
-    profile = profile_datasets(lines, selected, catalog).checkpoint()
+    profile = materialize(profile_datasets(lines, selected, catalog))
     write_json_lines(profile_records(profile), output_dir or scratch_path(spark, "profile_folder"))
     return profile
 

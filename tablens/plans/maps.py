@@ -22,7 +22,7 @@ from tablens.plans import disparity as dp
 from tablens.sinks import write_table
 from tablens.sources import boundaries as B
 from tablens.sources.tables import read_table
-from tablens.workspace import scratch_path
+from tablens.workspace import materialize, scratch_path
 
 RATE_COLUMNS = [c for _, c in dp.rate_columns(dp.GROUPS)]
 GAP_COLUMNS = dp.pair_names(dp.GROUPS)
@@ -86,7 +86,7 @@ def boundary_map_layers(spark: SparkSession, data_dir: str, output_dir: str | No
     Rates A are checkpointed so that the three layers share one computation of the joins.
     """
     features = _features(spark, data_dir)
-    rates_a = dp.pivot_group_rates(spark, data_dir).checkpoint()
+    rates_a = materialize(dp.pivot_group_rates(spark, data_dir))
     gaps_b = dp.gaps_from_rates(rates_a, dp.GROUPS)
     widest_c = D.widest_gap(gaps_b, "postcode", GAP_COLUMNS)
     shapes = features.select("feature_no", "postcode", project_polygons(F.col("polygons")).alias("polygons"))

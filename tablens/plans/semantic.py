@@ -22,7 +22,7 @@ from tablens.plans.corpus import folder_corpus
 from tablens.sinks import write_json_lines, write_table
 from tablens.sources import extracts as X
 from tablens.sources.tables import read_table
-from tablens.workspace import scratch_path
+from tablens.workspace import materialize, scratch_path
 
 EXTRACT_KEYS = ["file_name"]
 
@@ -158,7 +158,7 @@ def semantic_profile_corpus(
     chosen = X.delivered_extracts(scanned, n)
     profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors(), screen, seed)
     # Extracts whose cells are all NULL still get a row: the aggregate sees them as groups.
-    profile = profile.checkpoint()
+    profile = materialize(profile)
     write_json_lines(profile_json_records(profile), f"{out}/profiles")
     return profile
 

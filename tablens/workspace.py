@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -64,3 +64,10 @@ def committed_children(spark: SparkSession, parent: str) -> list[str]:
         if status.isDirectory() and fs.exists(child.suffix("/_SUCCESS")):
             done.append(child.toString())
     return sorted(done)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder: computed once, its lineage cut, and
+    readable by every later step even if the executors that computed it are lost."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
