@@ -66,8 +66,14 @@ def committed_children(spark: SparkSession, parent: str) -> list[str]:
     return sorted(done)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder: computed once, its lineage cut, and
-    readable by every later step even if the executors that computed it are lost."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
+
+    The plan runs exactly once (an eager ``checkpoint()`` would run it a second
+    time to write its files), its lineage is cut, and the table stays readable
+    by every later step even if the executors that computed it are lost.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
