@@ -30,7 +30,10 @@ def fields(line: str = "line"):
 def distinct_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """The lines of the given datasets (``path, dataset_id``), each ``(path, line_no)`` once."""
     kept = join_small(lines.select("path", "line_no", "line"), datasets.select("path", "dataset_id"), "path", "inner")
-    return kept.dropDuplicates(["path", "line_no"])
+    # Copies of a line are equal, so any aggregate picks the line.  ``min`` is deterministic;
+    # the ``first`` behind ``dropDuplicates`` is not, and a non-deterministic plan keeps Spark
+    # from reusing the exchanges above it, so every consumer would recompute them.
+    return kept.groupBy("path", "line_no").agg(F.min("line").alias("line"), F.min("dataset_id").alias("dataset_id"))
 
 
 def headers(distinct: DataFrame) -> DataFrame:
