@@ -48,10 +48,25 @@ def header_columns(head: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(distinct: DataFrame, head: DataFrame) -> DataFrame:
-    """Data lines of datasets that have a header, with the header attached."""
-    data = distinct.where(F.col("line_no") != 0)
-    return join_derived(data, head.select("path", "header"), "path", "inner")
+# Largest number of datasets whose headers are broadcast.  A header is at most a few KB, so
+# this keeps the broadcast under ~100 MB.
+HEADER_BROADCAST_LIMIT = 20_000
+
+
+def _join_headers(data: DataFrame, head: DataFrame, broadcast_head: bool) -> DataFrame:
+    head = head.select("path", "header")
+    if broadcast_head:
+        return data.join(F.broadcast(head), "path", "inner")
+    return join_derived(data, head, "path", "inner")
+
+
+def data_lines(distinct: DataFrame, head: DataFrame, broadcast_head: bool = False) -> DataFrame:
+    """Data lines of datasets that have a header, with the header attached.
+
+    ``broadcast_head`` says the caller has bounded the number of headers (by the
+    number of datasets); otherwise adaptive execution decides at run time.
+    """
+    return _join_headers(distinct.where(F.col("line_no") != 0), head, broadcast_head)
 
 
 def line_cells(with_header: DataFrame) -> DataFrame:
@@ -70,19 +85,32 @@ def line_cells(with_header: DataFrame) -> DataFrame:
 
 
 def ragged_lines(with_header: DataFrame) -> DataFrame:
-    """Data lines whose field count (tabs + 1) differs from their header's."""
-    return (
-        with_header.select(
-            "dataset_id",
-            "line_no",
-            F.size(fields()).cast("int").alias("n_fields"),
-            F.size("header").cast("int").alias("n_header_fields"),
-            "line",
-        )
-        .where(F.col("n_fields") != F.col("n_header_fields"))
+    """Data lines whose field count (tabs + 1) differs from their header's.
+
+    ``with_header`` may still hold re-delivered copies: the test runs on every
+    row and only the few ragged lines are de-duplicated, so this needs no
+    shuffle of all lines.
+    """
+    checked = with_header.select(
+        "dataset_id",
+        "line_no",
+        F.size(fields()).cast("int").alias("n_fields"),
+        F.size("header").cast("int").alias("n_header_fields"),
+        "line",
+    ).where(F.col("n_fields") != F.col("n_header_fields"))
+    return checked.groupBy("dataset_id", "line_no").agg(
+        F.min("n_fields").alias("n_fields"),
+        F.min("n_header_fields").alias("n_header_fields"),
+        F.min("line").alias("line"),
     )
 
 
+def raw_data_lines(lines: DataFrame, datasets: DataFrame, head: DataFrame, broadcast_head: bool = False) -> DataFrame:
+    """Data lines of datasets with a header, copies included, with the header attached."""
+    kept = join_small(lines.select("path", "line_no", "line"), datasets.select("path", "dataset_id"), "path", "inner")
+    return _join_headers(kept.where(F.col("line_no") != 0), head, broadcast_head)
+
+
 def header_issues(head: DataFrame) -> DataFrame:
     """Header fields that break naive column handling: ``empty`` (empty or only spaces),
     ``repeated`` (the same text elsewhere in the header) and ``dotted`` (contains a dot)."""

@@ -37,8 +37,8 @@ def adaptive_sample(
 ) -> DataFrame:
     """``keys, value`` rows of the sample (NULL cells can be drawn too)."""
     keys = list(keys)
-    sizes = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cells"))
     copies = cells.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_copies"))
+    sizes = copies.groupBy(*keys).agg(F.sum("_copies").alias("_cells"))
     rate = F.when(F.col("_cells") > threshold, F.lit(large_rate)).otherwise(F.lit(small_rate))
     with_rate = join_derived(copies, sizes, keys).withColumn("_rate", rate)
     chunks = with_rate.select(

@@ -50,12 +50,26 @@ class Corpus:
 
     def __init__(self, lines: DataFrame, datasets: DataFrame):
         self.datasets = datasets
+        self.lines = lines
+        # One header per dataset at most: the dataset count (a count of the listing) bounds them.
+        self.broadcast_head = datasets.count() <= L.HEADER_BROADCAST_LIMIT
         self.distinct = L.distinct_lines(lines, datasets)
         self.head = L.headers(self.distinct)
         self.columns = L.header_columns(self.head)
-        self.data = L.data_lines(self.distinct, self.head)
+        self.data = L.data_lines(self.distinct, self.head, self.broadcast_head)
         self.cells = L.line_cells(self.data)
 
+    @property
+    def ragged(self) -> DataFrame:
+        """Ragged data lines, found on the raw lines and then de-duplicated."""
+        return L.ragged_lines(L.raw_data_lines(self.lines, self.datasets, self.head, self.broadcast_head))
+
+
+def _row_counts(corpus: Corpus) -> DataFrame:
+    """Distinct data lines per dataset.  Counting the (never NULL) line text keeps the text in
+    the shared de-duplication, so the cells computed from it reuse the same exchange."""
+    return corpus.data.groupBy("dataset_id").agg(F.count("line").alias("n_rows"))
+
 
 def list_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the folder with dataset id, extension and size, smallest first."""
@@ -95,14 +109,14 @@ def parse_dataset_cells(spark: SparkSession, data_dir: str, output_dir: str | No
     out = output_dir or scratch_path(spark, "dataset_cells")
     corpus = folder_corpus(spark, data_dir)
     write_table(corpus.cells, f"{out}/cells")
-    write_table(L.ragged_lines(corpus.data), f"{out}/ragged_lines")
+    write_table(corpus.ragged, f"{out}/ragged_lines")
     return spark.read.parquet(f"{out}/cells")
 
 
 def quarantine_ragged_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Data lines with too few or too many fields for their header, written to their own table."""
     out = output_dir or scratch_path(spark, "ragged_lines")
-    write_table(L.ragged_lines(folder_corpus(spark, data_dir).data), out)
+    write_table(folder_corpus(spark, data_dir).ragged, out)
     return spark.read.parquet(out)
 
 
@@ -114,7 +128,7 @@ def dataset_header_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct data lines and header fields of every dataset with a header line."""
     corpus = folder_corpus(spark, data_dir)
-    rows = corpus.data.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    rows = _row_counts(corpus)
     return (
         corpus.head.join(rows, "dataset_id", "left")
         .select(
@@ -189,7 +203,7 @@ def corpus_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     empties = stats.groupBy("dataset_id").agg(F.sum("number_empty_cells").alias("empty_cells"))
-    rows = corpus.data.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    rows = _row_counts(corpus)
     names = listing.catalog_titles(catalog).select("dataset_id", "dataset_name")
     out = (
         corpus.head.select("dataset_id", F.size("header").cast("int").alias("n_columns"))

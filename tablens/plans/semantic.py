@@ -28,12 +28,12 @@ EXTRACT_KEYS = ["file_name"]
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "column_extracts").select("file_name", "value"))
+    return read_table(spark, data_dir, "column_extracts").select("file_name", "value")
 
 
 def extract_counts(spark: SparkSession, data_dir: str, detectors: Sequence[det.Detector]) -> DataFrame:
     """Match counts of the given detectors per extract, zero counts included."""
-    counts = S.detector_counts(_extracts(spark, data_dir), EXTRACT_KEYS, detectors)
+    counts = S.detector_counts(spread(_extracts(spark, data_dir)), EXTRACT_KEYS, detectors)
     return counts.select("file_name", "semantic_type", "match_count")
 
 
@@ -124,7 +124,7 @@ def extract_profile(
     if screen:
         agg = screened_aggregates(extracts, detectors, seed)
     else:
-        agg = S.detector_aggregates(extracts, EXTRACT_KEYS, detectors)
+        agg = S.detector_aggregates(spread(extracts), EXTRACT_KEYS, detectors)
     agg = agg.withColumn("column_name", X.extract_column_name(F.col("file_name")))
     prof = S.reported_types(agg, ["file_name", "column_name"], "column_name", detectors)
     return prof.select(
