@@ -42,3 +42,23 @@ def test_request_copies_count_once_across_batches(spark):
     got = {r.column_name: tuple(r)[1:] for r in jobs.request_profile(spark, stream.withColumn("unique_key", F.col("unique_key").cast("string")), state).collect()}
     assert got["unique_key"] == (3, 0, 3)
     assert got["status"] == (2, 1, 2)
+
+
+def test_data_lines_wait_for_their_header(spark):
+    root = tempfile.mkdtemp(prefix="tablens-test-")
+    feed, state = f"{root}/feed", f"{root}/state"
+    schema = "path string, line_no long, line string"
+    files = spark.createDataFrame(
+        [("hdfs:///d/ab12-cd34.tsv.gz", 100, None)], "path string, size_bytes long, modified_at timestamp"
+    )
+    path = "hdfs:///d/ab12-cd34.tsv.gz"
+    spark.createDataFrame([(path, 1, "x\t"), (path, 2, "y\tz\textra"), (path, 2, "y\tz\textra")], schema).coalesce(1).write.parquet(f"{feed}/part=0")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/*/*.parquet")
+        return {r.column_position: tuple(r)[2:] for r in jobs.dataset_profiles(spark, stream, files, state).collect()}
+
+    assert run() == {}
+    spark.createDataFrame([(path, 0, "a\tb")], schema).coalesce(1).write.parquet(f"{feed}/part=1")
+    # Line 2 arrived twice and counts once; its extra field is ignored; line 1 has an empty field.
+    assert run() == {1: ("a", 2, 0, 2), 2: ("b", 1, 1, 1)}
