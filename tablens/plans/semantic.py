@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablens.functions import detectors as det
@@ -191,6 +191,28 @@ def semantic_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.type_summary(profile, ["file_name"])
 
 
+def semantic_type_conflicts(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
+    """Extracts where two or more registered detectors each match at least ``share`` of the
+    non-NULL cells: ``file_name, semantic_type, match_count, non_null``.
+
+    Such overlaps point at rules that are too broad (keywords match inside words,
+    so ``street_name`` also fires on many agency names).
+    """
+    detectors = det.registered_detectors()
+    agg = S.detector_aggregates(spread(_extracts(spark, data_dir)), EXTRACT_KEYS, detectors)
+    rows = F.array(
+        *[F.struct(F.lit(d.semantic_type).alias("semantic_type"), F.col(f"_d{i}").alias("match_count")) for i, d in enumerate(detectors)]
+    )
+    strong = agg.select("file_name", "non_null", F.inline(rows)).where(
+        (F.col("non_null") > 0) & (F.col("match_count") >= F.lit(share) * F.col("non_null"))
+    )
+    # At most one row per registered detector and extract: the window groups are bounded.
+    n_strong = F.count(F.lit(1)).over(Window.partitionBy("file_name"))
+    return strong.withColumn("_n", n_strong).where(F.col("_n") >= 2).select(
+        "file_name", "semantic_type", "match_count", "non_null"
+    )
+
+
 def semantic_profile_table(spark: SparkSession, data_dir: str, table: str = "service_requests") -> DataFrame:
     """Semantic profile of every column of a wide table (service requests without id and load time)."""
     df = read_table(spark, data_dir, table)

@@ -26,6 +26,7 @@ JOBS = [
     "semantic_type_summary",
     "semantic_profile_table",
     "semantic_profile_datasets",
+    "semantic_type_conflicts",
 ]
 
 
