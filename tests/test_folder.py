@@ -77,3 +77,21 @@ def test_semantic_profile_folder_matches_the_extract_tables(spark, sf001):
     got = fp.semantic_profile_folder(spark, root, manifest)
     want = sp.semantic_profile_corpus(spark, sf001)
     assert _rows(got) == _rows(want)
+
+
+def test_line_numbers_across_splits_of_a_plain_file(spark, tmp_path):
+    folder = tmp_path / "plain"
+    folder.mkdir()
+    lines = ["h1\th2"] + [f"{i}\t{'x' * (i % 13)}" for i in range(3000)]
+    (folder / "big.tsv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = files.read_lines(spark, str(folder))
+        assert read.rdd.getNumPartitions() > 1
+        got = sorted((r.line_no, r.line) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    numbers = [n for n, _ in got]
+    assert len(set(numbers)) == len(lines) and numbers[0] == 0
+    assert [text for _, text in got] == lines
