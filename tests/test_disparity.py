@@ -29,8 +29,12 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_sql(spark, sf001, name):
-    check(getattr(dp, name)(spark, sf001), sf001, load(name))
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, sf, name):
+    import os
+
+    d = os.path.join(data_root, sf)
+    check(getattr(dp, name)(spark, d), d, load(name))
 
 
 @pytest.mark.parametrize("sf", ["sf0.1", "odd"])
