@@ -95,3 +95,20 @@ def test_line_numbers_across_splits_of_a_plain_file(spark, tmp_path):
     numbers = [n for n, _ in got]
     assert len(set(numbers)) == len(lines) and numbers[0] == 0
     assert [text for _, text in got] == lines
+
+
+def test_profile_folder_command(spark, corpus_folder, tmp_path):
+    import json
+
+    from tablens.__main__ import main
+
+    data, catalog = corpus_folder
+    out = str(tmp_path / "task1")
+    assert main(["profile-folder", data, "--catalog", catalog, "--n", "3", "--out", out]) == 0
+    records = []
+    for name in sorted(os.listdir(out)):
+        if name.endswith(".json"):
+            with open(os.path.join(out, name), encoding="utf-8") as f:
+                records += [json.loads(line) for line in f if line.strip()]
+    assert 1 <= len(records) <= 3
+    assert all(r["columns"] for r in records)
