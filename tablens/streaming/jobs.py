@@ -1,10 +1,16 @@
 """Streaming jobs: rates, dataset profiles, extract typing and service request profiles.
 
-Each job runs its stream until everything available has been processed (the
-``availableNow`` trigger; rerun it, or start it with a processing-time trigger,
-to keep results current), then returns the current result as a batch
-DataFrame.  ``state_dir`` holds the checkpoint and the update log; rerunning a
-job with the same ``state_dir`` resumes where it stopped.
+Each job comes in three parts:
+
+- ``*_state(stream, ...)``: the streaming aggregate whose state Spark keeps
+- ``*_current(spark, state_dir, ...)``: the current result, read from the update log
+- the job itself, which runs the stream until everything available has been
+  processed (the ``availableNow`` trigger) and returns the current result
+
+To keep results current continuously, start the state with
+:func:`tablens.streaming.log.start_logged` and a processing-time trigger, and
+read ``*_current`` whenever needed.  ``state_dir`` holds the checkpoint and the
+update log; rerunning a job with the same ``state_dir`` resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -25,18 +31,28 @@ from tablens.sources import listing
 from tablens.streaming.log import latest_rows, run_logged
 
 
-def area_group_rates(spark: SparkSession, outcomes: DataFrame, locations: DataFrame, state_dir: str) -> DataFrame:
-    """Graduation rates per postcode and demographic as outcome rows arrive.
+def _log(state_dir: str) -> str:
+    return f"{state_dir}/log"
 
-    The stream keeps school totals per ``(dbn, demographic)``; the static
-    directory join and the rate step run on the current totals.
-    """
-    totals = D.group_totals(
+
+def _run(state: DataFrame, state_dir: str) -> None:
+    run_logged(state, _log(state_dir), f"{state_dir}/checkpoint")
+
+
+# Graduation rates -------------------------------------------------------------------------
+
+
+def area_group_rates_state(outcomes: DataFrame) -> DataFrame:
+    """School totals per ``(dbn, demographic)``, summed as outcome rows arrive."""
+    return D.group_totals(
         outcomes, ["dbn", "demographic"], measure_reading("total_cohort_num"), measure_reading("total_grads_num")
     )
-    run_logged(totals, f"{state_dir}/log", f"{state_dir}/checkpoint")
+
+
+def area_group_rates_current(spark: SparkSession, state_dir: str, locations: DataFrame) -> DataFrame:
+    """Rates per postcode and demographic from the current totals and the static directory."""
     current = latest_rows(
-        spark, f"{state_dir}/log", ["dbn", "demographic"], "dbn string, demographic string, total_cohort double, total_grad double"
+        spark, _log(state_dir), ["dbn", "demographic"], "dbn string, demographic string, total_cohort double, total_grad double"
     )
     located = locations.where(F.col("postcode").isNotNull()).select("dbn", "postcode")
     joined = current.join(located, "dbn").where(F.col("total_cohort").isNotNull() & F.col("total_grad").isNotNull())
@@ -45,17 +61,20 @@ def area_group_rates(spark: SparkSession, outcomes: DataFrame, locations: DataFr
     )
 
 
-_LINE_KEYS = ["dataset_id", "kind", "k", "value"]
+def area_group_rates(spark: SparkSession, outcomes: DataFrame, locations: DataFrame, state_dir: str) -> DataFrame:
+    """Graduation rates per postcode and demographic as outcome rows arrive."""
+    _run(area_group_rates_state(outcomes), state_dir)
+    return area_group_rates_current(spark, state_dir, locations)
 
 
-def dataset_profiles(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str) -> DataFrame:
-    """Fill and exact distinct counts per dataset column as lines arrive.
+# Dataset profiles ---------------------------------------------------------------------------
 
-    Copies of a line are dropped by ``(path, line_no)`` across batches.  The
-    state counts, per dataset, header names (``h``), data lines (``n``) and the
-    non-empty values at each field position (``d``); a data line that arrives
-    before its header is counted and matched to the header when it comes.
-    """
+_LINE_KEYS = ["dataset_id", "kind", "k", "value"]
+
+
+def dataset_profiles_state(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per dataset: header names (``h``), data lines (``n``) and non-empty values at each field
+    position (``d``), with copies of a ``(path, line_no)`` dropped across batches."""
     datasets = listing.dataset_candidates(files).select("path", "dataset_id")
     kept = join_small(lines, datasets, "path").dropDuplicates(["path", "line_no"])
     fields = F.split(F.col("line"), L.SEP, -1)
@@ -68,9 +87,13 @@ def dataset_profiles(spark: SparkSession, lines: DataFrame, files: DataFrame, st
         ),
     )
     entries = kept.select("dataset_id", F.inline(F.when(F.col("line_no") == 0, header_entries).otherwise(data_entries)))
-    counts = entries.groupBy(*_LINE_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    run_logged(counts, f"{state_dir}/log", f"{state_dir}/checkpoint")
-    current = latest_rows(spark, f"{state_dir}/log", _LINE_KEYS, "dataset_id string, kind string, k int, value string, n long")
+    return entries.groupBy(*_LINE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def dataset_profiles_current(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Fill and exact distinct counts per dataset column; data lines that arrived before their
+    header are matched to it here, and fields beyond the header are ignored."""
+    current = latest_rows(spark, _log(state_dir), _LINE_KEYS, "dataset_id string, kind string, k int, value string, n long")
     header = current.where("kind = 'h'").select("dataset_id", F.col("k").alias("column_position"), F.col("value").alias("column_name"))
     n_lines = current.where("kind = 'n'").groupBy("dataset_id").agg(F.sum("n").alias("n_lines"))
     values = (
@@ -91,39 +114,67 @@ def dataset_profiles(spark: SparkSession, lines: DataFrame, files: DataFrame, st
     )
 
 
-def extract_detector_counts(
-    spark: SparkSession, extracts: DataFrame, state_dir: str, detectors: Sequence[det.Detector] | None = None
-) -> DataFrame:
-    """Detector counts per extract as cells arrive; returns the counts above 0."""
-    detectors = list(detectors or det.registered_detectors())
-    agg = S.detector_aggregates(extracts.select("file_name", "value"), ["file_name"], detectors)
-    run_logged(agg, f"{state_dir}/log", f"{state_dir}/checkpoint")
+def dataset_profiles(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str) -> DataFrame:
+    """Fill and exact distinct counts per dataset column as lines arrive."""
+    _run(dataset_profiles_state(lines, files), state_dir)
+    return dataset_profiles_current(spark, state_dir)
+
+
+# Extract typing -----------------------------------------------------------------------------
+
+
+def extract_detector_state(extracts: DataFrame, detectors: Sequence[det.Detector]) -> DataFrame:
+    """Non-NULL cells and detector matches per extract, counted as cells arrive."""
+    return S.detector_aggregates(extracts.select("file_name", "value"), ["file_name"], detectors)
+
+
+def extract_detector_current(spark: SparkSession, state_dir: str, detectors: Sequence[det.Detector]) -> DataFrame:
+    """The current detector counts above 0 per extract."""
     schema = "file_name string, non_null long, " + ", ".join(f"_d{i} long" for i in range(len(detectors)))
-    current = latest_rows(spark, f"{state_dir}/log", ["file_name"], schema)
+    current = latest_rows(spark, _log(state_dir), ["file_name"], schema)
     rows = F.array(
         *[F.struct(F.lit(d.semantic_type).alias("semantic_type"), F.col(f"_d{i}").alias("match_count")) for i, d in enumerate(detectors)]
     )
     return current.select("file_name", F.inline(rows)).where(F.col("match_count") > 0)
 
 
-def request_profile(spark: SparkSession, requests: DataFrame, state_dir: str, key: str = "unique_key") -> DataFrame:
-    """Fill and exact distinct counts of every column (load time excluded) over distinct requests.
+def extract_detector_counts(
+    spark: SparkSession, extracts: DataFrame, state_dir: str, detectors: Sequence[det.Detector] | None = None
+) -> DataFrame:
+    """Detector counts per extract as cells arrive; returns the counts above 0."""
+    detectors = list(detectors or det.registered_detectors())
+    _run(extract_detector_state(extracts, detectors), state_dir)
+    return extract_detector_current(spark, state_dir, detectors)
+
+
+# Service request profile --------------------------------------------------------------------
+
+_VALUE_KEYS = ["column_position", "column_name", "value"]
+
+
+def request_profile_state(requests: DataFrame, key: str = "unique_key") -> DataFrame:
+    """Occurrences of each value of each column (load time excluded) over distinct request ids.
 
     Copies of a request id count once however late they arrive; no row is
     dropped for lateness, so the de-duplication state keeps every id.
     """
     columns = [c for c in requests.columns if c != "loaded_at"]
-    distinct = requests.dropDuplicates([key])
-    cells = table_cells(distinct, columns)
-    counts = cells.groupBy("column_position", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    run_logged(counts, f"{state_dir}/log", f"{state_dir}/checkpoint")
-    current = latest_rows(
-        spark, f"{state_dir}/log", ["column_position", "column_name", "value"],
-        "column_position int, column_name string, value string, n long",
-    )
+    cells = table_cells(requests.dropDuplicates([key]), columns)
+    return cells.groupBy(*_VALUE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
+def request_profile_current(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Fill and exact distinct counts of every column from the current value counts."""
+    current = latest_rows(spark, _log(state_dir), _VALUE_KEYS, "column_position int, column_name string, value string, n long")
     per = current.groupBy("column_position", "column_name").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("number_non_empty_cells"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("number_empty_cells"),
         F.count("value").alias("number_distinct_values"),
     )
     return per.select("column_name", "number_non_empty_cells", "number_empty_cells", "number_distinct_values")
+
+
+def request_profile(spark: SparkSession, requests: DataFrame, state_dir: str, key: str = "unique_key") -> DataFrame:
+    """Fill and exact distinct counts of every column over distinct requests, as rows load."""
+    _run(request_profile_state(requests, key), state_dir)
+    return request_profile_current(spark, state_dir)

@@ -62,3 +62,23 @@ def test_data_lines_wait_for_their_header(spark):
     spark.createDataFrame([(path, 0, "a\tb")], schema).coalesce(1).write.parquet(f"{feed}/part=1")
     # Line 2 arrived twice and counts once; its extra field is ignored; line 1 has an empty field.
     assert run() == {1: ("a", 2, 0, 2), 2: ("b", 1, 1, 1)}
+
+
+def test_results_stay_current_while_the_query_runs(spark):
+    from tablens.streaming.log import start_logged
+
+    root = tempfile.mkdtemp(prefix="tablens-test-")
+    feed, state = f"{root}/feed", f"{root}/state"
+    spark.createDataFrame([("a.zip.txt.gz", "11201")], SCHEMA).coalesce(1).write.parquet(f"{feed}/part=0")
+    detectors = [jobs.det.ZIP_CODE]
+    query = start_logged(jobs.extract_detector_state(_stream(spark, feed), detectors), f"{state}/log", f"{state}/checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+        first = {r.file_name: r.match_count for r in jobs.extract_detector_current(spark, state, detectors).collect()}
+        spark.createDataFrame([("a.zip.txt.gz", "10001"), ("b.x.txt.gz", "11111")], SCHEMA).coalesce(1).write.parquet(f"{feed}/part=1")
+        query.processAllAvailable()
+        second = {r.file_name: r.match_count for r in jobs.extract_detector_current(spark, state, detectors).collect()}
+    finally:
+        query.stop()
+    assert first == {"a.zip.txt.gz": 1}
+    assert second == {"a.zip.txt.gz": 2, "b.x.txt.gz": 1}
