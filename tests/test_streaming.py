@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tablens.functions.detectors import ZIP_CODE
 from tablens.streaming import jobs
 
 SCHEMA = "file_name string, value string"
@@ -70,7 +71,7 @@ def test_results_stay_current_while_the_query_runs(spark):
     root = tempfile.mkdtemp(prefix="tablens-test-")
     feed, state = f"{root}/feed", f"{root}/state"
     spark.createDataFrame([("a.zip.txt.gz", "11201")], SCHEMA).coalesce(1).write.parquet(f"{feed}/part=0")
-    detectors = [jobs.det.ZIP_CODE]
+    detectors = [ZIP_CODE]
     query = start_logged(jobs.extract_detector_state(_stream(spark, feed), detectors), f"{state}/log", f"{state}/checkpoint", available_now=False)
     try:
         query.processAllAvailable()
