@@ -23,7 +23,12 @@ def _count_col(i: int) -> str:
     return f"_d{i}"
 
 
-def detector_aggregates(cells: DataFrame, keys: Sequence[str], detectors: Sequence[Detector], gate: Sequence[Column] | None = None) -> DataFrame:
+def detector_aggregates(
+    cells: DataFrame,
+    keys: Sequence[str],
+    detectors: Sequence[Detector],
+    gate: Sequence[Column] | None = None,
+) -> DataFrame:
     """``keys``, ``non_null`` and one match count per detector (``_d0``, ``_d1``, ...).
 
     ``gate`` optionally gives one boolean per detector that must hold before the
@@ -51,6 +56,10 @@ def detector_counts(cells: DataFrame, keys: Sequence[str], detectors: Sequence[D
     return agg.select(*keys, F.inline(rows))
 
 
+def _entry(semantic_type: Column, label: Column, count: Column) -> Column:
+    return F.struct(semantic_type.alias("semantic_type"), label.alias("label"), count.alias("count"))
+
+
 def reported_types(
     agg: DataFrame,
     keys: Sequence[str],
@@ -68,7 +77,7 @@ def reported_types(
     entries = [
         F.when(
             F.col(_count_col(i)) > 0,
-            F.struct(F.lit(d.semantic_type).alias("semantic_type"), null_label.alias("label"), F.col(_count_col(i)).alias("count")),
+            _entry(F.lit(d.semantic_type), null_label, F.col(_count_col(i))),
         )
         for i, d in enumerate(detectors)
     ]
@@ -78,11 +87,11 @@ def reported_types(
             entries.append(
                 F.when(
                     name_rule_holds(tokens, required, any_of),
-                    F.struct(F.lit(semantic_type).alias("semantic_type"), null_label.alias("label"), F.col("non_null").alias("count")),
+                    _entry(F.lit(semantic_type), null_label, F.col("non_null")),
                 )
             )
     found = F.array_compact(F.array(*entries))
-    other = F.array(F.struct(F.lit("other").alias("semantic_type"), F.col(name).alias("label"), F.col("non_null").alias("count")))
+    other = F.array(_entry(F.lit("other"), F.col(name), F.col("non_null")))
     types = F.when(F.size(found) > 0, found).otherwise(other)
     return agg.select(*keys, F.posexplode(types).alias("pos", "t")).select(
         *keys,
@@ -114,7 +123,10 @@ def name_labels(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     rows = F.array_compact(
         F.array(
             *[
-                F.when(name_rule_holds(tokens, req, any_of), F.struct(F.lit(t).alias("semantic_type"), F.col("non_null").alias("count")))
+                F.when(
+                    name_rule_holds(tokens, req, any_of),
+                    F.struct(F.lit(t).alias("semantic_type"), F.col("non_null").alias("count")),
+                )
                 for t, req, any_of in NAME_RULES
             ]
         )
