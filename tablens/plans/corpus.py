@@ -254,7 +254,11 @@ def profile_corpus_resume(
         done_ids = {r.dataset_id for r in spark.read.parquet(*committed).select("dataset_id").distinct().collect()}
     # Only dataset ids, positions and sizes come to the driver, never their lines.
     listed = selected.join(files.select("path", "size_bytes"), "path").orderBy("position")
-    todo = [(r.dataset_id, r.size_bytes) for r in listed.select("dataset_id", "size_bytes").collect() if r.dataset_id not in done_ids]
+    todo = [
+        (r.dataset_id, r.size_bytes)
+        for r in listed.select("dataset_id", "size_bytes").collect()
+        if r.dataset_id not in done_ids
+    ]
     run = uuid.uuid4().hex[:12]
     for number, ids in enumerate(dataset_batches(todo, batch_size, batch_bytes)):
         if max_batches is not None and number >= max_batches:

@@ -27,6 +27,11 @@ from tablens.workspace import materialize, scratch_path
 EXTRACT_KEYS = ["file_name"]
 
 
+def _count_entry(detector: det.Detector, i: int):
+    """``(semantic_type, match_count)`` of the ``i``-th detector of an aggregate row."""
+    return F.struct(F.lit(detector.semantic_type).alias("semantic_type"), F.col(f"_d{i}").alias("match_count"))
+
+
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "column_extracts").select("file_name", "value")
 
@@ -98,7 +103,7 @@ def screened_counts(extracts: DataFrame, detectors: Sequence[det.Detector], seed
     rows = F.array_compact(
         F.array(
             *[
-                F.when(F.col(f"_f{i}"), F.struct(F.lit(d.semantic_type).alias("semantic_type"), F.col(f"_d{i}").alias("match_count")))
+                F.when(F.col(f"_f{i}"), _count_entry(d, i))
                 for i, d in enumerate(detectors)
             ]
         )
@@ -201,7 +206,7 @@ def semantic_type_conflicts(spark: SparkSession, data_dir: str, share: float = 0
     detectors = det.registered_detectors()
     agg = S.detector_aggregates(spread(_extracts(spark, data_dir)), EXTRACT_KEYS, detectors)
     rows = F.array(
-        *[F.struct(F.lit(d.semantic_type).alias("semantic_type"), F.col(f"_d{i}").alias("match_count")) for i, d in enumerate(detectors)]
+        *[_count_entry(d, i) for i, d in enumerate(detectors)]
     )
     strong = agg.select("file_name", "non_null", F.inline(rows)).where(
         (F.col("non_null") > 0) & (F.col("match_count") >= F.lit(share) * F.col("non_null"))
