@@ -19,3 +19,29 @@ def test_profile_tables_command(spark, sf0001, tmp_path):
     assert main(["profile-tables", sf0001, "--out", out]) == 0
     for part in ("corpus", "extracts/profiles", "service_requests"):
         assert os.path.exists(os.path.join(out, part, "_SUCCESS"))
+
+
+def test_semantic_folder_command(spark, tmp_path):
+    import gzip
+    import json
+
+    # Made-up extract files: a zip code column and a colour column, and a manifest naming both.
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    with gzip.open(folder / "ab12-cd34.zip.txt.gz", "wt") as f:
+        f.write("11201\n10001\n\nabc\n")
+    with gzip.open(folder / "ab12-cd34.Vehicle_Color.txt.gz", "wt") as f:
+        f.write("RED\nBLUE\n")
+    manifest = tmp_path / "manifest.txt"
+    manifest.write_text("['ab12-cd34.zip.txt.gz', 'ab12-cd34.Vehicle_Color.txt.gz', 'zz99-xx00.gone.txt.gz']\n")
+    out = str(tmp_path / "task2")
+    assert main(["semantic-folder", str(folder), str(manifest), "--out", out]) == 0
+    records = {}
+    for name in os.listdir(out):
+        if name.endswith(".json"):
+            with open(os.path.join(out, name), encoding="utf-8") as f:
+                for line in f:
+                    r = json.loads(line)
+                    records[r["column_name"]] = [(t["semantic_type"], t["count"]) for t in r["semantic_types"]]
+    assert records["zip"] == [("zip_code", 2)]
+    assert records["Vehicle_Color"] == [("color", 2)]
