@@ -8,15 +8,21 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablens.llm.jaccard import similar_documents
 from tablens.llm.packing import pack
 from tablens.llm.pieces import round_trip
+from tablens.llm.pii import personal_spans
+from tablens.llm.quality import held_out, quality_score, train
 from tablens.llm.tokens import tokenize_pieces
 from tablens.sources.tables import read_table
 
 #: Tokens in a training sequence.
 SEQUENCE = 2048
+#: Documents with a lower quality score are rejected.
+LEAST_QUALITY = 0.3
 
 
 def tokenizer_file(name: str) -> Path:
@@ -38,3 +44,36 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
     return round_trip(read_table(spark, data_dir, "documents"), model)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, by a model learnt from the labelled documents that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_spans("text").alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = ("email", "ip", "card", "phone")
+    return found.select(
+        "doc_id",
+        *map(count, base),
+        F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
