@@ -2,11 +2,13 @@
 
 Two texts link when their shingle sets are at most ``1 - similarity`` apart, a metric.  The steps:
 
-1. Shingles in a fixed order (frequent ones last) give each document a head: its first third or so.  Linked
-   documents share a shingle in their heads.  Each shingle names a pivot, the smallest of the sets that have it in
-   their head, and a document belongs to the region of each pivot that its head names; documents on a boundary
-   are replicated to every region they touch.
-2. A document whose head holds too many shingles that no other set has can't link with anything and is set apart.
+1. The shingles whose hashes lie in a fixed range are a document's head, about a third of its set.  Each of
+   them names a pivot, the smallest of the sets that hold it, and a document touches the region of each pivot that its
+   head names.
+2. Linked sets have so much of their heads in common that a document must only be in some of the regions it
+   touches: those that come first in one order for all, smallest first, until the rest of its head is too
+   small to hold what a link needs.  A document on a boundary is replicated to every region it must be in; one with too
+   many shingles that no other set has can't link with anything and is set apart.
 3. Within a region, sets are sorted by their distance to its pivot.  By the triangle inequality a set only
    needs comparing inside a window of distances.  Linked sets join the component and aren't compared again.
 4. A region too large for one task is joined recursively: in blocks that share some pivots, then what is still
@@ -22,9 +24,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablens.llm.bloom import likely_among
 from tablens.llm.components import connected_components
 from tablens.llm.flat import slices, text_array
 from tablens.llm.shingles import set_tags, shingle_sets
@@ -33,7 +36,7 @@ from tablens.workspace import materialize
 #: Documents looked at to find frequent shingles, and how many of them make a shingle frequent.
 SAMPLE, FREQUENT = 5000, 10
 #: Head entries compared in one task, and shingles of the sets joined in one task.
-TASK_ENTRIES, TASK_SHINGLES = 1_000_000, 4_000_000
+TASK_ENTRIES, TASK_SHINGLES = 1_000_000, 2_000_000
 #: The head's share of a set beyond the share that linked sets may lack.
 HEAD = 0.1
 #: Members of a large region that every one of its blocks holds.
@@ -54,14 +57,19 @@ def similar_documents(
     ``component_id`` but of its own row.  Other columns of ``docs`` are left out.
     """
     docs = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    tagged = materialize(_per_slice(docs, "key", "n long, tag long", lambda h, b: {"n": np.diff(b), "tag": set_tags(h, b)}, words), "jaccard")
-    links = region_links(docs, tagged, Fraction(str(similarity)), words, task_shingles)
+    least = Fraction(str(similarity))
+
+    def describe(hashes: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+        return {"n": np.diff(bounds), "head": head_sizes(hashes, bounds, least), "tag": set_tags(hashes, bounds)}
+
+    tagged = materialize(_per_slice(docs, "key", "n long, head long, tag long", describe, words), "jaccard")
+    links = region_links(docs, tagged, least, words, task_shingles)
     roots = connected_components(links)
     found = tagged.join(roots.withColumnRenamed("node", "tag"), "tag", "left").select(
         "key", "n", F.coalesce("root", "tag").alias("root")
     )
-    least = found.where("n > 0").groupBy("root").agg(F.min("key").alias("least"))
-    return found.join(least, "root", "left").select(
+    first = found.where("n > 0").groupBy("root").agg(F.min("key").alias("least"))
+    return found.join(first, "root", "left").select(
         F.col("key").alias(key),
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("key")).alias("component_id"),
@@ -71,8 +79,8 @@ def similar_documents(
 def region_links(docs: DataFrame, tagged: DataFrame, similarity: Fraction, words: int, task_shingles: int) -> DataFrame:
     """Links ``a``, ``b`` between set tags that connect exactly the sets which links connect."""
     members = materialize(_members(docs, tagged, similarity, words), "jaccard")
-    chosen = members.groupBy("key").agg(F.first("tag").alias("tag"))
-    texts = docs.join(chosen.select("key"), "key")
+    # A few other texts pass the filter; their sets find no member to join.
+    texts = docs.where(likely_among(members, "key"))
     sets = materialize(
         _per_slice(texts, "key", "tag long, hashes binary", lambda h, b: {"tag": set_tags(h, b), "hashes": _cells(h, b)}, words), "jaccard"
     ).drop("key")
@@ -118,76 +126,86 @@ def _members(docs: DataFrame, tagged: DataFrame, similarity: Fraction, words: in
     )
     order = np.argsort(hashes := frequent["hash"].to_numpy().view(np.uint64))
     known = spark.sparkContext.broadcast((hashes[order], frequent["pivot"].to_numpy()[order]))
-    lacking = float(1 - similarity)
-    share = lacking + HEAD
-    buckets = max(int(total * share) // TASK_ENTRIES, 1)
+    buckets = max(int(total * (float(1 - similarity) + HEAD)) // TASK_ENTRIES, 1)
 
     def heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, pivots = known.value
         for batch in slices(batches, "text"):
             hashes, bounds = shingle_sets(text_array(batch.column("text")), words)
-            tags, once = np.unique(set_tags(hashes, bounds), return_index=True)
-            sizes = np.diff(bounds)
-            first = np.zeros(len(sizes), bool)
-            first[once] = True
-            keep = np.repeat(first, sizes)
-            hashes, owner = hashes[keep], np.repeat(np.arange(len(sizes)), sizes)[keep]
-            tag_of = np.zeros(len(sizes), np.int64)
-            tag_of[once] = tags
-            at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
-            often = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
-            head = np.floor(sizes * share).astype(np.int64) + 1
-            rare = _place(~often, owner, len(sizes))
-            chosen = ~often & (rare < head[owner])
-            left = head - np.bincount(owner[~often], minlength=len(sizes))
-            late = often & (_place(often, owner, len(sizes)) < left[owner])
-            yield from _buckets(hashes[chosen], tag_of[owner[chosen]], buckets, frequent=False)
-            if late.any():
-                yield from _buckets(pivots[at[late]].view(np.uint64), tag_of[owner[late]], buckets, frequent=True)
+            tags = set_tags(hashes, bounds)
+            once = np.isin(np.arange(len(tags)), np.unique(tags, return_index=True)[1])
+            short = head_sizes(hashes, bounds, similarity) <= spare(np.diff(bounds), similarity)
+            owner = np.repeat(np.arange(len(tags)), np.diff(bounds))
+            chosen = once[owner] & (short[owner] | in_head(hashes, similarity))
+            hashes, tags = hashes[chosen], tags[owner[chosen]]
+            often = np.isin(hashes, known.value[0])
+            yield from _buckets(hashes[~often], tags[~often], buckets, frequent=False)
+            yield from _buckets(hashes[often], tags[often], buckets, frequent=True)
 
     def name_pivots(table: pa.Table) -> pa.Table:
         hashes, tags = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("hashes", np.uint64), ("tags", np.int64)))
+        order = np.lexsort((tags, hashes))
+        hashes, tags = hashes[order], tags[order]
+        fresh = _changes(hashes, tags)
+        hashes, tag = hashes[fresh], tags[fresh]
         if table["frequent"][0].as_py():
-            pivot, tag = hashes.view(np.int64), tags
+            common, pivots = known.value
+            pivot = pivots[np.searchsorted(common, hashes)]
         else:
-            order = np.lexsort((tags, hashes))
-            hashes, tags = hashes[order], tags[order]
-            fresh = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (tags[1:] != tags[:-1])])
-            hashes, tags = hashes[fresh], tags[fresh]
-            starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            starts = np.flatnonzero(_changes(hashes))
             sizes = np.diff(np.append(starts, len(hashes)))
-            pivot, tag = np.repeat(tags[starts], sizes), tags
-            common = np.repeat(sizes > 1, sizes)
-            pivot, tag = pivot[common], tag[common]
+            several = np.repeat(sizes > 1, sizes)
+            pivot, tag = np.repeat(tag[starts], sizes)[several], tag[several]
         order = np.lexsort((pivot, tag))
         pivot, tag = pivot[order], tag[order]
-        starts = np.flatnonzero(np.concatenate([[True], (pivot[1:] != pivot[:-1]) | (tag[1:] != tag[:-1])])) if len(tag) else order
+        starts = np.flatnonzero(_changes(pivot, tag))
         return pa.table({"pivot": pivot[starts], "tag": tag[starts], "shared": np.diff(np.append(starts, len(tag)))})
 
     packed = docs.mapInArrow(heads, "bucket int, frequent boolean, hashes binary, tags binary")
     named = packed.groupBy("bucket", "frequent").applyInArrow(name_pivots, "pivot long, tag long, shared long")
     regions = materialize(named.groupBy("pivot", "tag").agg(F.sum("shared").alias("shared")), "jaccard")
-    sets = tagged.where("n > 0").groupBy("tag").agg(F.min("n").alias("n"), F.min("key").alias("key"))
-    able = (
-        regions.groupBy("tag")
-        .agg(F.sum("shared").alias("shared"))
+    sizes = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    sets = tagged.where("n > 0").groupBy("tag").agg(F.min("n").alias("n"), F.min("head").alias("head"), F.min("key").alias("key"))
+    need = F.col("head") - spare(F.col("n"), similarity)
+    earlier = Window.partitionBy("tag").orderBy("size", "pivot").rowsBetween(Window.unboundedPreceding, -1)
+    members = (
+        regions.join(sizes, "pivot")
         .join(sets, "tag")
-        .where(F.least(F.floor(F.col("n") * share) + 1, "n") - F.col("shared") <= F.floor(F.col("n") * lacking + 1e-9))
+        .withColumn("before", F.coalesce(F.sum("shared").over(earlier), F.lit(0)))
+        .withColumn("all", F.sum("shared").over(Window.partitionBy("tag")))
+        .where((need < 1) | (F.col("before") <= F.col("all") - need))
+        .select("pivot", "tag", "n", "key")
     )
-    members = regions.drop("shared").join(able.drop("shared"), "tag")
+    members = materialize(members, "jaccard")
     several = members.groupBy("pivot").count().where("count > 1")
     return members.join(several.select("pivot"), "pivot")
 
 
-def _place(marks: np.ndarray, owner: np.ndarray, many: int) -> np.ndarray:
-    """For each marked entry, how many marked ones of the same owner come before it."""
-    running = np.cumsum(marks)
-    counts = np.bincount(owner[marks], minlength=many)
-    return running - 1 - (np.cumsum(counts) - counts)[owner]
+def spare(sizes, similarity: Fraction):
+    """How many members of a set of each size a linked set can lack: numbers or a column."""
+    lacking = 1 - similarity
+    product = sizes * lacking.numerator
+    return F.floor(product / lacking.denominator) if isinstance(product, Column) else product // lacking.denominator
+
+
+def in_head(hashes: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Marks the shingles in the range that makes up the heads."""
+    return hashes < np.uint64(int((float(1 - similarity) + HEAD) * 2**64))
+
+
+def head_sizes(hashes: np.ndarray, bounds: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """How many shingles of each set are in its head."""
+    return np.diff(np.concatenate([[0], np.cumsum(in_head(hashes, similarity))])[bounds])
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Marks the rows that differ from the row before."""
+    marks = np.ones(len(columns[0]), bool)
+    marks[1:] = np.any([c[1:] != c[:-1] for c in columns], 0)
+    return marks
 
 
 def _buckets(hashes: np.ndarray, tags: np.ndarray, many: int, frequent: bool) -> Iterator[pa.RecordBatch]:
-    """Entries packed by bucket: equal hashes meet in one, but frequent ones are dealt by tag."""
+    """Entries packed by bucket: equal hashes meet in one; frequent ones, whose pivots are known, are dealt by tag."""
     bucket = ((tags.view(np.uint64) if frequent else hashes) % np.uint64(many)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)

@@ -104,22 +104,20 @@ def mask(text: str) -> str:
     return "".join(out) + text[last:]
 
 
-@F.arrow_udf(SPANS)
 def _spans(texts: pa.Array) -> pa.Array:
     fields = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
     return pa.array([find_spans(t.as_py() or "") for t in texts], pa.list_(fields))
 
 
-@F.arrow_udf("string")
 def _masked(texts: pa.Array) -> pa.Array:
     return pa.array([None if (text := t.as_py()) is None else mask(text) for t in texts], pa.string())
 
 
 def personal_spans(text: Column | str) -> Column:
     """The spans of personal data in a text column: an array of kind, start, end and score; none in a null text."""
-    return _spans(text)
+    return F.arrow_udf(_spans, SPANS)(text)
 
 
 def masked(text: Column | str) -> Column:
     """A text column with its personal data replaced by the kinds' names; null stays null."""
-    return _masked(text)
+    return F.arrow_udf(_masked, "string")(text)

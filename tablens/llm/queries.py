@@ -11,11 +11,14 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablens.llm.chat import conversation_digests, format_conversations
+from tablens.llm.embeddings import similar_vectors
 from tablens.llm.jaccard import similar_documents
 from tablens.llm.packing import pack
 from tablens.llm.pieces import round_trip
 from tablens.llm.pii import personal_spans
 from tablens.llm.quality import held_out, quality_score, train
+from tablens.llm.search import top_matches
 from tablens.llm.tokens import tokenize_pieces
 from tablens.sources.tables import read_table
 
@@ -77,3 +80,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Write the conversations ``turns`` as training text, read the text back and return its digests."""
+    return conversation_digests(format_conversations(turns))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each embedding belongs to."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
