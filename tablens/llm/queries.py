@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablens.llm.chat import conversation_digests, format_conversations
 from tablens.llm.embeddings import similar_vectors
+from tablens.llm.html_text import extract_text
 from tablens.llm.jaccard import similar_documents
 from tablens.llm.packing import pack
 from tablens.llm.pieces import round_trip
@@ -20,6 +21,7 @@ from tablens.llm.pii import personal_spans
 from tablens.llm.quality import held_out, quality_score, train
 from tablens.llm.search import top_matches
 from tablens.llm.tokens import tokenize_pieces
+from tablens.llm.warc import archive_round_trip
 from tablens.sources.tables import read_table
 
 #: Tokens in a training sequence.
@@ -95,3 +97,13 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     return top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's record, read back from the archives that it was written to."""
+    return archive_round_trip(read_table(spark, data_dir, "pages"))
