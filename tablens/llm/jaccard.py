@@ -36,9 +36,11 @@ from tablens.workspace import materialize
 #: Documents looked at to find frequent shingles, and how many of them make a shingle frequent.
 SAMPLE, FREQUENT = 5000, 10
 #: Head entries compared in one task, and shingles of the sets joined in one task.
-TASK_ENTRIES, TASK_SHINGLES = 1_000_000, 2_000_000
+TASK_ENTRIES, TASK_SHINGLES = 500_000, 2_000_000
 #: The head's share of a set beyond the share that linked sets may lack.
 HEAD = 0.1
+#: Text bytes whose shingles are in memory at once.
+SET_BYTES = 4 << 20
 #: Members of a large region that every one of its blocks holds.
 SHARED_PIVOTS = 16
 
@@ -129,7 +131,7 @@ def _members(docs: DataFrame, tagged: DataFrame, similarity: Fraction, words: in
     buckets = max(int(total * (float(1 - similarity) + HEAD)) // TASK_ENTRIES, 1)
 
     def heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SET_BYTES):
             hashes, bounds = shingle_sets(text_array(batch.column("text")), words)
             tags = set_tags(hashes, bounds)
             once = np.isin(np.arange(len(tags)), np.unique(tags, return_index=True)[1])
@@ -235,7 +237,7 @@ def _per_slice(docs: DataFrame, key: str, returns: str, make, words: int) -> Dat
     """``key`` and what ``make(hashes, bounds)`` returns for the shingle sets of each slice of texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SET_BYTES):
             made = make(*shingle_sets(text_array(batch.column("text")), words))
             yield pa.RecordBatch.from_pydict({key: batch.column(key), **made})
 
