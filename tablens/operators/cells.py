@@ -39,26 +39,6 @@ def as_text(df: DataFrame, name: str) -> F.Column:
     return c.cast("string")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch table over the cluster's cores when it was read into fewer partitions.
-
-    Per-cell work multiplies the rows of a wide table by its column count, so a
-    small file read by three tasks would keep the rest of the cluster idle.  A
-    large table already has more partitions than cores and is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the plan as it is.
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
 def column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """A small table ``(column_position, column_name)`` of the given names, 1-based."""
     rows = [(i + 1, c) for i, c in enumerate(columns)]
@@ -73,7 +53,7 @@ def table_cells(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     """
     columns = list(columns if columns is not None else df.columns)
     labels = [f"c{i}" for i in range(len(columns))]
-    wide = spread(df.select(*[_quoted(c) for c in columns])).select(
+    wide = df.select(*[_quoted(c) for c in columns]).select(
         *[
             F.struct(
                 F.lit(i + 1).alias("column_position"),

@@ -8,8 +8,7 @@ and line number) count once.
 
 The only large shuffle here is the de-duplication on ``(path, line_no)``, whose
 keys are unique per line, so a file holding a third of all lines still spreads
-evenly.  Headers are one row per dataset and are joined through
-:func:`tablens.operators.joins.join_derived`, which broadcasts them when they are
+evenly.  Headers are one row per dataset; adaptive execution broadcasts them when they are
 small and otherwise splits the partition of a hot file.
 """
 
@@ -18,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablens.operators.joins import join_derived, join_small
 
 SEP = "\t"
 
@@ -29,7 +27,7 @@ def fields(line: str = "line"):
 
 def distinct_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """The lines of the given datasets (``path, dataset_id``), each ``(path, line_no)`` once."""
-    kept = join_small(lines.select("path", "line_no", "line"), datasets.select("path", "dataset_id"), "path", "inner")
+    kept = lines.select("path", "line_no", "line").join(datasets.select("path", "dataset_id"), "path", "inner")
     # Copies of a line are equal, so any aggregate picks the line.  ``min`` is deterministic;
     # the ``first`` behind ``dropDuplicates`` is not, and a non-deterministic plan keeps Spark
     # from reusing the exchanges above it, so every consumer would recompute them.
@@ -48,25 +46,9 @@ def header_columns(head: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of datasets whose headers are broadcast.  A header is at most a few KB, so
-# this keeps the broadcast under ~100 MB.
-HEADER_BROADCAST_LIMIT = 20_000
-
-
-def _join_headers(data: DataFrame, head: DataFrame, broadcast_head: bool) -> DataFrame:
-    head = head.select("path", "header")
-    if broadcast_head:
-        return data.join(F.broadcast(head), "path", "inner")
-    return join_derived(data, head, "path", "inner")
-
-
-def data_lines(distinct: DataFrame, head: DataFrame, broadcast_head: bool = False) -> DataFrame:
-    """Data lines of datasets that have a header, with the header attached.
-
-    ``broadcast_head`` says the caller has bounded the number of headers (by the
-    number of datasets); otherwise adaptive execution decides at run time.
-    """
-    return _join_headers(distinct.where(F.col("line_no") != 0), head, broadcast_head)
+def data_lines(distinct: DataFrame, head: DataFrame) -> DataFrame:
+    """Data lines of datasets that have a header, with the header attached."""
+    return distinct.where(F.col("line_no") != 0).join(head.select("path", "header"), "path")
 
 
 def line_cells(with_header: DataFrame) -> DataFrame:
@@ -105,10 +87,10 @@ def ragged_lines(with_header: DataFrame) -> DataFrame:
     )
 
 
-def raw_data_lines(lines: DataFrame, datasets: DataFrame, head: DataFrame, broadcast_head: bool = False) -> DataFrame:
+def raw_data_lines(lines: DataFrame, datasets: DataFrame, head: DataFrame) -> DataFrame:
     """Data lines of datasets with a header, copies included, with the header attached."""
-    kept = join_small(lines.select("path", "line_no", "line"), datasets.select("path", "dataset_id"), "path", "inner")
-    return _join_headers(kept.where(F.col("line_no") != 0), head, broadcast_head)
+    kept = lines.select("path", "line_no", "line").join(datasets.select("path", "dataset_id"), "path", "inner")
+    return data_lines(kept, head)
 
 
 def header_issues(head: DataFrame) -> DataFrame:

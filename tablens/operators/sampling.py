@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablens.operators.joins import join_derived
 
 _UNIT = float(1 << 53)
 
@@ -40,7 +39,7 @@ def adaptive_sample(
     copies = cells.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_copies"))
     sizes = copies.groupBy(*keys).agg(F.sum("_copies").alias("_cells"))
     rate = F.when(F.col("_cells") > threshold, F.lit(large_rate)).otherwise(F.lit(small_rate))
-    with_rate = join_derived(copies, sizes, keys).withColumn("_rate", rate)
+    with_rate = copies.join(sizes, keys).withColumn("_rate", rate)
     chunks = with_rate.select(
         *keys,
         "value",

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tablens import __version__
 from tablens.operators import lines as L
-from tablens.operators.joins import join_derived
 from tablens.operators.profile import PROFILE_COLUMNS, data_type_blocks, inferred_types, profile_cells
 from tablens.operators.stats import cell_statistics
 from tablens.sinks import write_json_lines, write_table
@@ -51,18 +50,16 @@ class Corpus:
     def __init__(self, lines: DataFrame, datasets: DataFrame):
         self.datasets = datasets
         self.lines = lines
-        # One header per dataset at most: the dataset count (a count of the listing) bounds them.
-        self.broadcast_head = datasets.count() <= L.HEADER_BROADCAST_LIMIT
         self.distinct = L.distinct_lines(lines, datasets)
         self.head = L.headers(self.distinct)
         self.columns = L.header_columns(self.head)
-        self.data = L.data_lines(self.distinct, self.head, self.broadcast_head)
+        self.data = L.data_lines(self.distinct, self.head)
         self.cells = L.line_cells(self.data)
 
     @property
     def ragged(self) -> DataFrame:
         """Ragged data lines, found on the raw lines and then de-duplicated."""
-        return L.ragged_lines(L.raw_data_lines(self.lines, self.datasets, self.head, self.broadcast_head))
+        return L.ragged_lines(L.raw_data_lines(self.lines, self.datasets, self.head))
 
 
 def _row_counts(corpus: Corpus) -> DataFrame:
@@ -154,7 +151,7 @@ def profile_datasets(lines: DataFrame, datasets: DataFrame, catalog: DataFrame,
     cells = corpus.cells.select("dataset_id", "column_position", "value")
     prof = profile_cells(cells, ["dataset_id", "column_position"], corpus.columns, k=k)
     names = listing.catalog_titles(catalog).select("dataset_id", "dataset_name")
-    return join_derived(prof, names, "dataset_id", "left").select(*CORPUS_COLUMNS)
+    return prof.join(names, "dataset_id", "left").select(*CORPUS_COLUMNS)
 
 
 def profile_records(profile: DataFrame) -> DataFrame:
@@ -231,44 +228,46 @@ def profile_corpus_resume(
     skip: Sequence[str] = (),
     n: int | None = None,
     batch_size: int = 64,
-    max_batches: int | None = None,
     batch_bytes: int = 256 << 30,
 ) -> DataFrame:
     """Corpus profiling in batches of datasets that can be stopped and restarted.
 
     Each batch is one Spark write into its own folder under ``store``; a folder
     counts only once its ``_SUCCESS`` marker exists, so a stopped run leaves no
-    partly written dataset behind.  A restart skips every dataset of a
+    partly written dataset behind.  A restart skips every unchanged dataset of a
     committed batch and writes new folders for the rest.  A batch holds at
     most ``batch_size`` datasets and, unless it is a single dataset, at most
-    ``batch_bytes`` of stored files.  ``max_batches`` stops a run early.
-    Returns every committed row.
+    ``batch_bytes`` of stored files.
+
+    A dataset is profiled again when its file's path, size or modification time has changed.
+    Only the rows of datasets that are selected now are returned, with their current titles.
     """
     store = store or job_path(spark, _store_name("profile_corpus_resume", data_dir, sorted(skip), n))
     files, lines, catalog = _tables(spark, data_dir)
-    selected = listing.select_datasets(files, skip, n).select("path", "dataset_id", "position")
+    state = ["dataset_id", "path", "size_bytes", "modified_at"]
+    chosen = listing.select_datasets(files, skip, n).select("path", "dataset_id", "position")
+    selected = materialize(chosen.join(files.select("path", "size_bytes", "modified_at"), "path"))
     batches_dir = f"{store}/batches"
-    done_ids: set[str] = set()
     committed = committed_children(spark, batches_dir)
+    todo = selected
     if committed:
-        done_ids = {r.dataset_id for r in spark.read.parquet(*committed).select("dataset_id").distinct().collect()}
-    # Only dataset ids, positions and sizes come to the driver, never their lines.
-    listed = selected.join(files.select("path", "size_bytes"), "path").orderBy("position")
-    todo = [
-        (r.dataset_id, r.size_bytes)
-        for r in listed.select("dataset_id", "size_bytes").collect()
-        if r.dataset_id not in done_ids
-    ]
+        todo = selected.join(spark.read.parquet(*committed).select(*state).distinct(), state, "left_anti")
+    # Only the listing comes to the driver, never the lines.
+    listed = todo.orderBy("position").select("dataset_id", "size_bytes", "path").collect()
+    paths = {r.dataset_id: r.path for r in listed}
     run = uuid.uuid4().hex[:12]
-    for number, ids in enumerate(dataset_batches(todo, batch_size, batch_bytes)):
-        if max_batches is not None and number >= max_batches:
-            break
-        batch = selected.where(F.col("dataset_id").isin(ids)).select("path", "dataset_id")
-        write_table(profile_datasets(lines, batch, catalog), f"{batches_dir}/{run}-{number:06d}")
+    for number, ids in enumerate(dataset_batches([(r.dataset_id, r.size_bytes) for r in listed], batch_size, batch_bytes)):
+        batch = selected.where(F.col("dataset_id").isin(ids))
+        # Literal paths let the scan skip row groups of other files.
+        own = lines.where(F.col("path").isin([paths[i] for i in ids]))
+        profile = profile_datasets(own, batch.select("path", "dataset_id"), catalog).drop("dataset_name")
+        write_table(profile.join(batch.select(*state), "dataset_id"), f"{batches_dir}/{run}-{number:06d}")
     committed = committed_children(spark, batches_dir)
     if not committed:
         return profile_datasets(lines, selected.limit(0).select("path", "dataset_id"), catalog)
-    return spark.read.parquet(*committed).select(*CORPUS_COLUMNS)
+    names = listing.catalog_titles(catalog).select("dataset_id", "dataset_name")
+    current = spark.read.parquet(*committed).join(selected.select(*state), state, "left_semi")
+    return current.join(names, "dataset_id", "left").select(*CORPUS_COLUMNS)
 
 
 def dataset_batches(todo: list[tuple[str, int]], batch_size: int, batch_bytes: int) -> list[list[str]]:
@@ -313,7 +312,9 @@ def profile_upsert_by_dataset(spark: SparkSession, data_dir: str, store: str | N
     fresh = profile_datasets(lines, changed.select("path", "dataset_id"), catalog).drop("dataset_name")
     fresh = fresh.join(changed.select(*meta), "dataset_id").select(*stored_cols)
     merged = fresh if kept is None else kept.select(*stored_cols).unionByName(fresh)
-    target = f"{store}/versions/{len(versions) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    # One more than the newest number, so that removing old versions can't bring an older one back.
+    newest = int(versions[-1].rstrip("/").rpartition("/")[2].partition("-")[0]) if versions else 0
+    target = f"{store}/versions/{newest + 1:08d}-{uuid.uuid4().hex[:8]}"
     write_table(merged, target)
     names = listing.catalog_titles(catalog).select("dataset_id", "dataset_name")
-    return join_derived(spark.read.parquet(target), names, "dataset_id", "left").select(*CORPUS_COLUMNS)
+    return spark.read.parquet(target).join(names, "dataset_id", "left").select(*CORPUS_COLUMNS)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tablens.functions.readings import measure_reading
 from tablens.operators import disparity as D
-from tablens.operators.joins import join_small
 from tablens.sinks import write_csv, write_table
 from tablens.sources.tables import read_table
 from tablens.workspace import materialize, scratch_path
@@ -49,7 +48,7 @@ def join_entity_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group totals with each listing's postcode; schools without postcode and missing totals dropped."""
     totals = entity_group_totals(spark, data_dir)
     locations = read_table(spark, data_dir, "school_locations").where(F.col("postcode").isNotNull())
-    joined = join_small(totals, locations.select("dbn", "postcode"), "dbn")
+    joined = totals.join(locations.select("dbn", "postcode"), "dbn")
     return joined.where(F.col("total_cohort").isNotNull() & F.col("total_grad").isNotNull()).select(
         "postcode", "dbn", "demographic", "total_cohort", "total_grad"
     )
@@ -154,7 +153,7 @@ def disparity_by_cohort(
         measure_reading("total_grads_num"),
     )
     locations = read_table(spark, data_dir, "school_locations").where(F.col("postcode").isNotNull())
-    joined = join_small(totals, locations.select("dbn", "postcode"), "dbn").where(
+    joined = totals.join(locations.select("dbn", "postcode"), "dbn").where(
         F.col("total_cohort").isNotNull() & F.col("total_grad").isNotNull()
     )
     area = ["postcode", "cohort"]

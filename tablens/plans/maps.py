@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tablens.functions.geo import project_polygons
 from tablens.operators import disparity as D
-from tablens.operators.joins import join_derived
 from tablens.plans import disparity as dp
 from tablens.sinks import write_table
 from tablens.sources import boundaries as B
@@ -48,19 +47,19 @@ def project_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rates_layer(features: DataFrame, rates_a: DataFrame) -> DataFrame:
-    joined = join_derived(features.select("feature_no", "postcode"), rates_a, "postcode", "left")
+    joined = features.select("feature_no", "postcode").join(rates_a, "postcode", "left")
     return joined.select("feature_no", "postcode", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in RATE_COLUMNS])
 
 
 def gaps_layer(features: DataFrame, gaps_b: DataFrame) -> DataFrame:
     filled = gaps_b.select("postcode", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in GAP_COLUMNS])
-    return join_derived(features.select("feature_no", "postcode"), filled, "postcode", "left").select(
+    return features.select("feature_no", "postcode").join(filled, "postcode", "left").select(
         "feature_no", "postcode", *GAP_COLUMNS
     )
 
 
 def max_gap_layer(features: DataFrame, widest_c: DataFrame) -> DataFrame:
-    return join_derived(features.select("feature_no", "postcode"), widest_c, "postcode", "left").select(
+    return features.select("feature_no", "postcode").join(widest_c, "postcode", "left").select(
         "feature_no", "postcode", "g_per", "grp"
     )
 
@@ -110,5 +109,5 @@ def request_counts_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("postcode")
         .agg(F.count_distinct("unique_key").alias("n_requests"))
     )
-    joined = join_derived(_features(spark, data_dir).select("feature_no", "postcode"), counts, "postcode", "left")
+    joined = _features(spark, data_dir).select("feature_no", "postcode").join(counts, "postcode", "left")
     return joined.select("feature_no", "postcode", F.coalesce("n_requests", F.lit(0).cast("bigint")).alias("n_requests"))

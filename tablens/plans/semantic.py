@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tablens.functions import detectors as det
 from tablens.operators import semantic as S
-from tablens.operators.cells import spread, table_cells
-from tablens.operators.joins import join_derived
+from tablens.operators.cells import column_list, table_cells
 from tablens.operators.sampling import adaptive_sample
 from tablens.plans.corpus import folder_corpus
 from tablens.sinks import write_json_lines, write_table
@@ -38,7 +37,7 @@ def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_counts(spark: SparkSession, data_dir: str, detectors: Sequence[det.Detector]) -> DataFrame:
     """Match counts of the given detectors per extract, zero counts included."""
-    counts = S.detector_counts(spread(_extracts(spark, data_dir)), EXTRACT_KEYS, detectors)
+    counts = S.detector_counts(_extracts(spark, data_dir), EXTRACT_KEYS, detectors)
     return counts.select("file_name", "semantic_type", "match_count")
 
 
@@ -92,7 +91,7 @@ def screened_aggregates(extracts: DataFrame, detectors: Sequence[det.Detector],
     sample = adaptive_sample(extracts, EXTRACT_KEYS, seed=seed)
     hits = S.detector_aggregates(sample, EXTRACT_KEYS, detectors)
     flags = hits.select("file_name", *[(F.col(f"_d{i}") > 0).alias(f"_f{i}") for i in range(len(detectors))])
-    gated = join_derived(extracts, flags, "file_name", "inner")
+    gated = extracts.join(flags, "file_name", "inner")
     gate = [F.col(f"_f{i}") for i in range(len(detectors))]
     return S.detector_aggregates(gated, EXTRACT_KEYS + [f"_f{i}" for i in range(len(detectors))], detectors, gate)
 
@@ -117,19 +116,9 @@ def semantic_candidates_screened(spark: SparkSession, data_dir: str, seed: int =
     return screened_counts(_extracts(spark, data_dir), det.registered_detectors(), seed)
 
 
-def extract_profile(
-    extracts: DataFrame, detectors: Sequence[det.Detector], screen: bool = False, seed: int = 0
-) -> DataFrame:
-    """Semantic profile rows of every extract in ``extracts`` (``file_name, value``).
-
-    With ``screen``, a detector is counted only on extracts whose screening
-    sample it hits, as in a quick first pass over a large collection; types
-    missing from the sample are then not reported.
-    """
-    if screen:
-        agg = screened_aggregates(extracts, detectors, seed)
-    else:
-        agg = S.detector_aggregates(spread(extracts), EXTRACT_KEYS, detectors)
+def extract_profile(extracts: DataFrame, detectors: Sequence[det.Detector]) -> DataFrame:
+    """Semantic profile rows of every extract in ``extracts`` (``file_name, value``)."""
+    agg = S.detector_aggregates(extracts, EXTRACT_KEYS, detectors)
     agg = agg.withColumn("column_name", X.extract_column_name(F.col("file_name")))
     prof = S.reported_types(agg, ["file_name", "column_name"], "column_name", detectors)
     return prof.select(
@@ -145,15 +134,12 @@ def semantic_profile_corpus(
     data_dir: str,
     n: int | None = None,
     output_dir: str | None = None,
-    screen: bool = False,
-    seed: int = 0,
 ) -> DataFrame:
     """Semantic profile of the delivered extracts named in the manifest (the first ``n``).
 
     Writes one JSON line per extract (``dataset_id, column_name, semantic_types``)
     with overwrite semantics, and a report of listed extracts that were not
-    delivered; returns the flat profile rows.  ``screen`` tries the detectors
-    on each extract's seeded sample first (see :func:`extract_profile`).
+    delivered; returns the flat profile rows.
     """
     out = output_dir or scratch_path(spark, "semantic_profile_corpus")
     manifest = read_table(spark, data_dir, "extract_manifest")
@@ -161,7 +147,7 @@ def semantic_profile_corpus(
     scanned = X.scan_column_manifest(manifest, extracts)
     write_table(scanned.where(~F.col("delivered")), f"{out}/not_delivered")
     chosen = X.delivered_extracts(scanned, n)
-    profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors(), screen, seed)
+    profile = extract_profile(X.cells_of(extracts, chosen), det.registered_detectors())
     # Extracts whose cells are all NULL still get a row: the aggregate sees them as groups.
     profile = materialize(profile)
     write_json_lines(profile_json_records(profile), f"{out}/profiles")
@@ -204,7 +190,7 @@ def semantic_type_conflicts(spark: SparkSession, data_dir: str, share: float = 0
     so ``street_name`` also fires on many agency names).
     """
     detectors = det.registered_detectors()
-    agg = S.detector_aggregates(spread(_extracts(spark, data_dir)), EXTRACT_KEYS, detectors)
+    agg = S.detector_aggregates(_extracts(spark, data_dir), EXTRACT_KEYS, detectors)
     rows = F.array(
         *[_count_entry(d, i) for i, d in enumerate(detectors)]
     )
@@ -222,14 +208,20 @@ def semantic_profile_table(spark: SparkSession, data_dir: str, table: str = "ser
     """Semantic profile of every column of a wide table (service requests without id and load time)."""
     df = read_table(spark, data_dir, table)
     columns = [c for c in df.columns if c not in ("unique_key", "loaded_at")]
-    cells = table_cells(df, columns).select("column_name", "value")
-    prof = S.semantic_profile(cells, ["column_name"], "column_name", det.registered_detectors())
+    cells = table_cells(df, columns)
+    prof = _column_profile(column_list(spark, columns), cells, ["column_position", "column_name"])
     return prof.select("column_name", *S.PROFILE_FIELDS)
 
 
 def semantic_profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Semantic profile of every column of every dataset in the folder, from the parsed lines."""
-    cells = folder_corpus(spark, data_dir).cells
+    corpus = folder_corpus(spark, data_dir)
     keys = ["dataset_id", "column_position", "column_name"]
-    prof = S.semantic_profile(cells, keys, "column_name", det.registered_detectors())
-    return prof.select(*keys, *S.PROFILE_FIELDS)
+    return _column_profile(corpus.columns, corpus.cells, keys).select(*keys, *S.PROFILE_FIELDS)
+
+
+def _column_profile(columns: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Semantic profile of all ``columns``; those without any cell are ``other`` with count 0."""
+    detectors = det.registered_detectors()
+    counts = columns.select(*keys).join(S.detector_aggregates(cells, keys, detectors), list(keys), "left")
+    return S.reported_types(counts.fillna(0), keys, "column_name", detectors)

@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 
 POLYGONS = "array<array<array<array<double>>>>"
 _FEATURE = (
-    "type string, id string, properties struct<borough: string>, "
-    "geometry struct<type: string, coordinates: string>"
+    "type: string, id: string, properties: struct<borough: string>, "
+    "geometry: struct<type: string, coordinates: string>"
 )
 
 
 def parse_features(features: DataFrame) -> DataFrame:
     """``feature_no, postcode, geometry_type, borough, polygons`` for every row; ``polygons`` is
     NULL when the text is not JSON or lacks a supported geometry."""
-    f = F.from_json(F.col("feature"), _FEATURE)
-    parsed = features.select("feature_no", f.alias("f"))
+    # As the only element of a list, the text must be one JSON value and nothing more.
+    listed = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), f"array<struct<{_FEATURE}>>")
+    parsed = features.select("feature_no", F.when(F.size(listed) == 1, listed[0]).alias("f"))
     gtype = F.col("f.geometry.type")
     coords = F.col("f.geometry.coordinates")
     polygons = (
         F.when(gtype == "Polygon", F.array(F.from_json(coords, "array<array<array<double>>>")))
         .when(gtype == "MultiPolygon", F.from_json(coords, POLYGONS))
     )
-    ident = F.trim(F.col("f.id"))
+    ident = F.col("f.id")
     return parsed.select(
         "feature_no",
         F.when(ident.rlike(r"^[0-9]+\z"), ident.try_cast("int")).alias("postcode"),

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablens.operators.joins import join_derived
 from tablens.operators.ranking import global_rank
 
 
@@ -66,4 +65,4 @@ def delivered_extracts(scanned: DataFrame, n: int | None = None) -> DataFrame:
 
 def cells_of(extracts: DataFrame, files: DataFrame) -> DataFrame:
     """The cells of the listed extracts (``files`` has one row per file name)."""
-    return join_derived(extracts.select("file_name", "value"), files.select("file_name"), "file_name", "left_semi")
+    return extracts.select("file_name", "value").join(files.select("file_name"), "file_name", "left_semi")

@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 LINES_SCHEMA = "path string, line_no long, line string"
 
 
+def _plain(name: F.Column) -> F.Column:
+    """A file's name as listed, from the URL-encoded form that Spark's metadata columns give."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def list_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """``path, size_bytes, modified_at`` of every file under ``folder`` (file contents are not read)."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -61,7 +66,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str | None = None) ->
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     raw = reader.text(folder).select(
-        F.col("_metadata.file_path").alias("path"),
+        _plain(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
@@ -77,11 +82,11 @@ def read_delimited(
 ) -> DataFrame:
     """A delimited file (or folder) with every column as a string, cells as written.
 
-    With ``header`` the first line names the columns; otherwise ``names`` does,
-    or Spark's ``_c0, _c1, ...``.  Quoting is off, as in tab-separated exports;
+    ``names`` names the columns of a file without a header line.  Without ``names`` the first line
+    does, or with ``header=False`` Spark's ``_c0, _c1, ...``.  Quoting is off, as in tab-separated exports;
     empty fields are NULL.
     """
-    reader = spark.read.option("sep", sep).option("header", header).option("quote", "\u0000").option("inferSchema", False)
+    reader = spark.read.option("sep", sep).option("header", header and names is None).option("quote", "\u0000").option("inferSchema", False)
     if names is not None:
         reader = reader.schema(", ".join(f"`{n}` string" for n in names))
     return reader.csv(path)
@@ -102,5 +107,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, value`` of single-column extract files: the first tab-separated field of each line."""
-    cells = read_delimited(spark, folder, header=False)
-    return cells.select(F.col("_metadata.file_name").alias("file_name"), F.col("_c0").alias("value"))
+    # The CSV reader skips empty lines, which are empty cells here.
+    lines = spark.read.text(folder)
+    cell = F.nullif(F.split_part("value", F.lit("\t"), F.lit(1)), F.lit(""))
+    return lines.select(_plain(F.col("_metadata.file_name")).alias("file_name"), cell.alias("value"))

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablens.operators.joins import join_derived
 from tablens.operators.ranking import global_rank
 
 
@@ -80,7 +79,7 @@ def catalog_titles(catalog: DataFrame) -> DataFrame:
 
 def lookup_dataset_name(datasets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach ``dataset_name`` and ``n_titles`` to datasets; ids without a title get NULL and 0."""
-    titled = join_derived(datasets, catalog_titles(catalog), "dataset_id", "left")
+    titled = datasets.join(catalog_titles(catalog), "dataset_id", "left")
     return titled.withColumn("n_titles", F.coalesce("n_titles", F.lit(0).cast("bigint")))
 
 

@@ -26,7 +26,6 @@ from tablens.operators import disparity as D
 from tablens.operators import lines as L
 from tablens.operators import semantic as S
 from tablens.operators.cells import table_cells
-from tablens.operators.joins import join_small
 from tablens.sources import listing
 from tablens.streaming.log import latest_rows, run_logged
 
@@ -76,7 +75,7 @@ def dataset_profiles_state(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per dataset: header names (``h``), data lines (``n``) and non-empty values at each field
     position (``d``), with copies of a ``(path, line_no)`` dropped across batches."""
     datasets = listing.dataset_candidates(files).select("path", "dataset_id")
-    kept = join_small(lines, datasets, "path").dropDuplicates(["path", "line_no"])
+    kept = lines.join(datasets, "path").dropDuplicates(["path", "line_no"])
     fields = F.split(F.col("line"), L.SEP, -1)
     header_entries = F.transform(fields, lambda x, i: F.struct(F.lit("h").alias("kind"), (i + 1).alias("k"), x.alias("value")))
     data_entries = F.concat(

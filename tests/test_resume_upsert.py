@@ -25,18 +25,38 @@ def expected(spark, sf001):
     return _rows(cp.profile_corpus(spark, sf001))
 
 
-def test_stopped_and_restarted_runs_give_the_whole_profile_once(spark, sf001, expected):
-    store = tempfile.mkdtemp(prefix="tablens-test-")
-    first = cp.profile_corpus_resume(spark, sf001, store=store, batch_size=3, max_batches=1)
-    done_first = {r.dataset_id for r in first.select("dataset_id").distinct().collect()}
-    assert 0 < len(done_first) <= 3
-    second = cp.profile_corpus_resume(spark, sf001, store=store, batch_size=3, max_batches=2)
-    third = cp.profile_corpus_resume(spark, sf001, store=store, batch_size=3)
-    assert third.groupBy(*KEY).count().where("count > 1").count() == 0
-    assert _rows(third) == expected
-    # A further run finds nothing left to do and changes nothing.
-    assert _rows(cp.profile_corpus_resume(spark, sf001, store=store, batch_size=3)) == expected
-    assert second.select("dataset_id").distinct().count() >= len(done_first)
+def test_stopped_and_restarted_runs_follow_the_folder(spark, sf001, expected, monkeypatch, tmp_path):
+    store, write, written = str(tmp_path / "store"), cp.write_table, []
+
+    def stop_at_the_second(frame, path):
+        if written:
+            raise OSError("stopped for the test")
+        written.append(path)
+        write(frame, path)
+
+    # An earlier state of the folder: another time for one file, and one more file (made up for the test).
+    files, lines, catalog = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("dataset_files", "dataset_lines", "dataset_catalog"))
+    first = files.where("path like '%.gz' and size_bytes > 0").orderBy("size_bytes", "path").first().path
+    gone = "hdfs:///gone/zz99-gone.tsv.gz"
+    changed = F.when(F.col("path") == first, F.lit("2001-01-01").cast("timestamp_ntz")).otherwise(F.col("modified_at"))
+    extra = files.where(F.col("path") == first).withColumns({"path": F.lit(gone), "size_bytes": F.lit(1).cast("long")})
+    earlier = files.withColumn("modified_at", changed).unionByName(extra)
+    earlier_lines = lines.where(F.col("path") != first).unionByName(
+        lines.where((F.col("path") == first) & (F.col("line_no") == 0))
+    ).unionByName(lines.where(F.col("path") == first).withColumn("path", F.lit(gone)))
+
+    def tables(spark, data_dir):
+        return (earlier, earlier_lines, catalog) if data_dir == "earlier" else (files, lines, catalog)
+
+    monkeypatch.setattr(cp, "_tables", tables)
+    monkeypatch.setattr(cp, "write_table", stop_at_the_second)
+    with pytest.raises(OSError, match="stopped"):
+        cp.profile_corpus_resume(spark, "earlier", store=store, batch_size=3)
+    monkeypatch.setattr(cp, "write_table", write)
+    before = cp.profile_corpus_resume(spark, "earlier", store=store, batch_size=3)
+    assert before.where("dataset_id = 'zz99-gone'").count() > 0
+    for _ in range(2):
+        assert _rows(cp.profile_corpus_resume(spark, sf001, store=store, batch_size=3)) == expected
 
 
 def test_upsert_replaces_changed_adds_new_and_drops_removed(spark, sf001, expected):

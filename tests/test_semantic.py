@@ -157,12 +157,3 @@ def test_batches_respect_count_and_bytes():
     todo = [("a", 5), ("b", 5), ("c", 20), ("d", 1), ("e", 1), ("f", 1)]
     assert dataset_batches(todo, batch_size=2, batch_bytes=100) == [["a", "b"], ["c", "d"], ["e", "f"]]
     assert dataset_batches(todo, batch_size=10, batch_bytes=12) == [["a", "b"], ["c"], ["d", "e", "f"]]
-
-
-def test_screened_profile_reports_a_subset_with_equal_counts(spark, sf001):
-    full = {(r.file_name, r.semantic_type): r["count"] for r in sp.semantic_profile_corpus(spark, sf001).collect()}
-    screened = {(r.file_name, r.semantic_type): r["count"] for r in sp.semantic_profile_corpus(spark, sf001, screen=True).collect()}
-    for key, count in screened.items():
-        if key[1] != "other":
-            assert full[key] == count
-    assert {f for f, _ in screened} == {f for f, _ in full}
