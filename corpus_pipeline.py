@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablens.llm.jaccard import similar_documents
-from tablens.llm.pii import masked
+from tablens.llm.pii import mask_texts
 from tablens.llm.quality import quality_score, train
 from tablens.llm.queries import LEAST_QUALITY, pack_texts
 from tablens.sources.tables import read_table
@@ -34,8 +34,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by the names of its kinds."""
-    texts = docs.withColumn("text", masked("text"))
-    return texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mask_texts(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

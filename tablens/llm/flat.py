@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Most text bytes handled at once; a single longer text is handled alone.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_array(column: pa.Array) -> pa.Array:
@@ -43,6 +43,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYT
             stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Workers stay alive between tasks; what Arrow has freed goes back to the system.
+        pa.default_memory_pool().release_unused()
 
 
 def distinct(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:

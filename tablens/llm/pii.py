@@ -7,12 +7,14 @@ the remainder modulo 97).  Every search is linear in the text's length.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablens.llm.flat import slices
+
 KINDS = ("email", "ip", "card", "phone", "iban")
 SPANS = "array<struct<kind:string, start:int, end:int, score:double>>"
 
@@ -109,15 +111,18 @@ def _spans(texts: pa.Array) -> pa.Array:
     return pa.array([find_spans(t.as_py() or "") for t in texts], pa.list_(fields))
 
 
-def _masked(texts: pa.Array) -> pa.Array:
-    return pa.array([None if (text := t.as_py()) is None else mask(text) for t in texts], pa.string())
-
-
 def personal_spans(text: Column | str) -> Column:
     """The spans of personal data in a text column: an array of kind, start, end and score; none in a null text."""
     return F.arrow_udf(_spans, SPANS)(text)
 
 
-def masked(text: Column | str) -> Column:
-    """A text column with its personal data replaced by the kinds' names; null stays null."""
-    return F.arrow_udf(_masked, "string")(text)
+def mask_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the personal data in column ``text`` replaced by the kinds' names; null stays null."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            at = batch.schema.get_field_index(text)
+            clean = [None if (t := x.as_py()) is None else mask(t) for x in batch.column(at)]
+            yield batch.set_column(at, text, pa.array(clean, pa.string()))
+
+    return docs.mapInArrow(run, docs.schema)

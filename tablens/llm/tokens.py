@@ -12,7 +12,6 @@ import json
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +34,8 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-#: Chunks whose ids a task's process remembers; the frequent ones come early.
-KNOWN_WORDS = 400_000
-
-
-@lru_cache(maxsize=1)
-def byte_tokenizer(definition: str) -> ByteTokenizer:
-    """The tokenizer, made once in each process."""
-    return ByteTokenizer(definition)
+#: Chunks whose ids a task remembers; the frequent ones come early.
+KNOWN_WORDS = 100_000
 
 
 class ByteTokenizer:
@@ -135,7 +128,7 @@ def tokenize_pieces(
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_tokenizer(shared.value)
+        tokenizer = ByteTokenizer(shared.value)
         for batch in slices(batches, "text"):
             ids, at = tokenizer.ids(text_array(batch.column("text")), end)
             totals = np.diff(at) // 4

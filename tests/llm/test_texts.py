@@ -171,5 +171,5 @@ def test_personal_data_is_masked(spark):
     """The addresses and numbers are made up."""
     rows = [("write to a@b.co or +49 30 1234567", "write to [EMAIL] or [PHONE]"), ("IBAN GB82 WEST 1234 5698 7654 32", "IBAN [IBAN]"), ("", ""), (None, None), ("plain", "plain")]
     frame = spark.createDataFrame(rows, "text string, want string")
-    assert frame.where(~pii.masked("text").eqNullSafe(F.col("want"))).count() == 0
+    assert pii.mask_texts(frame).where(~F.col("text").eqNullSafe(F.col("want"))).count() == 0
     assert [len(r.s) for r in frame.select(pii.personal_spans("text").alias("s")).collect()] == [2, 1, 0, 0, 0]
