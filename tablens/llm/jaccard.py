@@ -128,7 +128,7 @@ def _members(docs: DataFrame, tagged: DataFrame, similarity: Fraction, words: in
     known = spark.sparkContext.broadcast((hashes[order], frequent["pivot"].to_numpy()[order]))
     buckets = max(int(total * (float(1 - similarity) + HEAD)) // TASK_ENTRIES, 1)
 
-    def heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in slices(batches, "text"):
             hashes, bounds = shingle_sets(text_array(batch.column("text")), words)
             tags = set_tags(hashes, bounds)
@@ -136,7 +136,10 @@ def _members(docs: DataFrame, tagged: DataFrame, similarity: Fraction, words: in
             short = head_sizes(hashes, bounds, similarity) <= spare(np.diff(bounds), similarity)
             owner = np.repeat(np.arange(len(tags)), np.diff(bounds))
             chosen = once[owner] & (short[owner] | in_head(hashes, similarity))
-            hashes, tags = hashes[chosen], tags[owner[chosen]]
+            yield hashes[chosen], tags[owner[chosen]]
+
+    def heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, tags in _gathered(entries(batches), TASK_ENTRIES):
             often = np.isin(hashes, known.value[0])
             yield from _buckets(hashes[~often], tags[~often], buckets, frequent=False)
             yield from _buckets(hashes[often], tags[often], buckets, frequent=True)
@@ -204,6 +207,19 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _gathered(entries: Iterable[tuple[np.ndarray, np.ndarray]], least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The entries in fewer parts, each but the last of at least ``least`` rows, so that a bucket's cells are long."""
+    parts, many = [], 0
+    for part in entries:
+        parts.append(part)
+        many += len(part[0])
+        if many >= least:
+            yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+            parts, many = [], 0
+    if many:
+        yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
 def _buckets(hashes: np.ndarray, tags: np.ndarray, many: int, frequent: bool) -> Iterator[pa.RecordBatch]:
     """Entries packed by bucket: equal hashes meet in one; frequent ones, whose pivots are known, are dealt by tag."""
     bucket = ((tags.view(np.uint64) if frequent else hashes) % np.uint64(many)).astype(np.int32)
