@@ -4,6 +4,7 @@
     python -m tablens semantic-folder FOLDER MANIFEST --n 274 --out OUT
     python -m tablens profile-tables DATA_DIR --out OUT
     python -m tablens disparity DATA_DIR --out OUT
+    python -m tablens disparity-folder OUTCOMES.tsv.gz LOCATIONS.tsv.gz --out OUT
 
 Each command writes its results under ``OUT`` and replaces earlier results there.
 """
@@ -41,6 +42,11 @@ def _parser() -> argparse.ArgumentParser:
     d = sub.add_parser("disparity", help="graduation-rate disparity report of a data folder")
     d.add_argument("data_dir")
     d.add_argument("--out", required=True)
+
+    e = sub.add_parser("disparity-folder", help="the same report of two tab-separated files with header lines")
+    e.add_argument("outcomes")
+    e.add_argument("locations")
+    e.add_argument("--out", required=True)
     return p
 
 
@@ -62,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
         write_json_lines(table_profile.profile_table(spark, args.data_dir), f"{args.out}/service_requests")
     elif args.command == "disparity":
         disparity.disparity_report(spark, args.data_dir, args.out)
+    elif args.command == "disparity-folder":
+        disparity.disparity_report_of_files(spark, args.outcomes, args.locations, args.out)
     print(f"{args.command} finished in {time.perf_counter() - start:.1f} s", file=sys.stderr)
     return 0
 

@@ -6,9 +6,9 @@ field k of a data line belongs to header field k, empty and missing fields are
 NULL and extra fields are ignored.  Re-delivered copies of a line (same path
 and line number) count once.
 
-The only large shuffle here is the de-duplication on ``(path, line_no)``, whose
-keys are unique per line, so a file holding a third of all lines still spreads
-evenly.  Headers are one row per dataset; adaptive execution broadcasts them when they are
+Copies are found by counting ``(path, line_no)`` alone: the text of a line without copies is
+neither shuffled nor sorted, and the keys are unique per line, so a file holding a third of all
+lines still spreads evenly.  Headers are one row per dataset; adaptive execution broadcasts them when they are
 small and otherwise splits the partition of a hot file.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablens.workspace import materialize
 
 SEP = "\t"
 
@@ -25,13 +26,35 @@ def fields(line: str = "line"):
     return F.split(F.col(line), SEP, -1)
 
 
-def distinct_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The lines of the given datasets (``path, dataset_id``), each ``(path, line_no)`` once."""
-    kept = lines.select("path", "line_no", "line").join(datasets.select("path", "dataset_id"), "path", "inner")
+LINE = ["path", "line_no"]
+
+
+def lines_of(lines: DataFrame, datasets: DataFrame) -> DataFrame:
+    """``path, line_no, line, dataset_id`` of the given datasets (``path, dataset_id``), copies included."""
+    return lines.select(*LINE, "line").join(datasets.select("path", "dataset_id"), "path", "inner")
+
+
+def _one_of_each(lines: DataFrame) -> DataFrame:
     # Copies of a line are equal, so any aggregate picks the line.  ``min`` is deterministic;
     # the ``first`` behind ``dropDuplicates`` is not, and a non-deterministic plan keeps Spark
     # from reusing the exchanges above it, so every consumer would recompute them.
-    return kept.groupBy("path", "line_no").agg(F.min("line").alias("line"), F.min("dataset_id").alias("dataset_id"))
+    return lines.groupBy(*LINE).agg(F.min("line").alias("line"), F.min("dataset_id").alias("dataset_id"))
+
+
+def distinct_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The lines of the given datasets, each ``(path, line_no)`` once.
+
+    The keys of repeated lines are written first, so Spark knows their size when it plans the
+    joins that set those lines apart.
+    """
+    kept = lines_of(lines, datasets)
+    repeated = materialize(kept.groupBy(*LINE).count().where("count > 1").select(*LINE), "repeated_lines")
+    return kept.join(repeated, LINE, "left_anti").unionByName(_one_of_each(kept.join(repeated, LINE, "left_semi")))
+
+
+def header_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The header lines of the given datasets, each once."""
+    return _one_of_each(lines_of(lines.where(F.col("line_no") == 0), datasets))
 
 
 def headers(distinct: DataFrame) -> DataFrame:
@@ -89,8 +112,7 @@ def ragged_lines(with_header: DataFrame) -> DataFrame:
 
 def raw_data_lines(lines: DataFrame, datasets: DataFrame, head: DataFrame) -> DataFrame:
     """Data lines of datasets with a header, copies included, with the header attached."""
-    kept = lines.select("path", "line_no", "line").join(datasets.select("path", "dataset_id"), "path", "inner")
-    return data_lines(kept, head)
+    return data_lines(lines_of(lines, datasets), head)
 
 
 def header_issues(head: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,18 @@ class Corpus:
     def __init__(self, lines: DataFrame, datasets: DataFrame):
         self.datasets = datasets
         self.lines = lines
-        self.distinct = L.distinct_lines(lines, datasets)
-        self.head = L.headers(self.distinct)
+        self.head = L.headers(L.header_lines(lines, datasets))
         self.columns = L.header_columns(self.head)
-        self.data = L.data_lines(self.distinct, self.head)
-        self.cells = L.line_cells(self.data)
+
+    @cached_property
+    def data(self) -> DataFrame:
+        """Distinct data lines with their header."""
+        return L.data_lines(L.distinct_lines(self.lines, self.datasets), self.head)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """The cells of the distinct data lines."""
+        return L.line_cells(self.data)
 
     @property
     def ragged(self) -> DataFrame:
@@ -63,9 +71,8 @@ class Corpus:
 
 
 def _row_counts(corpus: Corpus) -> DataFrame:
-    """Distinct data lines per dataset.  Counting the (never NULL) line text keeps the text in
-    the shared de-duplication, so the cells computed from it reuse the same exchange."""
-    return corpus.data.groupBy("dataset_id").agg(F.count("line").alias("n_rows"))
+    """Distinct data lines per dataset, counted without reading their text."""
+    return corpus.data.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def list_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablens.functions.readings import measure_reading
 from tablens.operators import disparity as D
 from tablens.sinks import write_csv, write_table
+from tablens.sources.files import read_delimited
 from tablens.sources.tables import read_table
 from tablens.workspace import materialize, scratch_path
 
@@ -35,7 +36,10 @@ def rate_columns(groups: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
 
 def entity_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort sizes and graduates summed per school (dbn) and demographic, exact keys."""
-    outcomes = read_table(spark, data_dir, "grad_outcomes")
+    return _entity_totals(read_table(spark, data_dir, "grad_outcomes"))
+
+
+def _entity_totals(outcomes: DataFrame) -> DataFrame:
     return D.group_totals(
         outcomes,
         ["dbn", "demographic"],
@@ -46,9 +50,12 @@ def entity_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_entity_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group totals with each listing's postcode; schools without postcode and missing totals dropped."""
-    totals = entity_group_totals(spark, data_dir)
-    locations = read_table(spark, data_dir, "school_locations").where(F.col("postcode").isNotNull())
-    joined = totals.join(locations.select("dbn", "postcode"), "dbn")
+    return _totals_by_area(read_table(spark, data_dir, "grad_outcomes"), read_table(spark, data_dir, "school_locations"))
+
+
+def _totals_by_area(outcomes: DataFrame, locations: DataFrame) -> DataFrame:
+    located = locations.where(F.col("postcode").isNotNull()).select("dbn", "postcode")
+    joined = _entity_totals(outcomes).join(located, "dbn")
     return joined.where(F.col("total_cohort").isNotNull() & F.col("total_grad").isNotNull()).select(
         "postcode", "dbn", "demographic", "total_cohort", "total_grad"
     )
@@ -117,8 +124,34 @@ def disparity_report(
     Rates A are computed once and checkpointed to the shared checkpoint folder,
     so B, C and the tally read them instead of recomputing the joins.
     """
-    out = output_dir or scratch_path(spark, "disparity_report")
-    rates_a = materialize(pivot_group_rates(spark, data_dir, groups))
+    return _write_report(pivot_group_rates(spark, data_dir, groups), output_dir or scratch_path(spark, "disparity_report"), groups)
+
+
+def disparity_report_of_files(
+    spark: SparkSession,
+    outcomes_file: str,
+    locations_file: str,
+    output_dir: str,
+    groups: Sequence[tuple[str, str]] = tuple(GROUPS),
+) -> DataFrame:
+    """:func:`disparity_report` of the two tab-separated exports as delivered, plain or gzipped.
+
+    The outcomes need the columns ``DBN``, ``Demographic``, ``Total Cohort Num`` and ``Total Grads Num``, the
+    locations ``dbn`` and ``postcode``; a postcode that isn't a whole number counts as missing.
+    """
+    outcomes = read_delimited(spark, outcomes_file).select(
+        F.col("DBN").alias("dbn"),
+        F.col("Demographic").alias("demographic"),
+        F.col("Total Cohort Num").alias("total_cohort_num"),
+        F.col("Total Grads Num").alias("total_grads_num"),
+    )
+    locations = read_delimited(spark, locations_file).select("dbn", F.expr("try_cast(postcode AS int)").alias("postcode"))
+    rates = D.area_group_rates(_totals_by_area(outcomes, locations), "postcode", "demographic")
+    return _write_report(D.pivot_rates(rates, "postcode", "demographic", "grad_per", rate_columns(groups)), output_dir, groups)
+
+
+def _write_report(rates: DataFrame, out: str, groups: Sequence[tuple[str, str]]) -> DataFrame:
+    rates_a = materialize(rates)
     gaps_b = gaps_from_rates(rates_a, groups)
     widest_c = D.widest_gap(gaps_b, "postcode", pair_names(groups))
     write_csv(rates_a.orderBy("postcode"), f"{out}/A")
@@ -176,8 +209,9 @@ def validate_outcome_measures(spark: SparkSession, data_dir: str, quarantine_dir
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(*cols, bad_cohort.alias("bad_cohort"), bad_grads.alias("bad_grads"), "row_count")
     )
-    write_table(flagged, quarantine_dir or scratch_path(spark, "outcome_quarantine"))
-    return flagged
+    out = quarantine_dir or scratch_path(spark, "outcome_quarantine")
+    write_table(flagged, out)
+    return spark.read.parquet(out)
 
 
 def school_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +247,8 @@ def request_closure_disparity(
     requests = read_table(spark, data_dir, "service_requests").select(
         "unique_key", "incident_zip", "borough", "status"
     )
-    rows = requests.dropDuplicates(["unique_key"]).where(F.col("incident_zip").rlike(r"^[0-9]{5}\z"))
+    # Copies of a request are equal, so those left out needn't be compared.
+    rows = requests.where(F.col("incident_zip").rlike(r"^[0-9]{5}\z")).dropDuplicates(["unique_key"])
     facts = rows.select(
         F.col("incident_zip").alias("area"),
         F.upper(F.trim("borough")).alias("grp_value"),

@@ -12,7 +12,7 @@ own rule for missing values:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablens.functions.geo import project_polygons
@@ -46,14 +46,23 @@ def project_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir).select("feature_no", "postcode", project_polygons(F.col("polygons")).alias("polygons"))
 
 
+def filled_rates() -> list[Column]:
+    """The rate columns with missing values, also those of unmatched boundaries, read as 0."""
+    return [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in RATE_COLUMNS]
+
+
+def filled_gaps(gaps_b: DataFrame) -> DataFrame:
+    """Gaps by postcode with missing values read as 0."""
+    return gaps_b.select("postcode", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in GAP_COLUMNS])
+
+
 def rates_layer(features: DataFrame, rates_a: DataFrame) -> DataFrame:
     joined = features.select("feature_no", "postcode").join(rates_a, "postcode", "left")
-    return joined.select("feature_no", "postcode", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in RATE_COLUMNS])
+    return joined.select("feature_no", "postcode", *filled_rates())
 
 
 def gaps_layer(features: DataFrame, gaps_b: DataFrame) -> DataFrame:
-    filled = gaps_b.select("postcode", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in GAP_COLUMNS])
-    return features.select("feature_no", "postcode").join(filled, "postcode", "left").select(
+    return features.select("feature_no", "postcode").join(filled_gaps(gaps_b), "postcode", "left").select(
         "feature_no", "postcode", *GAP_COLUMNS
     )
 
@@ -82,18 +91,16 @@ def join_boundary_max_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_map_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All map layers in one table, written once: projected shapes, rates, gaps and widest gap.
 
-    Rates A are checkpointed so that the three layers share one computation of the joins.
+    Rates A are written first, so that the three results share one computation of the joins; the
+    features are parsed once and joined once to all results.
     """
     features = _features(spark, data_dir)
     rates_a = materialize(dp.pivot_group_rates(spark, data_dir))
     gaps_b = dp.gaps_from_rates(rates_a, dp.GROUPS)
     widest_c = D.widest_gap(gaps_b, "postcode", GAP_COLUMNS)
     shapes = features.select("feature_no", "postcode", project_polygons(F.col("polygons")).alias("polygons"))
-    layers = (
-        shapes.join(rates_layer(features, rates_a).drop("postcode"), "feature_no")
-        .join(gaps_layer(features, gaps_b).drop("postcode"), "feature_no")
-        .join(max_gap_layer(features, widest_c).drop("postcode"), "feature_no")
-    )
+    results = rates_a.join(filled_gaps(gaps_b), "postcode").join(widest_c, "postcode")
+    layers = shapes.join(results, "postcode", "left").select(*shapes.columns, *filled_rates(), *GAP_COLUMNS, "g_per", "grp")
     out = output_dir or scratch_path(spark, "boundary_map_layers")
     write_table(layers, out)
     return spark.read.parquet(out)

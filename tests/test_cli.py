@@ -14,6 +14,27 @@ def test_disparity_command(spark, sf001, tmp_path):
     assert os.path.exists(os.path.join(out, "C", "_SUCCESS"))
 
 
+def test_disparity_folder_command(spark, tmp_path):
+    import gzip
+
+    # Made-up schools: two in postcode 10001 with three groups, one without a postcode.
+    outcomes, locations, out = tmp_path / "outcomes.tsv.gz", tmp_path / "locations.tsv.gz", str(tmp_path / "report")
+    with gzip.open(outcomes, "wt") as f:
+        f.write("Demographic\tDBN\tTotal Cohort Num\tTotal Grads Num\n")
+        f.write("Asian\tA1\t10\t9\nWhite\tA1\t20\t10\nWhite\tA2\t20\t20\nBlack\tA2\ts\ts\nAsian\tA3\t5\t5\n")
+    with gzip.open(locations, "wt") as f:
+        f.write("dbn\tschool_name\tpostcode\nA1\t\"One\t10001\nA2\tTwo\t10001\nA3\tThree\t\n")
+    assert main(["disparity-folder", str(outcomes), str(locations), "--out", out]) == 0
+
+    def rows(part):
+        return [tuple(r) for r in spark.read.csv(os.path.join(out, part)).collect()]
+
+    assert rows("A") == [("10001", "0.9", "0.75", None, None)]
+    assert rows("B") == [("10001", "0.15", None, None, None, None, None)]
+    assert rows("C") == [("10001", "0.15", "A_W")]
+    assert rows("tally") == [("A_W", "1")]
+
+
 def test_profile_tables_command(spark, sf0001, tmp_path):
     out = str(tmp_path / "profiles")
     assert main(["profile-tables", sf0001, "--out", out]) == 0
