@@ -5,6 +5,7 @@
     python -m tablens profile-tables DATA_DIR --out OUT
     python -m tablens disparity DATA_DIR --out OUT
     python -m tablens disparity-folder OUTCOMES.tsv.gz LOCATIONS.tsv.gz --out OUT
+    python -m tablens map-layers BOUNDARIES.geojson REPORT/A --out OUT
 
 Each command writes its results under ``OUT`` and replaces earlier results there.
 """
@@ -47,6 +48,12 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("outcomes")
     e.add_argument("locations")
     e.add_argument("--out", required=True)
+
+    m = sub.add_parser("map-layers", help="postcode boundaries joined to the rates that a disparity report wrote")
+    m.add_argument("boundaries")
+    m.add_argument("rates")
+    m.add_argument("--one-per-line", action="store_true", help="the boundary file has one feature per line")
+    m.add_argument("--out", required=True)
     return p
 
 
@@ -54,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tablens {args.command}").getOrCreate()
     start = time.perf_counter()
-    from tablens.plans import corpus, disparity, folder, semantic, table_profile
+    from tablens.plans import corpus, disparity, folder, maps, semantic, table_profile
     from tablens.sinks import write_json_lines
 
     if args.command == "profile-folder":
@@ -70,6 +77,8 @@ def main(argv: list[str] | None = None) -> int:
         disparity.disparity_report(spark, args.data_dir, args.out)
     elif args.command == "disparity-folder":
         disparity.disparity_report_of_files(spark, args.outcomes, args.locations, args.out)
+    elif args.command == "map-layers":
+        maps.map_layers_of_files(spark, args.boundaries, args.rates, args.out, args.one_per_line)
     print(f"{args.command} finished in {time.perf_counter() - start:.1f} s", file=sys.stderr)
     return 0
 

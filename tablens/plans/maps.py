@@ -20,6 +20,7 @@ from tablens.operators import disparity as D
 from tablens.plans import disparity as dp
 from tablens.sinks import write_table
 from tablens.sources import boundaries as B
+from tablens.sources.files import read_delimited
 from tablens.sources.tables import read_table
 from tablens.workspace import materialize, scratch_path
 
@@ -94,16 +95,33 @@ def boundary_map_layers(spark: SparkSession, data_dir: str, output_dir: str | No
     Rates A are written first, so that the three results share one computation of the joins; the
     features are parsed once and joined once to all results.
     """
-    features = _features(spark, data_dir)
     rates_a = materialize(dp.pivot_group_rates(spark, data_dir))
+    return _write_layers(_features(spark, data_dir), rates_a, output_dir or scratch_path(spark, "boundary_map_layers"))
+
+
+def map_layers_of_files(
+    spark: SparkSession, boundary_file: str, rates_dir: str, output_dir: str, one_per_line: bool = False
+) -> DataFrame:
+    """:func:`boundary_map_layers` of a GeoJSON file and the rates that a disparity report wrote (its folder ``A``).
+
+    The file is a ``FeatureCollection``, or with ``one_per_line`` has one feature per line.
+    Features that aren't valid are left out.
+    """
+    read = B.read_feature_lines if one_per_line else B.read_feature_collection
+    valid, _ = B.scan_boundaries(read(spark, boundary_file))
+    saved = read_delimited(spark, rates_dir, sep=",", names=["postcode", *RATE_COLUMNS])
+    rates_a = saved.select(F.col("postcode").cast("int"), *[F.col(c).cast("double") for c in RATE_COLUMNS])
+    return _write_layers(valid, rates_a, output_dir)
+
+
+def _write_layers(features: DataFrame, rates_a: DataFrame, out: str) -> DataFrame:
     gaps_b = dp.gaps_from_rates(rates_a, dp.GROUPS)
     widest_c = D.widest_gap(gaps_b, "postcode", GAP_COLUMNS)
     shapes = features.select("feature_no", "postcode", project_polygons(F.col("polygons")).alias("polygons"))
     results = rates_a.join(filled_gaps(gaps_b), "postcode").join(widest_c, "postcode")
     layers = shapes.join(results, "postcode", "left").select(*shapes.columns, *filled_rates(), *GAP_COLUMNS, "g_per", "grp")
-    out = output_dir or scratch_path(spark, "boundary_map_layers")
     write_table(layers, out)
-    return spark.read.parquet(out)
+    return features.sparkSession.read.parquet(out)
 
 
 def request_counts_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:

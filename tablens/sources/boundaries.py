@@ -52,11 +52,19 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     """``feature_no, feature`` from a GeoJSON ``FeatureCollection`` file, one row per feature in
     written order, each feature kept as JSON text for :func:`parse_features`.
 
-    The collection is one JSON document, so it is parsed by one task; the rows it
-    yields are few (one per boundary shape).
+    The collection is one JSON document, so it is parsed by one task.  For shapes too many for that,
+    write one feature per line and use :func:`read_feature_lines`.
     """
     doc = spark.read.text(path, wholetext=True)
     features = F.from_json(F.col("value"), "struct<features: array<string>>")
     return doc.select(F.posexplode(features["features"]).alias("pos", "feature")).select(
         F.col("pos").cast("bigint").alias("feature_no"), "feature"
     )
+
+
+def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``feature_no, feature`` from files with one GeoJSON feature per line, read in parallel.
+
+    ``feature_no`` grows in written order, with gaps between the parts that tasks read.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("feature_no"), F.col("value").alias("feature"))

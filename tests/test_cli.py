@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 
+import pytest
+
 from tablens.__main__ import main
 
 
@@ -35,6 +38,21 @@ def test_disparity_folder_command(spark, tmp_path):
     assert rows("tally") == [("A_W", "1")]
 
 
+@pytest.mark.parametrize("one_per_line", [False, True])
+def test_map_layers_command(spark, tmp_path, one_per_line):
+    # Made-up boundaries: a postcode with rates and one without.
+    square = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]
+    features = [{"type": "Feature", "id": i, "geometry": {"type": "Polygon", "coordinates": square}} for i in ("10001", "10002")]
+    source, rates, out = tmp_path / "shapes.json", tmp_path / "A.csv", str(tmp_path / "layers")
+    collection = {"type": "FeatureCollection", "features": features}
+    source.write_text("\n".join(map(json.dumps, features if one_per_line else [collection])) + "\n")
+    rates.write_text("10001,0.9,0.75,,\n")
+    assert main(["map-layers", str(source), str(rates), "--out", out, *["--one-per-line"] * one_per_line]) == 0
+    columns = ["postcode", "Asian_per", "Black_per", "A_W", "A_B", "g_per", "grp"]
+    rows = [tuple(r) for r in spark.read.parquet(out).orderBy("postcode").select(columns).collect()]
+    assert rows == [(10001, 0.9, 0.0, 0.15, 0.0, 0.15, "A_W"), (10002, 0.0, 0.0, None, None, None, None)]
+
+
 def test_profile_tables_command(spark, sf0001, tmp_path):
     out = str(tmp_path / "profiles")
     assert main(["profile-tables", sf0001, "--out", out]) == 0
@@ -44,7 +62,6 @@ def test_profile_tables_command(spark, sf0001, tmp_path):
 
 def test_semantic_folder_command(spark, tmp_path):
     import gzip
-    import json
 
     # Made-up extract files: a zip code column and a colour column, and a manifest naming both.
     folder = tmp_path / "extracts"
