@@ -1,10 +1,11 @@
 """The main text of web pages, by site style trees.
 
 The pages of a host are merged into one tree: a node is a path of block elements with their classes, and it counts on how many
-pages it stands, with which contents and which child elements.  Menus and notices repeat, articles don't: a node's
+pages it stands, with which contents and which child elements.  Pages with the same blocks count once.  Menus and notices repeat, articles don't: a node's
 importance is the larger of the entropies of its contents and of its presentations, from 0 (always the same) to 1
 (different on every page).  Branches of low importance are removed from each page, as are elements that their names mark as
-page furniture.  If a page marks its article, the text outside it isn't main text.
+page furniture.  An article in a branch of low importance stays, and so do the elements html and body.  If a page marks
+its article, the text outside it isn't main text.
 """
 
 from __future__ import annotations
@@ -44,13 +45,16 @@ MARKS = frozenset(
     "navigation newsletter notice popup promo related search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
+#: Whether the text of an element is left out: no, all but the articles in it, or all.
+KEPT, OUTSIDE_ARTICLES, DROPPED = range(3)
+
 
 def blocks(page: str, low: frozenset[str] = frozenset()) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """The text blocks of a page in order: path of block elements, whether it is in the article, and text.
 
     Page furniture and the branches ``low`` are left out.  Unclosed and stray tags are tolerated.
     """
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path name, dropped, in the article
+    stack: list[tuple[str, str, int, bool]] = []  # tag, path name, what is left out, in the article
     text: list[str] = []
     at = 0
 
@@ -87,10 +91,15 @@ def blocks(page: str, low: frozenset[str] = frozenset()) -> Iterator[tuple[tuple
         names = " ".join(NAMES.findall(token[3])) if token[3] else ""
         words = frozenset(w.lower() for w in WORD.findall(names))
         name = ".".join([tag, *sorted(words)])
-        dropped, main = stack[-1][2:] if stack else (False, False)
+        dropped, main = stack[-1][2:] if stack else (KEPT, False)
         main = main or tag in MAIN
         path = "/".join([*(s[1] for s in stack), name])
-        dropped = dropped or tag in FURNITURE or bool(words & MARKS) or tag == "header" and not main or path in low
+        if tag in FURNITURE or words & MARKS or tag == "header" and not main:
+            dropped = DROPPED
+        elif dropped == OUTSIDE_ARTICLES and tag in MAIN:
+            dropped = KEPT
+        elif path in low:
+            dropped = max(dropped, OUTSIDE_ARTICLES)
         stack.append((tag, name, dropped, main))
     yield from flush()
 
@@ -120,12 +129,13 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(h.as_py(), *b) for h, page in zip(batch.column("host"), batch.column("html"), strict=True) for b in branches(page.as_py() or "")]
-            columns = zip(*rows, strict=True) if rows else ([],) * 4
-            types = (pa.string(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "path", "content", "style"])
+            trees = [list(branches(page.as_py() or "")) for page in batch.column("html")]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, node)], ["host", "nodes"])
 
-    nodes = pages.select("host", "html").mapInArrow(walk, "host string, path string, content long, style long")
+    node = pa.list_(pa.struct({"path": pa.string(), "content": pa.int64(), "style": pa.int64()}))
+    trees = pages.select("host", "html").mapInArrow(walk, "host string, nodes array<struct<path:string, content:long, style:long>>")
+    # Copies of a page say nothing about what the site repeats.
+    nodes = trees.distinct().select("host", F.explode("nodes").alias("node")).select("host", "node.*")
     seen = nodes.select("host", "path", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("content").alias("value")), F.struct(F.lit(1).alias("kind"), F.col("style").alias("value")))).alias("seen"))
     counts = seen.groupBy("host", "path", "seen").agg(F.count(F.lit(1)).alias("many"))
     many = F.sum("many")
@@ -135,7 +145,7 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
         .agg(many.alias("pages"), entropy.alias("entropy"))
         .groupBy("host", "path")
         .agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
-        .where((F.col("pages") >= PAGES) & (F.col("importance") < IMPORTANCE) & ~F.col("path").rlike(r"(^|/)(article|main)\b"))
+        .where((F.col("pages") >= PAGES) & (F.col("importance") < IMPORTANCE) & ~F.col("path").rlike(r"(^|/)(article|main)\b|(^|/)(html|body)(\.[^/]*)?$"))
         .groupBy("host")
         .agg(F.collect_set("path").alias("low"))
     )

@@ -38,6 +38,25 @@ def test_branches_that_repeat_on_a_site_are_removed(spark):
     assert found == {i: (t := f"Text {i}", len(t)) for i in range(40)} | {40: ("", 0), 41: ("Same menu", 9)}
 
 
+def test_copies_of_a_page_leave_other_pages_their_text(spark):
+    same = "<html><body><div>Gone</div></body></html>"
+    rows = [(i, None, same) for i in range(60)]
+    rows += [(i, None, f"<html><body><div>Text {i}</div></body></html>") for i in range(60, 100)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "Gone" if i < 60 else f"Text {i}" for i in range(100)}
+    rows = [(i, "http://a.example", same) for i in range(30)]
+    rows += [(i, "http://a.example", f"<html><body><div>Menu</div><article>Text {i}</article></body></html>") for i in range(30, 34)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "Gone" if i < 30 else f"Text {i}" for i in range(34)}
+
+
+def test_articles_in_repeated_branches_stay(spark):
+    wrapped = "<html><body><section>Menu{}</section><p>Text {}</p></body></html>"
+    rows = [(i, None, wrapped.format("<article>News</article>" if i == 0 else "", i)) for i in range(40)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Text {i}" if i else "News" for i in range(40)}
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     pages = [(1, "u 1", "<p>é"), (2, None, "same"), (3, "u3", "same"), (4, "u4", None), (5, "u5", ""), (6, "u6", "x\r\n\r\ny" * 9000)]
     rows = archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{tmp_path}/archives").collect()
