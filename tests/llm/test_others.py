@@ -146,6 +146,19 @@ def test_small_windows_find_most_pairs(spark, vectors):
     assert 0.9 * all_links <= found <= all_links
 
 
+def test_links_in_a_large_group_of_near_copies_match_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    group = draw.standard_normal(16) + draw.normal(0, 0.02, (3000, 16))
+    rows = np.concatenate([group, draw.standard_normal((1000, 16))]).astype("f4")
+    unit = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], VECTORS)
+    for window in (1024, 128):
+        found = {r.vec_id: r for r in similar_vectors(frame, window=window).collect()}
+        assert [found[i].n_links for i in range(3000)] == want[:3000].tolist()
+        assert {found[i].component_id for i in range(3000)} == {0}
+
+
 def test_top_matches_match_all_scores(spark, vectors):
     whole = {i: np.floor(v * 1024).astype(int) for i, v in comparable(vectors, zero=True).items()}
     found = top_matches(spark.createDataFrame(vectors, VECTORS), F.col("vec_id") % 10 == 0).collect()
