@@ -79,11 +79,10 @@ def similar_documents(
 def region_links(docs: DataFrame, tagged: DataFrame, similarity: Fraction, words: int, task_shingles: int) -> DataFrame:
     """Links ``a``, ``b`` between set tags that connect exactly the sets which links connect."""
     members = materialize(_members(docs, tagged, similarity, words), "jaccard")
-    # A few other texts pass the filter; their sets find no member to join.
+    # Other texts pass the filter too: some find no member to join, and of copies one is enough.
     texts = docs.where(likely_among(members, "key"))
-    sets = materialize(
-        _per_slice(texts, "key", "tag long, hashes binary", lambda h, b: {"tag": set_tags(h, b), "hashes": _cells(h, b)}, words), "jaccard"
-    ).drop("key")
+    hashed = _per_slice(texts, "key", "tag long, hashes binary", lambda h, b: {"tag": set_tags(h, b), "hashes": _cells(h, b)}, words)
+    sets = materialize(hashed.select("tag", "hashes").dropDuplicates(["tag"]), "jaccard")
     weights = members.groupBy("pivot").agg(F.ceil(F.sum("n") / task_shingles).alias("blocks"), F.count(F.lit(1)).alias("size"))
     placed = members.select("pivot", "tag", "n").join(weights, "pivot")
     # A region that fits a task has one block.  Otherwise some members go to every block.

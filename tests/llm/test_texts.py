@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablens.llm import pii
+from tablens.llm import jaccard, pii
 from tablens.llm.jaccard import similar_documents
 from tablens.llm.packing import best_fit_runs, pack
 from tablens.llm.pieces import encode, round_trip
@@ -127,6 +127,23 @@ def test_similar_documents_match_all_pairs(spark, task_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(sets[i]), min(groups[i])) for i in sets}
 
 
+def test_copies_are_joined_as_one_set(spark, monkeypatch):
+    """Every text passes the filter here, as most do when very many sets have links."""
+    joined, copies = jaccard._joined, []
+
+    def watched(cells, by, sets, similarity):
+        copies.append(sets.groupBy("tag").count().agg(F.max("count")).first()[0])
+        return joined(cells, by, sets, similarity)
+
+    monkeypatch.setattr(jaccard, "_joined", watched)
+    monkeypatch.setattr(jaccard, "likely_among", lambda keys, key: F.lit(True))
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(words)) for i in range(50)] + [(50, " ".join(words[:-1]))]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert copies and set(copies) == {1}
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], DOCS)).count() == 0
 
