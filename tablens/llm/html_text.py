@@ -4,7 +4,7 @@ The pages of a host are merged into one tree: a node is a path of block elements
 pages it stands, with which contents and which child elements.  Pages with the same blocks count once.  Menus and notices repeat, articles don't: a node's
 importance is the larger of the entropies of its contents and of its presentations, from 0 (always the same) to 1
 (different on every page).  Branches of low importance are removed from each page, as are elements that their names mark as
-page furniture.  An article in a branch of low importance stays, and so do the elements html and body.  If a page marks
+page furniture.  An article in such a branch or element stays, and so do the elements html and body.  If a page marks
 its article, the text outside it isn't main text.
 """
 
@@ -39,12 +39,14 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 MAIN = frozenset(("article", "main"))
 FURNITURE = frozenset("head nav footer aside form button menu dialog".split())
-#: Words in class, id and role that mark page furniture.
+#: Words that mark page furniture: a class, id or role made of them alone does, one like no-sidebar or comments-open doesn't.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar "
     "navigation newsletter notice popup promo related search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
+#: Elements that hold the main text, whatever their names.
+HOLDERS = MAIN | {"html", "body"}
 #: Whether the text of an element is left out: no, all but the articles in it, or all.
 KEPT, OUTSIDE_ARTICLES, DROPPED = range(3)
 
@@ -88,17 +90,16 @@ def blocks(page: str, low: frozenset[str] = frozenset()) -> Iterator[tuple[tuple
             continue
         if stack and stack[-1][0] == "p" or stack and tag in SIBLINGS and stack[-1][0] == tag:
             stack.pop()
-        names = " ".join(NAMES.findall(token[3])) if token[3] else ""
-        words = frozenset(w.lower() for w in WORD.findall(names))
-        name = ".".join([tag, *sorted(words)])
+        names = [WORD.findall(n) for n in " ".join(x.strip("\"'") for x in NAMES.findall(token[3])).lower().split()] if token[3] else []
+        name = ".".join([tag, *sorted({w for n in names for w in n})])
         dropped, main = stack[-1][2:] if stack else (KEPT, False)
         main = main or tag in MAIN
         path = "/".join([*(s[1] for s in stack), name])
-        if tag in FURNITURE or words & MARKS or tag == "header" and not main:
+        if tag in FURNITURE or tag == "header" and not main:
             dropped = DROPPED
         elif dropped == OUTSIDE_ARTICLES and tag in MAIN:
             dropped = KEPT
-        elif path in low:
+        elif path in low or tag not in HOLDERS and any(n and MARKS.issuperset(n) for n in names):
             dropped = max(dropped, OUTSIDE_ARTICLES)
         stack.append((tag, name, dropped, main))
     yield from flush()

@@ -31,6 +31,13 @@ def test_main_text_leaves_page_furniture_out():
     assert [main_text(x) for x in ("", "<", "<p", "a < b", "<!-- open", "&am")] == ["", "<", "<p", "a < b", "", "&am"]
 
 
+def test_names_of_layouts_leave_the_main_text():
+    assert main_text('<body class="single right-sidebar"><p>Yes</p><div class="sidebar">No</div></body>') == "Yes"
+    assert main_text('<body class="login"><div class="content no-sidebar"><p>Yes</p></div></body>') == "Yes"
+    assert main_text('<article class="post comments-open"><p>Yes</p></article>') == "Yes"
+    assert main_text('<div class="widget">No<main class="search"><p>Yes</p></main></div>') == "Yes"
+
+
 def test_branches_that_repeat_on_a_site_are_removed(spark):
     rows = [(i, f"http://a.example/{i}", f"<div>Same menu</div><section><p>Text {i}</p></section>") for i in range(40)]
     rows += [(40, None, None), (41, "http://b.example", "<div>Same menu</div>")]
