@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -23,8 +24,6 @@ from tablens.workspace import materialize
 
 #: Pages that must hold a branch before its entropy says anything, and the importance below which it goes.
 PAGES, IMPORTANCE = 20, 0.5
-#: Levels of block elements in a site's tree.
-DEPTH = 4
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"'<]|\"[^\"<]*\"|'[^'<]*')*+)>|[^<]+|<", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -51,20 +50,34 @@ HOLDERS = MAIN | {"html", "body"}
 KEPT, OUTSIDE_ARTICLES, DROPPED = range(3)
 
 
-def blocks(page: str, low: frozenset[str] = frozenset()) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """The text blocks of a page in order: path of block elements, whether it is in the article, and text.
+class Element(NamedTuple):
+    """An open block element; ``node`` is its place in the site's tree, a hash of its path."""
+
+    tag: str
+    node: int
+    above: Element | None
+    dropped: int
+    main: bool
+
+
+#: What stands above the outermost elements.
+PAGE = Element("", 0, None, KEPT, False)
+
+
+def blocks(page: str, low: frozenset[int] = frozenset()) -> Iterator[tuple[Element, str]]:
+    """The text blocks of a page in order: the element that holds each, and its text.
 
     Page furniture and the branches ``low`` are left out.  Unclosed and stray tags are tolerated.
     """
-    stack: list[tuple[str, str, int, bool]] = []  # tag, path name, what is left out, in the article
+    stack = [PAGE]
     text: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+    def flush() -> Iterator[tuple[Element, str]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if joined and not (stack and stack[-1][2]):
-            yield tuple(s[1] for s in stack), bool(stack and stack[-1][3]), joined
+        if joined and not stack[-1].dropped:
+            yield stack[-1], joined
 
     while token := TOKEN.match(page, at):
         at = token.end()
@@ -84,71 +97,86 @@ def blocks(page: str, low: frozenset[str] = frozenset()) -> Iterator[tuple[tuple
         if tag in EMPTY:
             continue
         if token[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
             if depth is not None:
                 del stack[depth:]
             continue
-        if stack and stack[-1][0] == "p" or stack and tag in SIBLINGS and stack[-1][0] == tag:
+        if stack[-1].tag == "p" or tag in SIBLINGS and stack[-1].tag == tag:
             stack.pop()
         names = [WORD.findall(n) for n in " ".join(x.strip("\"'") for x in NAMES.findall(token[3])).lower().split()] if token[3] else []
         name = ".".join([tag, *sorted({w for n in names for w in n})])
-        dropped, main = stack[-1][2:] if stack else (KEPT, False)
-        main = main or tag in MAIN
-        path = "/".join([*(s[1] for s in stack), name])
+        above = stack[-1]
+        dropped, main = above.dropped, above.main or tag in MAIN
+        node = xxhash.xxh3_64_intdigest(name, above.node) >> 1
         if tag in FURNITURE or tag == "header" and not main:
             dropped = DROPPED
         elif dropped == OUTSIDE_ARTICLES and tag in MAIN:
             dropped = KEPT
-        elif path in low or tag not in HOLDERS and any(n and MARKS.issuperset(n) for n in names):
+        elif node in low or tag not in HOLDERS and any(n and MARKS.issuperset(n) for n in names):
             dropped = max(dropped, OUTSIDE_ARTICLES)
-        stack.append((tag, name, dropped, main))
+        stack.append(Element(tag, node, above, dropped, main))
     yield from flush()
 
 
-def main_text(page: str, low: frozenset[str] = frozenset()) -> str:
+def main_text(page: str, low: frozenset[int] = frozenset()) -> str:
     """The main text of a page: its blocks in order, one on each line."""
     found = list(blocks(page, low))
-    marked = any(main for _, main, _ in found)
-    return "\n".join(text for _, main, text in found if main or not marked)
-
-
-def branches(page: str) -> Iterator[tuple[str, int, int]]:
-    """The page's part in its site's tree: each node's path, a hash of its text and one of its child elements."""
-    contents: dict[str, list[str]] = {}
-    children: dict[str, list[str]] = {}
-    for path, _, text in blocks(page):
-        for depth in range(1, min(len(path), DEPTH) + 1):
-            node = "/".join(path[:depth])
-            contents.setdefault(node, []).append(text)
-            children.setdefault(node, []).append(path[depth] if len(path) > depth else "")
-    for node, texts in contents.items():
-        yield node, *(xxhash.xxh3_64_intdigest("\n".join(x)) >> 1 for x in (texts, children[node]))
+    marked = any(element.main for element, _ in found)
+    return "\n".join(text for element, text in found if element.main or not marked)
+
+
+def branches(page: str) -> Iterator[tuple[int, int, int]]:
+    """The page's part in its site's tree: each node that may be removed, a hash of its texts and one of its child elements."""
+    tree: dict[int, Element] = {}
+    contents: dict[int, int] = {}
+    styles: dict[int, int] = {}
+    many: dict[int, int] = {}
+    for element, text in blocks(page):
+        new, above = [], element
+        while above is not None and above.node not in tree:
+            new.append(above)
+            above = above.above
+        for above in reversed(new):
+            tree[above.node] = above
+            contents[above.node] = styles[above.node] = many[above.node] = 0
+        contents[element.node] += xxhash.xxh3_64_intdigest(text)
+        styles[element.node] += 1
+        many[element.node] += 1
+    # Children come after their parents, so each node is complete when its turn comes.
+    for node, element in reversed(tree.items()):
+        if element.above is not None:
+            above = element.above.node
+            contents[above] += contents[node]
+            styles[above] += many[node] * node
+            many[above] += many[node]
+            if not element.main and element.tag not in HOLDERS:
+                yield node, contents[node] % 2**63, styles[node] % 2**63
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """``host`` and ``low``, the paths of its tree's unimportant branches, from ``host`` and ``html``."""
+    """``host`` and ``low``, the nodes of its tree's unimportant branches, from ``host`` and ``html``."""
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trees = [list(branches(page.as_py() or "")) for page in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, node)], ["host", "nodes"])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, nodes)], ["host", "nodes"])
 
-    node = pa.list_(pa.struct({"path": pa.string(), "content": pa.int64(), "style": pa.int64()}))
-    trees = pages.select("host", "html").mapInArrow(walk, "host string, nodes array<struct<path:string, content:long, style:long>>")
+    nodes = pa.list_(pa.struct({"node": pa.int64(), "content": pa.int64(), "style": pa.int64()}))
+    trees = pages.select("host", "html").mapInArrow(walk, "host string, nodes array<struct<node:long, content:long, style:long>>")
     # Copies of a page say nothing about what the site repeats.
-    nodes = trees.distinct().select("host", F.explode("nodes").alias("node")).select("host", "node.*")
-    seen = nodes.select("host", "path", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("content").alias("value")), F.struct(F.lit(1).alias("kind"), F.col("style").alias("value")))).alias("seen"))
-    counts = seen.groupBy("host", "path", "seen").agg(F.count(F.lit(1)).alias("many"))
+    found = trees.distinct().select("host", F.explode("nodes").alias("found")).select("host", "found.*")
+    seen = found.select("host", "node", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("content").alias("value")), F.struct(F.lit(1).alias("kind"), F.col("style").alias("value")))).alias("seen"))
+    counts = seen.groupBy("host", "node", "seen").agg(F.count(F.lit(1)).alias("many"))
     many = F.sum("many")
     entropy = 1 - F.sum(F.col("many") * F.log("many")) / (many * F.log(F.greatest(many, F.lit(2))))
     return (
-        counts.groupBy("host", "path", F.col("seen.kind").alias("kind"))
+        counts.groupBy("host", "node", F.col("seen.kind").alias("kind"))
         .agg(many.alias("pages"), entropy.alias("entropy"))
-        .groupBy("host", "path")
+        .groupBy("host", "node")
         .agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
-        .where((F.col("pages") >= PAGES) & (F.col("importance") < IMPORTANCE) & ~F.col("path").rlike(r"(^|/)(article|main)\b|(^|/)(html|body)(\.[^/]*)?$"))
+        .where((F.col("pages") >= PAGES) & (F.col("importance") < IMPORTANCE))
         .groupBy("host")
-        .agg(F.collect_set("path").alias("low"))
+        .agg(F.collect_set("node").alias("low"))
     )
 
 

@@ -64,6 +64,13 @@ def test_articles_in_repeated_branches_stay(spark):
     assert found == {i: f"Text {i}" if i else "News" for i in range(40)}
 
 
+def test_repeated_blocks_inside_wrappers_are_removed(spark):
+    page = '<html><body><div class="a"><div class="b"><div class="c"><section>Same</section><p>Text {}</p></div></div></div></body></html>'
+    rows = [(i, None, page.format(i)) for i in range(30)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(30)}
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     pages = [(1, "u 1", "<p>é"), (2, None, "same"), (3, "u3", "same"), (4, "u4", None), (5, "u5", ""), (6, "u6", "x\r\n\r\ny" * 9000)]
     rows = archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{tmp_path}/archives").collect()
