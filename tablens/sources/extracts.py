@@ -30,8 +30,7 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
     entries = manifest.select(
         "line_no", F.posexplode(F.regexp_extract_all("line", F.lit(r"'([^']*)'"), 1)).alias("pos", "file_name")
     )
-    ranked = global_rank(entries, [F.asc("line_no"), F.asc("pos")])
-    return ranked.select(F.col("position").cast("bigint").alias("position"), "file_name")
+    return global_rank(entries, [F.asc("line_no"), F.asc("pos")]).select("position", "file_name")
 
 
 def scan_column_manifest(manifest: DataFrame, extracts: DataFrame) -> DataFrame:

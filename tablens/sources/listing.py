@@ -38,10 +38,16 @@ def with_file_parts(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_positions(files: DataFrame) -> DataFrame:
+    """Number files from 1, smallest first, then by path."""
+    ranked = global_rank(files, [F.asc("size_bytes"), F.asc("path")])
+    return ranked.withColumn("position", F.col("position").cast("int"))
+
+
 def list_datasets(files: DataFrame) -> DataFrame:
     """Every file with its dataset id, extension and size, ranked smallest first (then by path)."""
     parts = with_file_parts(files).select("path", "file_name", "dataset_id", "extension", "size_bytes")
-    return global_rank(parts, [F.asc("size_bytes"), F.asc("path")])
+    return _with_positions(parts)
 
 
 def dataset_candidates(files: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def select_datasets(
     cand = cand.select("path", "dataset_id", "size_bytes", "modified_at")
     if n is None and not ranked:
         return cand
-    numbered = global_rank(cand, [F.asc("size_bytes"), F.asc("path")])
+    numbered = _with_positions(cand)
     if n is not None:
         numbered = numbered.where(F.col("position") <= n)
     return numbered

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablens.operators.ranking import global_rank
+from tablens.operators.ranking import global_rank, with_ranks
 from tablens.operators.sampling import adaptive_sample
 
 
@@ -20,6 +20,12 @@ def test_global_rank_numbers_rows_in_order(spark, sizes, parts):
     assert [(pos, s, p) for pos, s, p in got] == [(i + 1, s, p) for i, (s, p) in enumerate(want)]
 
 
+def test_ranks_go_beyond_32_bits(spark):
+    indexed = spark.createDataFrame([("a", 0), ("b", 1 << 33), ("c", (2 << 33) + 4)], "name string, _row_id long")
+    sizes = spark.createDataFrame([(0, 3 << 31), (1, 1 << 31), (2, 5)], "_part long, _size long")
+    assert {r.name: r.rank for r in with_ranks(indexed, sizes, "rank").collect()} == {"a": 1, "b": (3 << 31) + 1, "c": (4 << 31) + 5}
+
+
 def test_sample_does_not_depend_on_the_chunk_size(spark):
     # One hot value (a third of the cells) and many distinct ones, in two extracts.
     rows = [("hot.a.txt.gz", "same") for _ in range(400)] + [("hot.a.txt.gz", f"v{i}") for i in range(800)]
