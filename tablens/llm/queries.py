@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablens.llm.chat import conversation_digests, format_conversations
+from tablens.llm.decontamination import benchmark_overlap
 from tablens.llm.embeddings import similar_vectors
 from tablens.llm.html_text import extract_text
 from tablens.llm.jaccard import similar_documents
+from tablens.llm.manifest import dataset_manifest
 from tablens.llm.packing import pack
 from tablens.llm.pieces import round_trip
 from tablens.llm.pii import personal_spans
 from tablens.llm.quality import held_out, quality_score, train
+from tablens.llm.resampling import importance_sample
 from tablens.llm.search import top_matches
 from tablens.llm.tokens import tokenize_pieces
 from tablens.llm.warc import archive_round_trip
@@ -107,3 +110,27 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's record, read back from the archives that it was written to."""
     return archive_round_trip(read_table(spark, data_dir, "pages"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn so that their words resemble the benchmark's."""
+    return importance_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_with_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document also stands in the benchmark, and a digest of the items that it comes from."""
+    found = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Check documents as received (struct column ``received``) against a manifest of the originals, by language."""
+    manifest = dataset_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], "doc_id", "lang", received="received")
+    return manifest.withColumnRenamed("siblings_digest", "proof_sha256")
