@@ -84,7 +84,10 @@ def _shingle_hits(docs: DataFrame, shingles: DataFrame) -> DataFrame:
         placed = texts.select("doc", F.size("words").alias("n_words"), F.posexplode(run).alias("place", "run"))
         inside = placed.where(F.col("place") + size <= F.col("n_words"))
         own = F.split("shingle", " ")
-        marks = shingles.where(F.col("size") == size).select(F.xxhash64(*[own[i] for i in range(size)]).alias("mark")).distinct()
+        # Written first, so that Spark can split a very frequent shingle if it has to shuffle both sides.
+        marks = materialize(
+            shingles.where(F.col("size") == size).select(F.xxhash64(*[own[i] for i in range(size)]).alias("mark")).distinct(), "benchmark_marks"
+        )
         # Numbers make a fast join; the words themselves are compared later on.
         marked = inside.withColumn("mark", F.xxhash64(*[F.col("run")[p] for p in parts])).join(marks, "mark", "left_semi")
         return marked.select("doc", "n_words", "place", F.concat_ws(" ", *[F.col("run")[p] for p in parts]).alias("shingle"))

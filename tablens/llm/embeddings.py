@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablens.llm.components import connected_components
+from tablens.operators.components import connected_components
 from tablens.llm.vectors import matrix, usable
 from tablens.operators.ranking import global_rank
 from tablens.workspace import materialize

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablens.llm.bloom import likely_among
-from tablens.llm.components import connected_components
+from tablens.operators.components import connected_components
 from tablens.llm.flat import slices, text_array
 from tablens.llm.shingles import set_tags, shingle_sets
 from tablens.workspace import materialize

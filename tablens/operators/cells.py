@@ -45,15 +45,16 @@ def column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "column_position int, column_name string")
 
 
-def table_cells(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def table_cells(df: DataFrame, columns: Sequence[str] | None = None, ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``df`` into ``(column_position, column_name, value)``; NULL cells are kept.
 
     ``columns`` picks and orders the profiled columns (default: all of them);
-    positions are 1-based in that order.  Names may hold dots or spaces.
+    positions are 1-based in that order.  Names may hold dots or spaces.  Columns ``ids`` are kept in front.
     """
     columns = list(columns if columns is not None else df.columns)
     labels = [f"c{i}" for i in range(len(columns))]
-    wide = df.select(*[_quoted(c) for c in columns]).select(
+    wide = df.select(
+        *ids,
         *[
             F.struct(
                 F.lit(i + 1).alias("column_position"),
@@ -63,5 +64,5 @@ def table_cells(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
             for i, (c, label) in enumerate(zip(columns, labels))
         ]
     )
-    long = wide.unpivot([], labels, "label", "cell")
-    return long.select("cell.column_position", "cell.column_name", "cell.value")
+    long = wide.unpivot(list(ids), labels, "label", "cell")
+    return long.select(*ids, "cell.column_position", "cell.column_name", "cell.value")

@@ -107,6 +107,12 @@ def folder_corpus(spark: SparkSession, data_dir: str) -> Corpus:
     return Corpus(lines, listing.dataset_candidates(files).select("path", "dataset_id"))
 
 
+def file_corpus(spark: SparkSession, data_dir: str) -> Corpus:
+    """:func:`folder_corpus` with each file's path as its dataset's id, for files whose names repeat."""
+    files, lines, _ = _tables(spark, data_dir)
+    return Corpus(lines, listing.dataset_candidates(files).select("path", F.col("path").alias("dataset_id")))
+
+
 def parse_dataset_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The long table of cells of every dataset, written once and read back; ragged lines are
     written beside it as a report."""

@@ -133,23 +133,46 @@ def disparity_report_of_files(
     locations_file: str,
     output_dir: str,
     groups: Sequence[tuple[str, str]] = tuple(GROUPS),
+    quoted: bool = False,
 ) -> DataFrame:
     """:func:`disparity_report` of the two tab-separated exports as delivered, plain or gzipped.
 
-    The outcomes need the columns ``DBN``, ``Demographic``, ``Total Cohort Num`` and ``Total Grads Num``, the
-    locations ``dbn`` and ``postcode``; a postcode that isn't a whole number counts as missing.
+    Columns are found by their header, in any case and order.  The outcomes need ``DBN``, ``Demographic``,
+    ``Total Cohort Num`` and ``Total Grads Num``, the locations ``dbn`` and ``postcode``; a postcode that isn't a whole number
+    counts as missing.  With ``quoted``, fields in double quotes can hold tabs, quotes and line breaks.
     """
-    outcomes = read_delimited(spark, outcomes_file).select(
-        F.col("DBN").alias("dbn"),
-        F.col("Demographic").alias("demographic"),
-        F.col("Total Cohort Num").alias("total_cohort_num"),
-        F.col("Total Grads Num").alias("total_grads_num"),
+    outcomes = _picked(
+        read_delimited(spark, outcomes_file, quoted=quoted),
+        {"dbn": "dbn", "demographic": "demographic", "total cohort num": "total_cohort_num", "total grads num": "total_grads_num"},
     )
-    locations = read_delimited(spark, locations_file).select("dbn", F.expr("try_cast(postcode AS int)").alias("postcode"))
+    locations = _picked(read_delimited(spark, locations_file, quoted=quoted), {"dbn": "dbn", "postcode": "postcode"})
+    locations = locations.withColumn("postcode", F.col("postcode").try_cast("int"))
     rates = D.area_group_rates(_totals_by_area(outcomes, locations), "postcode", "demographic")
     return _write_report(D.pivot_rates(rates, "postcode", "demographic", "grad_per", rate_columns(groups)), output_dir, groups)
 
 
+def _picked(table: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns whose headers are ``names`` in any case, renamed."""
+    found = {c.lower(): c for c in reversed(table.columns)}
+    return table.select(*[F.col(f"`{found[header]}`").alias(name) for header, name in names.items()])
+
+
+def read_result(spark: SparkSession, path: str, name: str, groups: Sequence[tuple[str, str]] = tuple(GROUPS)) -> DataFrame:
+    """The rates ``A``, gaps ``B`` or widest gaps ``C`` that a disparity report wrote, their columns named by position."""
+    numbers = {"A": [c for _, c in rate_columns(groups)], "B": pair_names(groups), "C": ["g_per"]}[name]
+    schema = ["postcode int", *[f"{c} double" for c in numbers], *["grp string"] * (name == "C")]
+    return spark.read.schema(", ".join(schema)).csv(path)
+
+
+def disparity_results_of_files(
+    spark: SparkSession, outcomes_file: str, locations_file: str, output_dir: str, quoted: bool = True
+) -> DataFrame:
+    """Write the report of two delivered files, and return its rates, gaps and widest gaps as saved, one row per postcode."""
+    disparity_report_of_files(spark, outcomes_file, locations_file, output_dir, quoted=quoted)
+    rates_a, gaps_b, widest_c = (read_result(spark, f"{output_dir.rstrip('/')}/{name}", name) for name in "ABC")
+    return rates_a.join(gaps_b, "postcode").join(widest_c, "postcode")
+
+
 def _write_report(rates: DataFrame, out: str, groups: Sequence[tuple[str, str]]) -> DataFrame:
     rates_a = materialize(rates)
     gaps_b = gaps_from_rates(rates_a, groups)

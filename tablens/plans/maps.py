@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablens.functions.geo import project_polygons
+from tablens.functions.readings import real_reading
 from tablens.operators import disparity as D
+from tablens.operators.spatial import points_in_polygons
 from tablens.plans import disparity as dp
 from tablens.sinks import write_table
 from tablens.sources import boundaries as B
-from tablens.sources.files import read_delimited
 from tablens.sources.tables import read_table
 from tablens.workspace import materialize, scratch_path
 
@@ -109,30 +110,64 @@ def map_layers_of_files(
     """
     read = B.read_feature_lines if one_per_line else B.read_feature_collection
     valid, _ = B.scan_boundaries(read(spark, boundary_file))
-    saved = read_delimited(spark, rates_dir, sep=",", names=["postcode", *RATE_COLUMNS])
-    rates_a = saved.select(F.col("postcode").cast("int"), *[F.col(c).cast("double") for c in RATE_COLUMNS])
-    return _write_layers(valid, rates_a, output_dir)
+    return _write_layers(valid, dp.read_result(spark, rates_dir, "A"), output_dir)
+
+
+def map_layers_of_report(spark: SparkSession, boundary_file: str, report_dir: str, output_dir: str) -> DataFrame:
+    """The map table of a GeoJSON ``FeatureCollection`` and the results A, B and C of a disparity report, as saved.
+
+    One row per valid feature; ``position`` is its 1-based place in the file.
+    """
+    valid, _ = B.scan_boundaries(B.read_feature_collection(spark, boundary_file))
+    results = [dp.read_result(spark, f"{report_dir.rstrip('/')}/{name}", name) for name in "ABC"]
+    layers = _layers(valid, *results)
+    write_table(layers.select((F.col("feature_no") + 1).cast("int").alias("position"), *layers.columns[1:-1]), output_dir)
+    return spark.read.parquet(output_dir)
 
 
 def _write_layers(features: DataFrame, rates_a: DataFrame, out: str) -> DataFrame:
     gaps_b = dp.gaps_from_rates(rates_a, dp.GROUPS)
-    widest_c = D.widest_gap(gaps_b, "postcode", GAP_COLUMNS)
+    write_table(_layers(features, rates_a, gaps_b, D.widest_gap(gaps_b, "postcode", GAP_COLUMNS)), out)
+    return features.sparkSession.read.parquet(out)
+
+
+def _layers(features: DataFrame, rates_a: DataFrame, gaps_b: DataFrame, widest_c: DataFrame) -> DataFrame:
     shapes = features.select("feature_no", "postcode", project_polygons(F.col("polygons")).alias("polygons"))
     results = rates_a.join(filled_gaps(gaps_b), "postcode").join(widest_c, "postcode")
-    layers = shapes.join(results, "postcode", "left").select(*shapes.columns, *filled_rates(), *GAP_COLUMNS, "g_per", "grp")
-    write_table(layers, out)
-    return features.sparkSession.read.parquet(out)
+    return shapes.join(results, "postcode", "left").select(*shapes.columns, *filled_rates(), *GAP_COLUMNS, "g_per", "grp")
 
 
 def request_counts_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct service requests per boundary postcode (ZIP+4 counted by its first five digits)."""
     requests = read_table(spark, data_dir, "service_requests").select("unique_key", "incident_zip")
-    head = F.substring(F.trim("incident_zip"), 1, 5)
     counts = (
-        requests.select("unique_key", F.when(head.rlike(r"^[0-9]{5}\z"), head.cast("int")).alias("postcode"))
+        requests.select("unique_key", stated_postcode("incident_zip").alias("postcode"))
         .where(F.col("postcode").isNotNull())
         .groupBy("postcode")
         .agg(F.count_distinct("unique_key").alias("n_requests"))
     )
     joined = _features(spark, data_dir).select("feature_no", "postcode").join(counts, "postcode", "left")
     return joined.select("feature_no", "postcode", F.coalesce("n_requests", F.lit(0).cast("bigint")).alias("n_requests"))
+
+
+def stated_postcode(text: str) -> Column:
+    """The first five characters of a trimmed zip code if they are digits, as an integer."""
+    head = F.substring(F.trim(text), 1, 5)
+    return F.when(head.rlike(r"^[0-9]{5}\z"), head.cast("int"))
+
+
+def requests_within_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct service requests located in each boundary, and how many of them state its postcode or none."""
+    requests = read_table(spark, data_dir, "service_requests").select(
+        "unique_key", stated_postcode("incident_zip").alias("stated"), real_reading("longitude").alias("x"), real_reading("latitude").alias("y")
+    )
+    features = materialize(_features(spark, data_dir).select("feature_no", "postcode", "polygons"), "boundaries")
+    located = points_in_polygons(requests, features, "x", "y")
+    # Copies of a request, and requests in two polygons of one boundary, count once.
+    once = located.groupBy("feature_no", "postcode", "unique_key").agg(F.min("stated").alias("stated"))
+    counts = once.groupBy("feature_no").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("stated") == F.col("postcode")).alias("n_same_postcode"),
+        F.count_if(F.col("stated").isNull()).alias("n_without_postcode"),
+    )
+    return features.select("feature_no", "postcode").join(counts, "feature_no", "left").fillna(0, counts.columns[1:])

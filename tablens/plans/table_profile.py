@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablens.operators.cells import COLUMN_KEYS, column_list, table_cells
+from tablens.operators.copies import without_copies
 from tablens.operators.profile import data_type_blocks, profile_cells
 from tablens.operators.stats import approx_distinct_counts, cell_statistics, fill_counts
 from tablens.operators.topk import distinct_counts, frequent_values as ranked_frequent
@@ -176,3 +177,26 @@ def longest_values_documents(spark: SparkSession, data_dir: str, k: int = 5) ->
         F.col("value_length").cast("int").alias("value_length"),
         F.lit(avg_length).cast("double").alias("avg_length"),
     )
+
+
+def profile_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each column of the requests loaded in a month is, and how many of its values are new since earlier months."""
+    df, columns = _table(spark, data_dir, REQUESTS, REQUESTS_EXCLUDED)
+    return value_drift(without_copies(df, ["unique_key"]), F.trunc("loaded_at", "month"), columns)
+
+
+def value_drift(rows: DataFrame, month: Column, columns: Sequence[str]) -> DataFrame:
+    """Cells, distinct values and values not seen before, for each month and column of ``rows``."""
+    cells = table_cells(rows.select(month.alias("month"), *[F.col(f"`{c}`") for c in columns]), columns, ["month"])
+    counts = cells.groupBy("month", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A value has one row for each month, so no window is large.
+    first = F.min("month").over(Window.partitionBy("column_name", "value"))
+    filled = F.col("value").isNotNull()
+    new = filled & (F.col("month") == F.col("first"))
+    return counts.withColumn("first", first).groupBy("month", "column_name").agg(
+        F.sum("n").alias("n_cells"),
+        F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("non_empty_cells"),
+        F.count_if(filled).alias("distinct_values"),
+        F.count_if(new).alias("new_values"),
+        F.coalesce(F.sum(F.when(new, F.col("n"))), F.lit(0)).alias("new_value_cells"),
+    )

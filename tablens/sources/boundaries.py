@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POLYGONS = "array<array<array<array<double>>>>"
+#: Texts with single quotes or NaN aren't JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FEATURE = (
     "type: string, id: string, properties: struct<borough: string>, "
     "geometry: struct<type: string, coordinates: string>"
@@ -22,13 +24,13 @@ def parse_features(features: DataFrame) -> DataFrame:
     """``feature_no, postcode, geometry_type, borough, polygons`` for every row; ``polygons`` is
     NULL when the text is not JSON or lacks a supported geometry."""
     # As the only element of a list, the text must be one JSON value and nothing more.
-    listed = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), f"array<struct<{_FEATURE}>>")
+    listed = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), f"array<struct<{_FEATURE}>>", STRICT)
     parsed = features.select("feature_no", F.when(F.size(listed) == 1, listed[0]).alias("f"))
     gtype = F.col("f.geometry.type")
     coords = F.col("f.geometry.coordinates")
     polygons = (
-        F.when(gtype == "Polygon", F.array(F.from_json(coords, "array<array<array<double>>>")))
-        .when(gtype == "MultiPolygon", F.from_json(coords, POLYGONS))
+        F.when(gtype == "Polygon", F.array(F.from_json(coords, "array<array<array<double>>>", STRICT)))
+        .when(gtype == "MultiPolygon", F.from_json(coords, POLYGONS, STRICT))
     )
     ident = F.col("f.id")
     return parsed.select(
@@ -56,7 +58,7 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     write one feature per line and use :func:`read_feature_lines`.
     """
     doc = spark.read.text(path, wholetext=True)
-    features = F.from_json(F.col("value"), "struct<features: array<string>>")
+    features = F.from_json(F.col("value"), "struct<features: array<string>>", STRICT)
     return doc.select(F.posexplode(features["features"]).alias("pos", "feature")).select(
         F.col("pos").cast("bigint").alias("feature_no"), "feature"
     )

@@ -79,14 +79,20 @@ def read_delimited(
     sep: str = "\t",
     header: bool = True,
     names: Sequence[str] | None = None,
+    quoted: bool = False,
 ) -> DataFrame:
     """A delimited file (or folder) with every column as a string, cells as written.
 
     ``names`` names the columns of a file without a header line.  Without ``names`` the first line
-    does, or with ``header=False`` Spark's ``_c0, _c1, ...``.  Quoting is off, as in tab-separated exports;
-    empty fields are NULL.
+    does, or with ``header=False`` Spark's ``_c0, _c1, ...``.  Quoting is off, as in many tab-separated exports,
+    unless ``quoted``: then a field in double quotes can hold separators, line breaks and doubled quotes, and each file is
+    read by one task.  Empty fields are NULL.
     """
-    reader = spark.read.option("sep", sep).option("header", header and names is None).option("quote", "\u0000").option("inferSchema", False)
+    reader = spark.read.option("sep", sep).option("header", header and names is None).option("inferSchema", False)
+    if quoted:
+        reader = reader.option("quote", '"').option("escape", '"').option("multiLine", True)
+    else:
+        reader = reader.option("quote", "\u0000")
     if names is not None:
         reader = reader.schema(", ".join(f"`{n}` string" for n in names))
     return reader.csv(path)

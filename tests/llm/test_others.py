@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablens.llm.chat import conversation_digests, escape, format_conversations, unescape
-from tablens.llm.components import connected_components
+from tablens.operators.components import connected_components
 from tablens.llm.embeddings import similar_vectors
 from tablens.llm.html_text import extract_text, main_text
 from tablens.llm.search import top_matches
