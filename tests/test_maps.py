@@ -107,7 +107,7 @@ def test_points_on_edges_in_holes_and_in_overlapping_shapes(spark):
         (16, 4): {"slanted", "large"}, (None, 1): set(),
     }
     table = spark.createDataFrame(shapes, "name string, polygons array<array<array<array<double>>>>")
-    placed = spark.createDataFrame([(i, *map(lambda v: v and float(v), p)) for i, p in enumerate(points)], "id int, x double, y double")
+    placed = spark.createDataFrame([(i, *[None if v is None else float(v) for v in p]) for i, p in enumerate(points)], "id int, x double, y double")
     joined = points_in_polygons(placed, table, "x", "y")
     assert "CartesianProduct" not in joined._jdf.queryExecution().toString() and "NestedLoop" not in joined._jdf.queryExecution().toString()
     found = joined.select("id", "name").distinct().collect()
