@@ -5,8 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import random
+import time
 import zipfile
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +74,84 @@ def test_repeated_blocks_inside_wrappers_are_removed(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(30)}
 
 
+FURNITURE = "comment-list commentlist commentList user-comments site-footer main-nav left-sidebar ad-slot related-posts share-buttons"
+
+
+def test_compound_names_of_page_furniture():
+    for name in FURNITURE.split():
+        assert main_text(f'<div class="x {name}">No</div><p>Yes</p>') == "Yes", name
+    for name in "no-sidebar comments-open market-share search-results content-sidebar-wrap".split():
+        assert main_text(f'<div class="{name}">Yes</div>') == "Yes", name
+
+
+def test_images_and_fields_stay_inside_their_block():
+    page = "<p>One <img src=x> two <input> <picture><source srcset=y><img></picture> three <ruby>A<rt>b</rt></ruby></p>"
+    assert main_text(page) == "One two three Ab"
+
+
+def test_lists_of_links_around_the_text_are_menus():
+    links = "<ul>" + "<li><a href=x>Link</a>" * 3 + "</ul>"
+    assert main_text(f"{links}<h1><a href=x>Title</a></h1><p>A <a>b</a></p>{links}<p>C</p>{links}") == "\n".join(["Title", "A b", "Link", "Link", "Link", "C"])
+    assert main_text(links) == "Link\nLink\nLink"
+
+
+def test_deep_pages_take_linear_time():
+    many = 100_000
+    started = time.monotonic()
+    assert main_text("<div>" * many + "</section>" * many + "Yes") == "Yes"
+    assert time.monotonic() - started < 20
+
+
+def test_near_copies_of_a_page_keep_what_they_share(spark):
+    rows = [(i, "http://a.example", f"<h1>{i}</h1><section><p>A long text that both pages hold</p></section>") for i in range(2)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"{i}\nA long text that both pages hold" for i in range(2)}
+
+
+def plain_texts(pages: list[list[tuple[tuple[str, ...], str]]]) -> list[str]:
+    """The texts of a site's pages, each given as blocks of a path and a text, from the entropies of all branches."""
+    seen: dict = {}
+    for page in {tuple(sorted(p)) for p in pages}:
+        for branch in {path[:n] for path, _ in page for n in range(1, len(path) + 1)}:
+            inside = [(path, text) for path, text in page if path[: len(branch)] == branch]
+            contents = tuple(sorted(text for _, text in inside))
+            styles = tuple(sorted(path[len(branch) : len(branch) + 1] for path, _ in inside))
+            seen.setdefault(branch, []).append((contents, styles))
+
+    def entropy(values: list) -> float:
+        n = len(values)
+        return 1.0 if n == 1 else -sum(m / n * math.log(m / n, n) for m in Counter(values).values())
+
+    low = {b for b, both in seen.items() if max(map(entropy, zip(*both, strict=True))) < 0.5}
+    out = []
+    for page in pages:
+        own = [text for path, text in page if not any(path[:n] in low for n in range(1, len(path) + 1))]
+        enough = sum(map(len, own)) >= 0.1 * sum(len(text) for _, text in page)
+        out.append("\n".join(own if enough else [text for _, text in page]))
+    return out
+
+
+def test_site_tree_equals_a_plain_version(spark):
+    chosen = random.Random(4)
+    sites, rows = {}, []
+    for site in range(12):
+        fixed = [(("div", "section"), "Menu"), (("div", "div"), "Notice of the site"), (("section",), "Imprint")]
+        sites[site] = [
+            [b for b in fixed if chosen.random() < 0.8] + [(chosen.choice([("div",), ("div", "p"), ("p",)]), f"Text {chosen.randint(0, 5)}") for _ in range(3)]
+            for _ in range(site + 1)
+        ]
+        for number, page in enumerate(sites[site]):
+            html = "".join("".join(f"<{t}>" for t in path) + text + "".join(f"</{t}>" for t in reversed(path)) for path, text in page)
+            rows.append((100 * site + number, f"http://{site}.example/{number}", html))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit("x")).withColumn("part", F.lit("y"))
+    found = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert found == {100 * site + i: text for site, pages in sites.items() for i, text in enumerate(plain_texts(pages))}
+
+
+def test_no_pages_give_no_texts(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     pages = [(1, "u 1", "<p>é"), (2, None, "same"), (3, "u3", "same"), (4, "u4", None), (5, "u5", ""), (6, "u6", "x\r\n\r\ny" * 9000)]
     rows = archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{tmp_path}/archives").collect()
