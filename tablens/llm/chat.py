@@ -9,6 +9,7 @@ offsets, the offsets give each byte its place, and headers and contents are scat
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,6 +38,16 @@ def unescape(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(texts, rf"([<\[])\\(\\*(?:{CONTROL}))", r"\1\2")
 
 
+def one_line(roles: pa.Array) -> pa.Array:
+    """``roles`` with ``\\n`` for each line end and two backslashes for one."""
+    return pc.replace_substring(pc.replace_substring(roles, "\\", r"\\"), "\n", r"\n")
+
+
+def with_lines(role: str) -> str:
+    """Undo ``one_line``."""
+    return re.sub(r"\\([\\n])", lambda m: "\n" if m[1] == "n" else "\\", role)
+
+
 def assemble(segments: list[pa.Array]) -> pa.Array:
     """The texts of several columns joined row by row, copied once into one buffer."""
     sizes = np.stack([np.diff(flat(s)[1]) for s in segments], 1)
@@ -57,7 +68,7 @@ def format_conversations(
     Returns ``conversation``, ``part`` (from 0), ``text``, ``n_turns`` and the code-point spans of the part's text that the
     loss covers, from ``loss_starts`` to ``loss_ends``: the texts of the role ``learnt``.  A conversation's parts,
     which follow each other in order, make up its text.  Turns are ordered by number, then role and text; null roles and texts are
-    empty; turns without a conversation form one.  A line end in a role is written as a space.
+    empty; turns without a conversation form one.
     """
     kind = turns.schema[conversation].dataType.simpleString()
     columns = [turns[conversation].alias("key"), turns[turn].alias("turn"), turns[role].alias("role"), turns[text].alias("text")]
@@ -67,9 +78,9 @@ def format_conversations(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, part = None, -1
         for batch in slices(batches, "text", PART_BYTES):
-            roles = pc.replace_substring(text_array(batch.column("role")), "\n", " ")
+            roles = text_array(batch.column("role"))
             texts = escape(text_array(batch.column("text")))
-            heads = pc.binary_join_element_wise(pa.scalar(BEGIN), escape(roles), pa.scalar("\n"), "")
+            heads = pc.binary_join_element_wise(pa.scalar(BEGIN), escape(one_line(roles)), pa.scalar("\n"), "")
             turns = assemble([heads, texts, pa.array([END]).take(pa.array(np.zeros(len(batch), np.int32)))])
             codes = pc.dictionary_encode(batch.column("key"), null_encoding="encode").indices.to_numpy()
             starts = np.flatnonzero(np.diff(codes, prepend=-1))
@@ -101,7 +112,7 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     """The roles and texts in a part's text."""
     turns = [t.split("\n", 1) for t in text[len(BEGIN) : -len(END)].split(END + BEGIN)]
     roles, texts = (unescape(pa.array(x, pa.string())).to_pylist() for x in zip(*turns, strict=True))
-    return list(zip(roles, texts, strict=True))
+    return list(zip(map(with_lines, roles), texts, strict=True))
 
 
 def conversation_digests(parts: DataFrame, conversation: str = "conv_id") -> DataFrame:

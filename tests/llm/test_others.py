@@ -21,7 +21,7 @@ from tablens.operators.components import connected_components
 from tablens.llm.embeddings import similar_vectors
 from tablens.llm.html_text import extract_text, main_text
 from tablens.llm.search import top_matches
-from tablens.llm.warc import archive_round_trip, members
+from tablens.llm.warc import archive_round_trip, arrow_uri, members
 
 
 def test_main_text_leaves_page_furniture_out():
@@ -166,12 +166,21 @@ def test_archived_pages_come_back(spark, tmp_path):
     assert set(map(tuple, rows)) == want
 
 
-@pytest.mark.parametrize("wide", [False, True])
-def test_stored_members_are_found(wide):
+def test_paths_of_cluster_file_systems():
+    paths = {"s3a://b/x": "s3://b/x", "s3n://b/x": "s3://b/x", "dbfs:/x/y": "file:///dbfs/x/y", "hdfs://h/x": "hdfs://h/x", "file:/x": "file:/x"}
+    assert {p: arrow_uri(p) for p in paths} == paths
+
+
+@pytest.mark.parametrize("wide", [False, True, "directory"])
+def test_stored_members_are_found(wide, monkeypatch):
+    if wide == "directory":
+        # Small limits make the writer use the long form of all records.
+        monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
+        monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as archive:
         for name in ("a", "b/c"):
-            with archive.open(name, "w", force_zip64=wide) as member:
+            with archive.open(name, "w", force_zip64=bool(wide)) as member:
                 member.write(name.encode() * 50)
         archive.writestr("packed", "x" * 100, zipfile.ZIP_DEFLATED)
     found = members(pa.BufferReader(out.getvalue()))
@@ -182,7 +191,7 @@ def test_conversations_come_back(spark):
     """The turns are made up."""
     chosen = random.Random(5)
     parts = ["</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<", "\\", "<\\s>", "<\\\\/s>", "\n", "é", "word ", "[\\INST]"]
-    rows = [(i % 30, i, chosen.choice(["user", "assistant", "<s>", None]), "".join(chosen.choices(parts, k=chosen.randint(0, 9)))) for i in range(600)]
+    rows = [(i % 30, i, chosen.choice(["user", "assistant", "<s>", "a\nb", "\\n\\", None]), "".join(chosen.choices(parts, k=chosen.randint(0, 9)))) for i in range(600)]
     rows += [(99, None, "assistant", None), (99, 1, "assistant", "x" * 9_000_000), (99, 2, "user", "end"), (None, 0, "user", "alone")]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
     found = {r.conv_id: r for r in conversation_digests(format_conversations(frame)).collect()}
