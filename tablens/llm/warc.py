@@ -31,6 +31,18 @@ ARCHIVE_BYTES = 64 << 20
 READ_BYTES = 4 << 20
 
 
+#: How ``pyarrow`` names file systems that Hadoop knows by other schemes.
+SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
+
+
+def arrow_uri(path: str) -> str:
+    """A Hadoop path as ``pyarrow`` reads it."""
+    for scheme, own in SCHEMES.items():
+        if path.startswith(scheme):
+            return own + path[len(scheme) :].lstrip("/")
+    return path
+
+
 def payload_digest(payload: bytes) -> str:
     """The SHA-1 digest in base 32."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -78,7 +90,7 @@ def parse(data: bytes) -> dict:
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", page: str = "html", date: str = "1970-01-01T00:00:00Z", least: int = 0) -> DataFrame:
     """Write a record for every page and return the archives' ``path`` and number of ``records``.
 
-    ``folder`` is any place that ``pyarrow`` can write to from all executors.  Of pages with equal payloads of at least ``least`` bytes, the one with the
+    ``folder`` is any place that ``pyarrow`` can write to from all executors, under its Hadoop name or another.  Of pages with equal payloads of at least ``least`` bytes, the one with the
     smallest key is a response and the others revisit it.  A null page has the empty payload; keys are whole numbers.  Only archives that the result
     names are complete: a task that is lost and run again leaves its first archive behind.
     """
@@ -89,7 +101,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     revisits = materialize(marks.join(firsts, "mark").where("key != refers_to").select("key", "refers_to").distinct(), "warc")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(arrow_uri(folder))
         store.create_dir(base)
         pending = _rows(batches)
         first = next(pending, None)
@@ -156,7 +168,7 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
 
 def read_records(path: str) -> Iterator[dict]:
     """The records of an archive, read by ranges of a few megabytes."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(arrow_uri(path))
     with store.open_input_file(name) as file:
         places = members(file)
         file.seek(places[INDEX][0])
