@@ -61,9 +61,11 @@ def similar_vectors(
     ranked = global_rank(hashed, [F.col("hash.turn"), F.col("hash.bits"), F.col("id")], "place")
     ranked = ranked.select("id", "place", "hash.turn", F.shiftright("hash.bits", HASH_BITS - int(shared_bits(many, window))).alias("prefix"))
     runs = ranked.groupBy("turn", "prefix").agg(F.min("place").alias("run"), F.count(F.lit(1)).alias("size")).where(F.col("size") > window)
-    # There are fewer long runs than windows.  Places start at 1, so run 0 is none.
+    # Written first, so that Spark knows their size when it joins them.
+    runs = materialize(runs, "embedding_runs")
+    # Places start at 1, so run 0 is none.
     at = F.struct("place", F.coalesce("run", F.lit(0)).alias("run"), F.coalesce("size", F.lit(0)).alias("size"))
-    places = ranked.join(F.broadcast(runs), ["turn", "prefix"], "left").groupBy("id").agg(F.sort_array(F.collect_list(at)).alias("at"))
+    places = ranked.join(runs, ["turn", "prefix"], "left").groupBy("id").agg(F.sort_array(F.collect_list(at)).alias("at"))
     placed = materialize(distinct.join(places, "id"), "embeddings")
     dealt = placed.select("id", "copies", "vector", F.col("at.place").alias("places"), F.col("at.run").alias("runs"), F.posexplode("at").alias("turn", "now"))
     dealt = dealt.select("*", "now.*").drop("now")
