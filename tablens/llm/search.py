@@ -2,8 +2,9 @@
 
 A vector's components are terms and their values impacts.  For a block of candidates, each query's terms have an
 upper bound: the most that the term can add to any score in the block.  The terms with the smallest bounds, which together can't
-lift a candidate into the query's current top k, aren't essential.  The others are traversed for all candidates
-at once; the rest is looked up only for candidates that can still compete.  Each task keeps the top k of its share of
+lift a candidate into the query's current top k, aren't essential.  Only the others are traversed for all candidates, by
+groups of queries that need about equally many; the rest is looked up only for candidates that can still compete, and a query that
+no candidate of the block can reach costs nothing.  Each task keeps the top k of its share of
 the candidates, and the shares are merged at the end.
 """
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tablens.llm.vectors import matrix, usable
 
-#: Queries in a task, and candidates scored at once.
-QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 2048
+#: Queries in a task, and queries and candidates scored at once.
+QUERY_BLOCK, QUERY_GROUP, CANDIDATE_BLOCK = 8192, 256, 2048
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding", scale: int = 1024) -> DataFrame:
@@ -91,19 +92,27 @@ class TopMatches:
             # Doubles would round: count in whole numbers.
             terms, queries = terms.astype(np.int64), queries.astype(np.int64)
         bounds = np.maximum(np.maximum(queries * terms.max(0), queries * terms.min(0)), 0)
-        order = np.argsort(bounds, 1)
-        reach = np.take_along_axis(bounds, order, 1).cumsum(1)
-        needless = np.zeros(bounds.shape, bool)
-        np.put_along_axis(needless, order, reach < self.least[:, None], 1)
-        rest = np.where(needless, bounds, 0).sum(1)
-        scores = terms @ np.where(needless, 0, queries).T
-        row, query = np.nonzero((scores + rest >= self.least) & (ids[:, None] != self.ids))
-        found = scores[row, query]
-        for a in range(0, len(row), 1 << 16) if needless.any() else ():
-            i, j = row[a : a + (1 << 16)], query[a : a + (1 << 16)]
-            found[a : a + (1 << 16)] += np.einsum("ij,ij->i", terms[i], np.where(needless[j], queries[j], 0))
-        good = found >= self.least[query]
-        self._keep(query[good], ids[row[good]], found[good].astype(np.int64))
+        # One order of terms for the block; a query's first ones can't lift a candidate up by themselves.
+        order = np.argsort(bounds.sum(0))
+        reach = np.concatenate([np.zeros((len(queries), 1), bounds.dtype), bounds[:, order].cumsum(1)], 1)
+        needless = (reach[:, 1:] < self.least[:, None]).sum(1)
+        terms, queries = terms[:, order], queries[:, order]
+        by_need = np.argsort(needless)
+        by_need = by_need[needless[by_need] < terms.shape[1]]
+        parts = []
+        for at in range(0, len(by_need), QUERY_GROUP):
+            group = by_need[at : at + QUERY_GROUP]
+            first = needless[group[0]]
+            scores = terms[:, first:] @ queries[group, first:].T
+            row, column = np.nonzero((scores + reach[group, first] >= self.least[group]) & (ids[:, None] != self.ids[group]))
+            found, query = scores[row, column], group[column]
+            for a in range(0, len(row), 1 << 16) if first else ():
+                part = slice(a, a + (1 << 16))
+                found[part] += np.einsum("ij,ij->i", terms[row[part], :first], queries[query[part], :first])
+            good = found >= self.least[query]
+            parts.append((query[good], ids[row[good]], found[good].astype(np.int64)))
+        if parts:
+            self._keep(*map(np.concatenate, zip(*parts, strict=True)))
 
     def _keep(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         query, ids, scores = (np.concatenate(x) for x in zip(self.found, (query, ids, scores), strict=True))
