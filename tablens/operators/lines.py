@@ -6,8 +6,8 @@ field k of a data line belongs to header field k, empty and missing fields are
 NULL and extra fields are ignored.  Re-delivered copies of a line (same path
 and line number) count once.
 
-Copies are found by counting ``(path, line_no)`` alone: the text of a line without copies is
-neither shuffled nor sorted, and the keys are unique per line, so a file holding a third of all
+Copies are found by counting ``(path, line_no)`` alone: unless very many lines have copies, the text of a line
+without any is neither shuffled nor sorted, and the keys are unique per line, so a file holding a third of all
 lines still spreads evenly.  Headers are one row per dataset; adaptive execution broadcasts them when they are
 small and otherwise splits the partition of a hot file.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablens.workspace import materialize
+from tablens.operators.copies import without_copies
 
 SEP = "\t"
 
@@ -42,14 +42,8 @@ def _one_of_each(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The lines of the given datasets, each ``(path, line_no)`` once.
-
-    The keys of repeated lines are written first, so Spark knows their size when it plans the
-    joins that set those lines apart.
-    """
-    kept = lines_of(lines, datasets)
-    repeated = materialize(kept.groupBy(*LINE).count().where("count > 1").select(*LINE), "repeated_lines")
-    return kept.join(repeated, LINE, "left_anti").unionByName(_one_of_each(kept.join(repeated, LINE, "left_semi")))
+    """The lines of the given datasets, each ``(path, line_no)`` once; their text is shuffled once at most."""
+    return without_copies(lines_of(lines, datasets), LINE, _one_of_each)
 
 
 def header_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablens import __version__
+from tablens.functions.readings import real_reading
 from tablens.operators import lines as L
+from tablens.operators import quantiles as Q
 from tablens.operators.profile import PROFILE_COLUMNS, data_type_blocks, inferred_types, profile_cells
 from tablens.operators.stats import cell_statistics
 from tablens.sinks import write_json_lines, write_table
@@ -158,6 +160,22 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred_types(stats, KEYS)
 
 
+def column_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How the numbers of every column are distributed: 21 quantiles and a histogram of 20 equally wide bins.
+
+    Each header name also has a row for all its columns together, with an empty path.  The summaries behind the columns are
+    saved under ``output_dir``; :func:`tablens.operators.quantiles.combined` puts those of several runs together.
+    """
+    corpus = file_corpus(spark, data_dir)
+    numbers = corpus.cells.select(F.col("dataset_id").alias("path"), "column_position", "column_name", real_reading("value").alias("number"))
+    keys = ["path", "column_position", "column_name"]
+    out = output_dir or scratch_path(spark, "column_quantiles")
+    write_table(Q.summaries(numbers, keys, "number"), out)
+    own = spark.read.parquet(out)
+    named = Q.combined(own, ["column_name"]).select(F.lit("").alias("path"), F.lit(0).alias("column_position"), "*")
+    return own.unionByName(named).select(*keys, F.col("n").alias("real_count"), Q.quantiles().alias("quantiles"), Q.histogram().alias("histogram"))
+
+
 def profile_datasets(lines: DataFrame, datasets: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """Profile rows of the given datasets (``path, dataset_id``), with catalog titles."""
     corpus = Corpus(lines, datasets)
