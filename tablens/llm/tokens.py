@@ -12,6 +12,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ class ByteTokenizer:
 
     def __init__(self, definition: str):
         model = json.loads(definition)
-        self.whole = Tokenizer.from_str(definition)
+        self.definition = definition
         self.special = [t["content"].encode() for t in model["added_tokens"]]
         alphabet = byte_alphabet()
         special = {t["content"] for t in model["added_tokens"]}
@@ -54,6 +55,11 @@ class ByteTokenizer:
         self.encode = words.encode_ordinary
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The tokenizer itself, only for texts with special tokens: it takes much memory, and few have any."""
+        return Tokenizer.from_str(self.definition)
+
     def ids(self, texts: pa.Array, end: int | None) -> tuple[memoryview, np.ndarray]:
         """All texts' ids in a row, little-endian unsigned 32-bit, and the byte offset of each text's ids.
 
