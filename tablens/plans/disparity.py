@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablens.functions.readings import measure_reading
+from tablens.functions.readings import REAL_FORM, measure_reading
 from tablens.operators import disparity as D
 from tablens.sinks import write_csv, write_table
 from tablens.sources.files import read_delimited
@@ -223,8 +223,8 @@ def validate_outcome_measures(spark: SparkSession, data_dir: str, quarantine_dir
     """Outcome rows whose counts are present but not numbers (``s``, ``1,204``), grouped with their
     repeats, with flags saying which count failed; written to a quarantine table."""
     outcomes = read_table(spark, data_dir, "grad_outcomes")
-    bad_cohort = F.col("total_cohort_num").isNotNull() & measure_reading("total_cohort_num").isNull()
-    bad_grads = F.col("total_grads_num").isNotNull() & measure_reading("total_grads_num").isNull()
+    # The notation counts: 1e999 is a number, if too large a one to compute with.
+    bad_cohort, bad_grads = (F.col(c).isNotNull() & ~F.trim(c).rlike(REAL_FORM) for c in ("total_cohort_num", "total_grads_num"))
     cols = outcomes.columns
     flagged = (
         outcomes.where(bad_cohort | bad_grads)

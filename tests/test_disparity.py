@@ -135,3 +135,11 @@ def test_gaps_and_widest_pair_match_a_plain_definition(spark):
             assert widest[i] == (g, grp)
 
     run()
+
+
+def test_counts_are_judged_by_their_notation(spark, tmp_path):
+    counts = {"1e999": False, " 12 ": False, "1.5E+3": False, "s": True, "1,204": True, "": True, "NaN": True, None: False}
+    rows = [(str(i), c, None) for i, c in enumerate(counts)] + [("3", "s", None)]
+    spark.createDataFrame(rows, "dbn string, total_cohort_num string, total_grads_num string").write.parquet(f"{tmp_path}/grad_outcomes.parquet")
+    got = {r.total_cohort_num: (r.bad_cohort, r.bad_grads, r.row_count) for r in dp.validate_outcome_measures(spark, str(tmp_path)).collect()}
+    assert got == {c: (True, False, 2 if c == "s" else 1) for c, bad in counts.items() if bad}
