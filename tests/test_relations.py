@@ -32,6 +32,18 @@ def test_contained_sets_equal_comparing_all(spark, share):
     assert {tuple(r[c] for c in ("set", "other", "n_values", "shared_values")) for r in got} == want and len(got) == len(want)
 
 
+@pytest.mark.parametrize("block_values, block_sets", [(10_000, 3), (150, 1000), (7, 2)])
+def test_contained_sets_in_blocks_and_slices(spark, block_values, block_sets):
+    """Sets that are dealt to several tasks, and some that are too large for one."""
+    chosen = random.Random(4)
+    sets = {f"s{i}": set(chosen.choices(range(30), k=chosen.randint(1, 60))) for i in range(12)} | {"large": set(range(5, 40)), "apart": {99}}
+    table = spark.createDataFrame([(i, v) for i, s in sets.items() for v in s], "set string, value long")
+    got = contained_sets(table, 0.7, block_values, block_sets).collect()
+    shared = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a != b}
+    want = [(a, b, len(sets[a]), len(sets[b]), n) for (a, b), n in shared.items() if n / len(sets[a]) >= 0.7]
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+
 def folder(spark, tmp_path, tables: dict[str, list[str]]) -> str:
     """A data folder with the given lines of each file."""
     lines = [(path, i, line) for path, rows in tables.items() for i, line in enumerate(rows)]
