@@ -107,6 +107,14 @@ def test_long_chains_of_columns_are_one_domain(spark, tmp_path):
     assert got == chain | {("copy.gz", 1, "v"): ("00.gz", 1, 13, 26), ("alone.gz", 1, "w"): ("alone.gz", 1, 1, 2)}
 
 
+def test_each_link_between_columns_is_followed_once(spark, tmp_path, monkeypatch):
+    followed, real = [], relations.connected_components
+    monkeypatch.setattr(relations, "connected_components", lambda links: followed.append(links.count()) or real(links))
+    tables = {"a.gz": ["v\tw", "1\tx", "2\ty", "3\tz"], "b.gz": ["v", "2", "3", "4"]}
+    got = {tuple(r[:2]): tuple(r[3:]) for r in relations.value_domains(spark, folder(spark, tmp_path, tables)).collect()}
+    assert got == {("a.gz", 1): ("a.gz", 1, 2, 4), ("b.gz", 1): ("a.gz", 1, 2, 4), ("a.gz", 2): ("a.gz", 2, 1, 3)} and followed == [1]
+
+
 def test_later_versions_are_found_with_exact_counts(spark):
     old = ["h", *map(str, range(10)), "0"]
     lines = {"a": old, "b": ["h", *map(str, range(5, 100))], "c": ["h", *map(str, range(4))], "only a header": ["h"], "same": old}
