@@ -2,7 +2,8 @@
 
 Each job comes in three parts:
 
-- ``*_state(stream, ...)``: the streaming aggregate whose state Spark keeps
+- ``*_state(stream, ...)``: the streaming aggregate whose state Spark keeps, or ``*_entries(stream, ...)``: values
+  of rows that are new, for which Spark only keeps the rows' keys
 - ``*_current(spark, state_dir, ...)``: the current result, read from the update log
 - the job itself, which runs the stream until everything available has been
   processed (the ``availableNow`` trigger) and returns the current result
@@ -27,15 +28,15 @@ from tablens.operators import lines as L
 from tablens.operators import semantic as S
 from tablens.operators.cells import table_cells
 from tablens.sources import listing
-from tablens.streaming.log import latest_rows, run_logged
+from tablens.streaming.log import latest_rows, run_logged, total_counts
 
 
 def _log(state_dir: str) -> str:
     return f"{state_dir}/log"
 
 
-def _run(state: DataFrame, state_dir: str) -> None:
-    run_logged(state, _log(state_dir), f"{state_dir}/checkpoint")
+def _run(state: DataFrame, state_dir: str, counted: Sequence[str] | None = None) -> None:
+    run_logged(state, _log(state_dir), f"{state_dir}/checkpoint", counted)
 
 
 # Graduation rates -------------------------------------------------------------------------
@@ -71,7 +72,7 @@ def area_group_rates(spark: SparkSession, outcomes: DataFrame, locations: DataFr
 _LINE_KEYS = ["dataset_id", "kind", "k", "value"]
 
 
-def dataset_profiles_state(lines: DataFrame, files: DataFrame) -> DataFrame:
+def dataset_profiles_entries(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per dataset: header names (``h``), data lines (``n``) and non-empty values at each field
     position (``d``), with copies of a ``(path, line_no)`` dropped across batches."""
     datasets = listing.dataset_candidates(files).select("path", "dataset_id")
@@ -85,14 +86,13 @@ def dataset_profiles_state(lines: DataFrame, files: DataFrame) -> DataFrame:
             lambda e: e["value"] != "",
         ),
     )
-    entries = kept.select("dataset_id", F.inline(F.when(F.col("line_no") == 0, header_entries).otherwise(data_entries)))
-    return entries.groupBy(*_LINE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    return kept.select("dataset_id", F.inline(F.when(F.col("line_no") == 0, header_entries).otherwise(data_entries)))
 
 
 def dataset_profiles_current(spark: SparkSession, state_dir: str) -> DataFrame:
     """Fill and exact distinct counts per dataset column; data lines that arrived before their
     header are matched to it here, and fields beyond the header are ignored."""
-    current = latest_rows(spark, _log(state_dir), _LINE_KEYS, "dataset_id string, kind string, k int, value string, n long")
+    current = total_counts(spark, _log(state_dir), _LINE_KEYS, "dataset_id string, kind string, k int, value string, n long")
     header = current.where("kind = 'h'").select("dataset_id", F.col("k").alias("column_position"), F.col("value").alias("column_name"))
     n_lines = current.where("kind = 'n'").groupBy("dataset_id").agg(F.sum("n").alias("n_lines"))
     values = (
@@ -115,7 +115,7 @@ def dataset_profiles_current(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def dataset_profiles(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str) -> DataFrame:
     """Fill and exact distinct counts per dataset column as lines arrive."""
-    _run(dataset_profiles_state(lines, files), state_dir)
+    _run(dataset_profiles_entries(lines, files), state_dir, _LINE_KEYS)
     return dataset_profiles_current(spark, state_dir)
 
 
@@ -151,20 +151,19 @@ def extract_detector_counts(
 _VALUE_KEYS = ["column_position", "column_name", "value"]
 
 
-def request_profile_state(requests: DataFrame, key: str = "unique_key") -> DataFrame:
-    """Occurrences of each value of each column (load time excluded) over distinct request ids.
+def request_profile_entries(requests: DataFrame, key: str = "unique_key") -> DataFrame:
+    """The values of each column (load time excluded) over distinct request ids.
 
     Copies of a request id count once however late they arrive; no row is
     dropped for lateness, so the de-duplication state keeps every id.
     """
     columns = [c for c in requests.columns if c != "loaded_at"]
-    cells = table_cells(requests.dropDuplicates([key]), columns)
-    return cells.groupBy(*_VALUE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    return table_cells(requests.dropDuplicates([key]), columns).select(*_VALUE_KEYS)
 
 
 def request_profile_current(spark: SparkSession, state_dir: str) -> DataFrame:
     """Fill and exact distinct counts of every column from the current value counts."""
-    current = latest_rows(spark, _log(state_dir), _VALUE_KEYS, "column_position int, column_name string, value string, n long")
+    current = total_counts(spark, _log(state_dir), _VALUE_KEYS, "column_position int, column_name string, value string, n long")
     per = current.groupBy("column_position", "column_name").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("number_non_empty_cells"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("number_empty_cells"),
@@ -175,5 +174,5 @@ def request_profile_current(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def request_profile(spark: SparkSession, requests: DataFrame, state_dir: str, key: str = "unique_key") -> DataFrame:
     """Fill and exact distinct counts of every column over distinct requests, as rows load."""
-    _run(request_profile_state(requests, key), state_dir)
+    _run(request_profile_entries(requests, key), state_dir, _VALUE_KEYS)
     return request_profile_current(spark, state_dir)

@@ -65,6 +65,21 @@ def test_data_lines_wait_for_their_header(spark):
     assert run() == {1: ("a", 2, 0, 2), 2: ("b", 1, 1, 1)}
 
 
+def test_only_line_keys_are_kept_as_state(spark):
+    root = tempfile.mkdtemp(prefix="tablens-test-")
+    feed, state = f"{root}/feed", f"{root}/state"
+    path, schema = "hdfs:///d/ab12-cd34.tsv.gz", "path string, line_no long, line string"
+    files = spark.createDataFrame([(path, 100, None)], "path string, size_bytes long, modified_at timestamp")
+    lines = [(path, 0, "a\tb\tc"), *[(path, i, f"x{i}\ty{i}\tz") for i in range(1, 11)]]
+    spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{feed}/part=0")
+    spark.createDataFrame([*lines[5:], (path, 11, "x1\ty11\tz")], schema).coalesce(1).write.parquet(f"{feed}/part=1")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/*/*.parquet")
+    got = {r.column_name: tuple(r)[3:] for r in jobs.dataset_profiles(spark, stream, files, state).collect()}
+    assert got == {"a": (11, 0, 10), "b": (11, 0, 11), "c": (11, 0, 1)}
+    kept = spark.read.format("state-metadata").load(f"{state}/checkpoint").select("operatorName").distinct().collect()
+    assert [r.operatorName for r in kept] == ["dedupe"]
+
+
 def test_results_stay_current_while_the_query_runs(spark):
     from tablens.streaming.log import start_logged
 
