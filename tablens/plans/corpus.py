@@ -29,6 +29,8 @@ from tablens.sources.tables import read_table
 from tablens.workspace import committed_children, job_path, materialize, scratch_path
 
 KEYS = ["dataset_id", "column_position", "column_name"]
+#: Datasets that are always profiled in one batch, and batches that a larger folder is cut into.
+SMALL_BATCH, MOST_BATCHES = 64, 8
 CORPUS_COLUMNS = ["dataset_id", "dataset_name", "column_position", "column_name", *PROFILE_COLUMNS]
 
 
@@ -258,7 +260,7 @@ def profile_corpus_resume(
     store: str | None = None,
     skip: Sequence[str] = (),
     n: int | None = None,
-    batch_size: int = 64,
+    batch_size: int | None = None,
     batch_bytes: int = 256 << 30,
 ) -> DataFrame:
     """Corpus profiling in batches of datasets that can be stopped and restarted.
@@ -267,8 +269,8 @@ def profile_corpus_resume(
     counts only once its ``_SUCCESS`` marker exists, so a stopped run leaves no
     partly written dataset behind.  A restart skips every unchanged dataset of a
     committed batch and writes new folders for the rest.  A batch holds at
-    most ``batch_size`` datasets and, unless it is a single dataset, at most
-    ``batch_bytes`` of stored files.
+    most ``batch_size`` datasets (see :func:`dataset_batches` for the default) and,
+    unless it is a single dataset, at most ``batch_bytes`` of stored files.
 
     A dataset is profiled again when its file's path, size or modification time has changed.
     Only the rows of datasets that are selected now are returned, with their current titles.
@@ -282,15 +284,16 @@ def profile_corpus_resume(
     committed = committed_children(spark, batches_dir)
     todo = selected
     if committed:
-        todo = selected.join(spark.read.parquet(*committed).select(*state).distinct(), state, "left_anti")
+        todo = materialize(selected.join(spark.read.parquet(*committed).select(*state).distinct(), state, "left_anti"))
     # Only the listing comes to the driver, never the lines.
-    listed = todo.orderBy("position").select("dataset_id", "size_bytes", "path").collect()
-    paths = {r.dataset_id: r.path for r in listed}
+    listed = todo.orderBy("position").select("position", "size_bytes", "path").collect()
+    paths = {r.position: r.path for r in listed}
     run = uuid.uuid4().hex[:12]
-    for number, ids in enumerate(dataset_batches([(r.dataset_id, r.size_bytes) for r in listed], batch_size, batch_bytes)):
-        batch = selected.where(F.col("dataset_id").isin(ids))
-        # Literal paths let the scan skip row groups of other files.
-        own = lines.where(F.col("path").isin([paths[i] for i in ids]))
+    for number, some in enumerate(dataset_batches([(r.position, r.size_bytes) for r in listed], batch_size, batch_bytes)):
+        batch = todo.where(F.col("position").between(some[0], some[-1]))
+        # Literal paths let the scan skip row groups of other files; for many, their range does, and keeps the plan small.
+        named = [paths[i] for i in some]
+        own = lines.where(F.col("path").isin(named) if len(some) <= SMALL_BATCH else F.col("path").between(min(named), max(named)))
         profile = profile_datasets(own, batch.select("path", "dataset_id"), catalog).drop("dataset_name")
         write_table(profile.join(batch.select(*state), "dataset_id"), f"{batches_dir}/{run}-{number:06d}")
     committed = committed_children(spark, batches_dir)
@@ -301,10 +304,16 @@ def profile_corpus_resume(
     return current.join(names, "dataset_id", "left").select(*CORPUS_COLUMNS)
 
 
-def dataset_batches(todo: list[tuple[str, int]], batch_size: int, batch_bytes: int) -> list[list[str]]:
-    """Consecutive groups of dataset ids, each within ``batch_size`` datasets and ``batch_bytes``."""
-    groups: list[list[str]] = []
-    current: list[str] = []
+def dataset_batches(todo: list[tuple], batch_size: int | None, batch_bytes: int) -> list[list]:
+    """Consecutive groups of datasets, each within ``batch_size`` datasets and ``batch_bytes``.
+
+    Every batch reads the folder's lines again, so by default the number of datasets in a batch grows with the folder: an
+    eighth of them, at least 64.
+    """
+    if batch_size is None:
+        batch_size = max(SMALL_BATCH, -(-len(todo) // MOST_BATCHES))
+    groups: list[list] = []
+    current: list = []
     size = 0
     for dataset, nbytes in todo:
         if current and (len(current) >= batch_size or size + nbytes > batch_bytes):

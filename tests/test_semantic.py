@@ -157,3 +157,16 @@ def test_batches_respect_count_and_bytes():
     todo = [("a", 5), ("b", 5), ("c", 20), ("d", 1), ("e", 1), ("f", 1)]
     assert dataset_batches(todo, batch_size=2, batch_bytes=100) == [["a", "b"], ["c", "d"], ["e", "f"]]
     assert dataset_batches(todo, batch_size=10, batch_bytes=12) == [["a", "b"], ["c"], ["d", "e", "f"]]
+
+
+def test_batches_do_not_multiply_with_the_folder():
+    import inspect
+
+    from tablens.plans.corpus import dataset_batches, profile_corpus_resume
+
+    size = inspect.signature(profile_corpus_resume).parameters["batch_size"].default
+    for many, batches in [(0, 0), (64, 1), (130, 3), (5000, 8), (27001, 8)]:
+        ids = [str(i) for i in range(many)]
+        groups = dataset_batches([(i, 1) for i in ids], size, 1 << 40)
+        assert len(groups) == batches
+        assert [i for g in groups for i in g] == ids
