@@ -9,8 +9,8 @@ Two texts link when their shingle sets are at most ``1 - similarity`` apart, a m
    touches: those that come first in one order for all, smallest first, until the rest of its head is too
    small to hold what a link needs.  A document on a boundary is replicated to every region it must be in; one with too
    many shingles that no other set has can't link with anything and is set apart.
-3. Within a region, sets are sorted by their distance to its pivot.  By the triangle inequality a set only
-   needs comparing inside a window of distances.  Linked sets join the component and aren't compared again.
+3. Within a region, sets are compared if they share one of their rarest shingles and, by the triangle inequality, lie in
+   one window of distances to its pivot.  Linked sets join the component and aren't compared again.
 4. A region too large for one task is joined recursively: in blocks that share some pivots, then what is still
    apart from the region's main component against every block.
 
@@ -270,44 +270,72 @@ def _joined(cells: DataFrame, by: list[str], sets: DataFrame, similarity: Fracti
 
 
 def set_links(sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
-    """Links that connect exactly the sets connected by pairs of at least ``similarity``."""
+    """Links that connect exactly the sets connected by pairs of at least ``similarity``.
+
+    Linked sets share one of their rarest shingles, as many as a link can lack and one more.  So only sets that
+    do are compared, and texts that merely have a common passage cost no more than reading them.
+    """
     top, bottom = similarity.numerator, similarity.denominator
     size = np.array([len(s) for s in sets])
-    data = np.unique(np.concatenate(sets), return_inverse=True)[1]
     bounds = np.concatenate([[0], np.cumsum(size)])
-    marks = np.zeros(data.max() + 1, bool)
-
-    def common(one: np.ndarray, flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        marks[one] = True
-        counts = np.add.reduceat(marks[flat], starts, dtype=np.int64)
-        marks[one] = False
+    owner = np.repeat(np.arange(len(sets)), size)
+    data, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    # Shingles are numbered from the rarest to the most frequent, and each set is sorted by these numbers.
+    number = np.empty(len(often), np.int64)
+    number[np.argsort(often, kind="stable")] = np.arange(len(often))
+    data = np.sort(owner * len(often) + number[data]) - owner * len(often)
+    marks = np.zeros(len(often), bool)
+
+    def common(one: int, others: np.ndarray) -> np.ndarray:
+        own = data[bounds[one] : bounds[one + 1]]
+        marks[own] = True
+        counts = np.add.reduceat(marks[data[_spans(bounds[others], size[others])]], np.cumsum(size[others]) - size[others], dtype=np.int64)
+        marks[own] = False
         return counts
 
-    own = [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    shared = common(own[0], data, bounds[:-1])
+    rare = np.arange(len(data)) - bounds[owner] <= spare(size, similarity)[owner]
+    term, holder = data[rare], owner[rare]
+    several = np.bincount(term, minlength=len(often))[term] > 1
+    term, holder = term[several], holder[several]
+    if not len(term):
+        return []
+    shared = common(0, np.arange(len(sets)))
     distance = 1 - shared / (size[0] + size - shared)
-    # Sets still without a component, by their distance to the pivot.
-    open_ = np.argsort(distance, kind="stable")
     window = float(1 - similarity) + 1e-9
-    links, queue = [], []
-    while len(open_):
-        if not queue:
-            queue.append(open_[0])
-            open_ = open_[1:]
-            flat = np.concatenate([own[i] for i in open_]) if len(open_) else data[:0]
-            starts = np.concatenate([[0], np.cumsum(size[open_])])
-            continue
-        one = queue.pop()
-        low = np.searchsorted(distance[open_], distance[one] - window)
-        high = np.searchsorted(distance[open_], distance[one] + window, side="right")
-        if low == high:
-            continue
-        shared = common(own[one], flat[starts[low] : starts[high]], starts[low:high] - starts[low])
-        near = np.flatnonzero(shared * bottom >= top * (size[one] + size[open_[low:high]] - shared)) + low
-        if len(near):
-            links += [(int(one), int(i)) for i in open_[near]]
-            queue += open_[near].tolist()
-            open_ = np.delete(open_, near)
-            flat = np.concatenate([own[i] for i in open_]) if len(open_) else data[:0]
-            starts = np.concatenate([[0], np.cumsum(size[open_])])
+    firsts = np.searchsorted(holder, np.arange(len(sets) + 1))
+    # Sets still without a component, and the index of those that hold each rare shingle.
+    open_ = np.ones(len(sets), bool)
+    holders, starts = _index(term, holder, len(often))
+    links, passed = [], 0
+    for seed in np.flatnonzero(np.diff(firsts)).tolist():
+        queue = [seed] if open_[seed] else []
+        open_[seed] = False
+        while queue:
+            one = queue.pop()
+            terms = term[firsts[one] : firsts[one + 1]]
+            found = holders[_spans(starts[terms], starts[terms + 1] - starts[terms])]
+            near = found[open_[found]]
+            passed += len(found) - len(near)
+            near = np.unique(near[np.abs(distance[near] - distance[one]) <= window])
+            if len(near):
+                shared = common(one, near)
+                near = near[shared * bottom >= top * (size[one] + size[near] - shared)]
+                links += [(one, other) for other in near.tolist()]
+                queue += near.tolist()
+                open_[near] = False
+            if passed > len(holders):
+                # Sets with a component were passed over often enough to pay for an index without them.
+                left = open_[holder]
+                holders, starts = _index(term[left], holder[left], len(often))
+                passed = 0
     return links
+
+
+def _index(term: np.ndarray, holder: np.ndarray, many: int) -> tuple[np.ndarray, np.ndarray]:
+    """The holders of each of ``many`` terms in a row, and the offsets of each term's."""
+    return holder[np.argsort(term, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(term, minlength=many))])
+
+
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``starts[i]`` to ``starts[i] + sizes[i]`` of every span in a row."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -144,6 +145,29 @@ def test_copies_are_joined_as_one_set(spark, monkeypatch):
     assert copies and set(copies) == {1}
 
 
+def test_texts_with_one_common_passage_are_not_compared_in_pairs(monkeypatch):
+    """Besides each set's distance to the pivot, only sets that share a rare shingle are counted."""
+    chosen, counted = np.random.default_rng(5), []
+
+    class Counting:
+        add = property(lambda self: self)
+
+        def __getattr__(self, name):
+            return getattr(np, name)
+
+        def reduceat(self, marks, starts, dtype):
+            counted.append(len(marks))
+            return np.add.reduceat(marks, starts, dtype=dtype)
+
+    passage = chosen.integers(0, 2**63, 16).astype(np.uint64)
+    sets = [np.unique(np.append(passage, chosen.integers(0, 2**63, 34).astype(np.uint64))) for _ in range(1000)]
+    sets += [s[1:] for s in sets[:10]]
+    monkeypatch.setattr(jaccard, "np", Counting())
+    links = jaccard.set_links(sets, Fraction(3, 4))
+    assert {tuple(sorted(link)) for link in links} == {(i, 1000 + i) for i in range(10)}
+    assert sum(counted) < 2 * sum(map(len, sets))
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], DOCS)).count() == 0
 
