@@ -22,11 +22,7 @@ def likely_among(keys: DataFrame, key: str) -> Column:
     ).toArrow()
     filled = np.zeros(BITS // 64, np.int64)
     filled[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(filled)
-
-    def check(spots: pa.Array) -> pa.Array:
-        at = spots.to_numpy()
-        return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    check.__annotations__ = {"spots": pa.Array, "return": pa.Array}
-    return F.arrow_udf(check, "boolean")(spot)
+    # Spark tests the bits itself: a Python function here would take a second worker in tasks that go on in Python.
+    column = pa.ListArray.from_arrays(pa.array([0, len(filled)], pa.int32()), pa.array(filled))
+    bits = keys.sparkSession.createDataFrame(pa.table({"bits": column})).scalar()
+    return F.getbit(F.get(bits, F.shiftright(spot, 6).cast("int")), F.pmod(spot, F.lit(64)).cast("int")) == 1

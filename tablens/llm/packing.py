@@ -13,12 +13,14 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left, insort
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablens.workspace import materialize
 
-RUNS = "run_length long, first_rank long, last_rank long, first_sequence long, run_offset long"
+RUNS = ("run_length", "first_rank", "last_rank", "first_sequence", "run_offset")
 
 
 def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -79,7 +81,9 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = 2048) -> Dat
     )
     sizes = materialize(dealt.groupBy("size", "slot").agg(F.count(F.lit(1)).alias("many")), "packing")
     total = {r["size"]: r["many"] for r in sizes.groupBy("size").agg(F.sum("many").alias("many")).collect()}
-    runs = spark.createDataFrame(best_fit_runs(total, capacity), RUNS)
+    # An Arrow table goes to Spark as it is; a list of rows would be converted by Python workers of its own.
+    placed_runs = np.array(best_fit_runs(total, capacity), np.int64).reshape(-1, len(RUNS))
+    runs = spark.createDataFrame(pa.table(dict(zip(RUNS, placed_runs.T, strict=True))))
     by_slot = Window.partitionBy("size").orderBy("slot")
     before = sizes.withColumn("before", F.sum("many").over(by_slot) - F.col("many")).drop("many")
     local = F.row_number().over(Window.partitionBy("size", "slot").orderBy("hash")) - 1

@@ -201,6 +201,9 @@ def _array_udf(make, returns: str):
         bounds = np.unique([0, *cuts, len(texts)])
         out = [make(texts[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         values = np.concatenate(out) if out else np.zeros(0)
+        # Workers stay alive between tasks; what Arrow has freed goes back to the system.
+        del texts
+        pa.default_memory_pool().release_unused()
         return pa.array(list(values) if values.ndim > 1 else values, pa.list_(pa.float64()) if returns.startswith("array") else pa.float64())
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablens.llm import jaccard, pii
+from tablens.llm.bloom import likely_among
 from tablens.llm.jaccard import similar_documents
 from tablens.llm.packing import best_fit_runs, pack
 from tablens.llm.pieces import encode, round_trip
@@ -86,6 +87,12 @@ def test_packing_of_nothing_and_of_impossible_lengths(spark):
         best_fit_runs({101: 1}, 100)
 
 
+def test_runs_of_packed_pieces_need_no_python_worker(spark, capsys):
+    pack(spark.createDataFrame([(60,), (30,)], "length int"), capacity=100).explain()
+    plan = capsys.readouterr().out
+    assert "run_length" in plan and "ExistingRDD" not in plan
+
+
 def test_sentencepiece_ids_and_texts_match_the_library(docs, texts):
     model = tokenizer_file(PIECE_BPE).read_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -145,6 +152,19 @@ def test_copies_are_joined_as_one_set(spark, monkeypatch):
     assert copies and set(copies) == {1}
 
 
+def test_likely_keys_are_found_without_a_python_worker(spark, capsys):
+    """Tasks that go on in Python then have one worker each, not two."""
+    rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "key")
+    keys = rows.where("key % 7 = 0")
+    found = rows.where(likely_among(keys, "key"))
+    assert keys.join(found, "key", "left_anti").count() == 0
+    assert keys.count() <= found.count() < 1.1 * keys.count()
+    assert rows.where(likely_among(keys.limit(0), "key")).count() == 0
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Filter" in plan and "Python" not in plan
+
+
 def test_texts_with_one_common_passage_are_not_compared_in_pairs(monkeypatch):
     """Besides each set's distance to the pivot, only sets that share a rare shingle are counted."""
     chosen, counted = np.random.default_rng(5), []
